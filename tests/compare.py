@@ -9,6 +9,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -40,8 +41,8 @@ def _norm(v):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, dt.date):
         return dt.datetime.combine(v, dt.time())
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        seq = v.tolist() if hasattr(v, "tolist") else list(v)
+    if isinstance(v, (list, tuple, np.ndarray)):
+        seq = v.tolist() if isinstance(v, np.ndarray) else list(v)
         if seq and isinstance(seq[0], tuple) and len(seq[0]) == 2:
             return tuple(sorted((k, _norm(x)) for k, x in seq))
         return tuple(_norm(x) for x in seq)
