@@ -88,3 +88,38 @@ latest AS (
     FROM stats
   ) WHERE rn = 1
 )"""
+
+# Landed CSV lines to records (DuckDB reading of the same rules as the Spark parser).
+LANDED_RECORDS_CTE = r"""
+lf AS (SELECT file_path, line_no, regexp_replace(line, '\r$', '') AS t FROM landed_files),
+lq AS (SELECT *, length(t) - length(replace(t, '"', '')) AS q FROM lf),
+lc AS (
+  SELECT *, coalesce(sum(q) OVER (PARTITION BY file_path ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before,
+         min(line_no) OVER (PARTITION BY file_path) AS first_line
+  FROM lq
+),
+ls AS (
+  SELECT *, max(CASE WHEN before % 2 = 0 THEN line_no END)
+             OVER (PARTITION BY file_path ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS rec
+  FROM lc
+),
+lr AS (
+  SELECT file_path, CAST(rec AS INTEGER) AS line_no, string_agg(t, chr(10) ORDER BY line_no) AS record,
+         sum(q) % 2 = 1 AS unterminated, min(first_line) AS first_line
+  FROM ls GROUP BY file_path, rec
+),
+ld AS (
+  SELECT file_path, line_no, record, unterminated,
+         regexp_extract(file_path, '(?:^|/)(stock_prices|stat|tickers_summary)/([^/]+)/[^/]+$', 1) AS prefix,
+         regexp_extract(file_path, '(?:^|/)(stock_prices|stat|tickers_summary)/([^/]+)/[^/]+$', 2) || '.csv' AS batch_file,
+         list_transform(regexp_extract_all(record, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+           lambda f: nullif(CASE WHEN length(f) >= 2 AND f LIKE '"%"' THEN replace(substr(f, 2, length(f) - 2), '""', '"') ELSE f END, '')) AS fields
+  FROM lr WHERE line_no <> first_line AND record <> ''
+),
+landed AS (
+  SELECT *, CASE prefix WHEN 'stock_prices' THEN 'stock_prices' WHEN 'stat' THEN 'stats' WHEN 'tickers_summary' THEN 'ticker_summary' END AS dataset,
+         CASE WHEN unterminated THEN 'unterminated_quote'
+              WHEN len(fields) > CASE prefix WHEN 'stock_prices' THEN 9 WHEN 'stat' THEN 12 ELSE 10 END THEN 'too_many_fields'
+              WHEN len(fields) < CASE prefix WHEN 'stock_prices' THEN 9 WHEN 'stat' THEN 12 ELSE 10 END THEN 'too_few_fields' END AS reason
+  FROM ld WHERE prefix <> ''
+)"""
