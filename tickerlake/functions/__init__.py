@@ -2,6 +2,7 @@
 
 from tickerlake.functions.text import (
     batch_time,
+    code_list,
     expand_amount,
     label_to_column,
     parse_decimal,
@@ -13,6 +14,7 @@ from tickerlake.functions.text import (
 
 __all__ = [
     "batch_time",
+    "code_list",
     "expand_amount",
     "label_to_column",
     "parse_decimal",

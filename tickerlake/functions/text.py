@@ -32,7 +32,11 @@ def parse_decimal(c, precision: int = 38, scale: int = 8) -> Column:
     '1,234.5', '-', '' and NULL all give NULL.
     """
     t = F.trim(_col(c))
-    return F.when(t.rlike(PLAIN_NUMBER), t.try_cast(f"decimal({precision},{scale})"))
+    # Only ASCII sign, digit, point and exponent characters may appear; the
+    # decimal cast itself enforces the number grammar (PLAIN_NUMBER) on them.
+    # Checking the character set with translate avoids a regex per value.
+    ascii_number = (F.translate(t, "0123456789+-.eE", "") == "") & (t != "")
+    return F.when(ascii_number, t.try_cast(f"decimal({precision},{scale})"))
 
 
 def expand_amount(c, suffixes=AMOUNT_SUFFIXES) -> Column:
@@ -69,22 +73,25 @@ def label_to_column(c) -> Column:
     return F.lower(F.regexp_replace(collapsed, "^_|_$", ""))
 
 
-_BATCH_TIME = r"(\d{4}-\d{2}-\d{2}) +(\d{2}) (\d{2}) (\d{2})"
+_BATCH_TIME = r"\d{4}-\d{2}-\d{2} +\d{2} \d{2} \d{2}"
 
 
 def batch_time(c) -> Column:
     """The UTC batch time in a landed file name such as 'stock_prices 2024-12-19  21 03 24.csv'."""
-    c = _col(c)
-    text = F.concat(
-        F.regexp_extract(c, _BATCH_TIME, 1),
-        F.lit(" "),
-        F.regexp_extract(c, _BATCH_TIME, 2),
-        F.lit(":"),
-        F.regexp_extract(c, _BATCH_TIME, 3),
-        F.lit(":"),
-        F.regexp_extract(c, _BATCH_TIME, 4),
-    )
-    return F.when(c.rlike(_BATCH_TIME), parse_utc_timestamp(text, "yyyy-MM-dd HH:mm:ss"))
+    found = F.regexp_extract(_col(c), _BATCH_TIME, 0)
+    text = F.regexp_replace(found, " +", " ")
+    return F.when(found != "", parse_utc_timestamp(text, "yyyy-MM-dd HH mm ss"))
+
+
+def code_list(checks) -> Column:
+    """array<string> of the codes whose condition holds, sorted; NULL conditions count as false.
+
+    Built with concat_ws and split rather than a lambda, so it stays inside
+    generated code together with the conditions.
+    """
+    ordered = sorted(checks, key=lambda x: x[0])
+    joined = F.concat_ws(",", *[F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in ordered])
+    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))
 
 
 def parse_utc_timestamp(c, pattern: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions import label_to_column, parse_mdy_date, utc_date
+from tickerlake.functions import code_list, label_to_column, parse_mdy_date, utc_date
 from tickerlake.operators.bars import one_bar_per_day
 from tickerlake.operators.latest import latest_by
 from tickerlake.operators.snapshots import one_row_per_symbol, with_batch_time
@@ -211,8 +211,7 @@ def request_validation(requests: DataFrame) -> DataFrame:
         ("bad_end_date", prices & F.col("end_date").isNotNull() & parse_mdy_date("end_date").isNull()),
         ("reversed_range", prices & (F.col("_start") > F.col("_end"))),
     ]
-    flags = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in checks])
-    out = r.select("request_id", F.array_sort(F.filter(flags, lambda x: x.isNotNull())).alias("reasons"))
+    out = r.select("request_id", code_list(checks).alias("reasons"))
     return out.where(F.size("reasons") > 0)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions import batch_time, expand_amount, parse_decimal, parse_utc_timestamp
+from tickerlake.functions import batch_time, code_list, expand_amount, parse_decimal, parse_utc_timestamp
 from tickerlake.operators.latest import earliest_by
 from tickerlake.operators.snapshots import attach_companies, current_companies, snapshots
 from tickerlake.plans import sqlparts as S
@@ -49,22 +49,25 @@ def _is_iso_date(c: Column) -> Column:
 
 
 def bar_quality_check(prices: DataFrame) -> DataFrame:
-    """Every landed price row with at least one problem, whole, with its sorted problem codes."""
-    p = {c: parse_decimal(c) for c in PRICE_VALUES}
+    """Every landed price row with at least one problem, whole, with its sorted problem codes.
+
+    Each value is parsed once in a projection and the sorted code list is
+    built without lambdas, so the whole check runs in generated code.
+    """
     prices_only = ["open", "high", "low", "close", "adjclose"]
+    parsed = prices.select("*", *[parse_decimal(c).alias(f"_p_{c}") for c in PRICE_VALUES])
+    p = {c: F.col(f"_p_{c}") for c in PRICE_VALUES}
     checks = [
         ("bad_date", ~F.coalesce(_is_iso_date(F.col("process_date")), F.lit(False))),
         *[(f"bad_{c}", p[c].isNull()) for c in prices_only],
         ("bad_volume", p["volume"].isNull() | (p["volume"] != F.floor(p["volume"])) | (p["volume"] < 0)),
-        ("nonpositive_price", F.exists(F.array(*[p[c] for c in prices_only]), lambda x: x <= 0)),
+        ("nonpositive_price", F.least(*[p[c] for c in prices_only]) <= 0),
         ("high_below_low", p["high"] < p["low"]),
         ("close_outside_range", (p["close"] > p["high"]) | (p["close"] < p["low"])),
         ("bad_ticker", F.col("ticker") != F.upper(F.trim(F.col("ticker")))),
         ("no_create_date", F.col("create_date").isNull()),
     ]
-    flags = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in checks])
-    problems = F.array_sort(F.filter(flags, lambda x: x.isNotNull()))
-    out = prices.select(*PRICE_COLUMNS, "batch_file", problems.alias("problems"))
+    out = parsed.select(*PRICE_COLUMNS, "batch_file", code_list(checks).alias("problems"))
     return out.where(F.size("problems") > 0)
 
 
@@ -125,7 +128,7 @@ def duplicate_symbols_check(summary: DataFrame) -> DataFrame:
         F.count("*").alias("rows"), F.collect_list(F.struct(num.isNull().alias("n"), num.alias("v"), F.col("process_date"))).alias("pds")
     )
     g = g.where(F.col("rows") > 1)
-    return g.select("batch_file", "symbol", "rows", F.transform(F.array_sort("pds"), lambda x: x["process_date"]).alias("process_dates"))
+    return g.select("batch_file", "symbol", "rows", F.array_sort("pds").getField("process_date").alias("process_dates"))
 
 
 def snapshot_sequence(summary: DataFrame) -> DataFrame:
@@ -146,8 +149,7 @@ def snapshot_sequence(summary: DataFrame) -> DataFrame:
 
 
 def _attrs_differ(a: str, b: str) -> Column:
-    flags = F.array(*[F.when(~F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")), F.lit(c)) for c in COMPANY_ATTRIBUTES])
-    return F.array_sort(F.filter(flags, lambda x: x.isNotNull()))
+    return code_list([(c, ~F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}"))) for c in COMPANY_ATTRIBUTES])
 
 
 def snapshot_changes(summary: DataFrame) -> DataFrame:
@@ -222,20 +224,32 @@ def delivery_lateness(prices: DataFrame) -> DataFrame:
 
 
 def batch_load_summary(prices: DataFrame) -> DataFrame:
-    """Per landed price batch: size, tickers, date range and rows repeating bars of earlier batches."""
+    """Per landed price batch: size, tickers, date range and rows repeating bars of earlier batches.
+
+    Rows are first counted per (bar text, batch), an aggregate with a map-side
+    step, so even a bar delivered a huge number of times becomes one row per
+    batch holding it; the earliest batch of each bar is then a window over
+    those few rows.
+    """
     stamped = prices.withColumn("batch_time", batch_time("batch_file"))
-    first_seen = stamped.groupBy(*BAR_IDENTITY).agg(F.min("batch_time").alias("first_time"))
-    s, f = stamped.alias("s"), first_seen.alias("f")
-    cond = [F.col(f"s.{c}").eqNullSafe(F.col(f"f.{c}")) for c in BAR_IDENTITY]
-    tagged = s.join(f, cond).select(
-        "s.batch_file", "s.batch_time", "s.ticker", "s.process_date", (F.col("s.batch_time") > F.col("f.first_time")).alias("rep")
-    )
-    return tagged.groupBy("batch_file", "batch_time").agg(
+    per_batch = stamped.groupBy("batch_file", "batch_time").agg(
         F.count("*").alias("rows"),
         F.countDistinct("ticker").alias("tickers"),
         F.min("process_date").alias("min_date"),
         F.max("process_date").alias("max_date"),
-        F.count(F.when(F.col("rep"), 1)).alias("repeated_rows"),
+    )
+    copies = stamped.groupBy(*BAR_IDENTITY, "batch_file", "batch_time").agg(F.count("*").alias("n"))
+    first = F.min("batch_time").over(Window.partitionBy(*BAR_IDENTITY))
+    repeats = (
+        copies.withColumn("first_time", first)
+        .where(F.col("batch_time") > F.col("first_time"))
+        .groupBy("batch_file")
+        .agg(F.sum("n").alias("repeated_rows"))
+    )
+    out = per_batch.join(repeats, "batch_file", "left")
+    return out.select(
+        "batch_file", "batch_time", "rows", "tickers", "min_date", "max_date",
+        F.coalesce("repeated_rows", F.lit(0)).cast("bigint").alias("repeated_rows"),
     )
 
 

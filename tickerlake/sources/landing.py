@@ -103,7 +103,7 @@ def records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     return g.select(
         "file_path",
         F.col("rec").cast("int").alias("line_no"),
-        F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("record"),
+        F.array_join(F.col("parts.text"), "\n").alias("record"),
         ((F.col("rq") % 2) == 1).alias("unterminated"),
         (F.col("rec") == F.col("file_first_line")).alias("is_header"),
     )
@@ -117,9 +117,14 @@ def unquote(field: Column) -> Column:
     return F.when(value != "", value)
 
 
+def raw_fields(record: Column) -> Column:
+    """The record's fields as written (quotes still on)."""
+    return F.regexp_extract_all(record, F.lit(FIELD), 1)
+
+
 def split_fields(record: Column) -> Column:
     """The record's fields as array<string>, unquoted."""
-    return F.transform(F.regexp_extract_all(record, F.lit(FIELD), 1), unquote)
+    return F.transform(raw_fields(record), unquote)
 
 
 def parsed_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -128,24 +133,26 @@ def parsed_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
     prefix = F.regexp_extract("file_path", LANDED_PATH, 1)
     width = F.coalesce(*[F.when(prefix == p, F.lit(n)) for p, n in EXPECTED_WIDTH.items()])
     table = F.coalesce(*[F.when(prefix == p, F.lit(t)) for p, t in TABLE_OF_PREFIX.items()])
-    fields = split_fields(F.col("record"))
+    raw = raw_fields(F.col("record"))
     r = r.select(
         "file_path",
         "line_no",
         "record",
         table.alias("dataset"),
         F.concat(F.regexp_extract("file_path", LANDED_PATH, 2), F.lit(".csv")).alias("batch_file"),
-        fields.alias("fields"),
+        raw.alias("raw_fields"),
         "unterminated",
         width.alias("width"),
     )
-    n = F.size("fields")
+    n = F.size("raw_fields")
     reason = (
         F.when(F.col("unterminated"), F.lit("unterminated_quote"))
         .when(n > F.col("width"), F.lit("too_many_fields"))
         .when(n < F.col("width"), F.lit("too_few_fields"))
     )
-    return r.withColumn("reason", reason).where(F.col("dataset").isNotNull())
+    # unquoted fields; pruned away by Catalyst wherever only selected fields are used
+    fields = F.transform("raw_fields", unquote)
+    return r.withColumn("reason", reason).withColumn("fields", fields).where(F.col("dataset").isNotNull())
 
 
 def landing_rejects(lines: DataFrame) -> DataFrame:
@@ -158,7 +165,7 @@ def accepted_rows(parsed: DataFrame, dataset: str) -> DataFrame:
     """Accepted records of one dataset as its text columns, with batch_file, file_path and line_no."""
     _, cols = next(v for v in LANDING_DATASETS.values() if v[0] == dataset)
     mine = parsed.where((F.col("dataset") == dataset) & F.col("reason").isNull())
-    return mine.select(*[F.col("fields")[i].alias(c) for i, c in enumerate(cols)], "batch_file", "file_path", "line_no")
+    return mine.select(*[unquote(F.col("raw_fields")[i]).alias(c) for i, c in enumerate(cols)], "batch_file", "file_path", "line_no")
 
 
 def landing_rejects_job(spark: SparkSession, root: str) -> DataFrame:
