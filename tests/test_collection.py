@@ -25,3 +25,13 @@ CASES = [
 def test_collection_job_matches_reference_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same(job(spark, root), duckdb_query(root, sql))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_failure_reports_match_reference_sql(spark, request, folder):
+    from tickerlake.sources import html
+
+    root = request.getfixturevalue(folder)
+    assert_same(c.valuation_collection_failures_job(spark, root), duckdb_query(root, c.VALUATION_COLLECTION_FAILURES_SQL))
+    assert_same(c.statement_collection_failures_job(spark, root), duckdb_query(root, c.STATEMENT_COLLECTION_FAILURES_SQL))
+    assert_same(html.company_page_rejects_job(spark, root), duckdb_query(root, html.COMPANY_PAGE_REJECTS_SQL))

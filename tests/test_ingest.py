@@ -87,3 +87,28 @@ def test_exported_batches_read_back_without_loss(spark, odd):
         want = [tuple(None if v == "" else v for v in r) for r in want]
         got = sorted((tuple(r) for r in accepted_rows(parsed, name).select(*cols, "batch_file").collect()), key=str)
         assert got == want, name
+
+
+def test_maintenance_quarantine_compaction_and_company_history(spark, odd):
+    from tickerlake.plans.history import bar_quality_check, company_history_versions
+
+    wh = _seeded(spark, odd)
+    prices = spark.read.parquet(f"{odd}/stock_prices.parquet")
+    q = I.quarantine_bad_bars(wh)
+    assert q.count() == bar_quality_check(prices).count() > 0
+    before = {tuple(r) for r in wh.read("stock_prices").select(*I.PRICE_COLUMNS[:8]).distinct().collect()}
+    compacted = I.compact_price_table(wh)
+    assert compacted.count() == len(before)
+    assert {tuple(r) for r in compacted.select(*I.PRICE_COLUMNS[:8]).collect()} == before
+    # the served view is the same over the compacted table
+    from tickerlake.plans.views import stock_prices_view
+
+    summary = spark.read.parquet(f"{odd}/ticker_summary.parquet")
+    a = sorted(map(tuple, stock_prices_view(prices, summary).collect()), key=str)
+    b = sorted(map(tuple, stock_prices_view(compacted, summary).collect()), key=str)
+    assert a == b
+    # company history over the snapshot log equals the history of all snapshots
+    for bf in [r.batch_file for r in summary.select("batch_file").distinct().collect()]:
+        I.log_company_snapshot(wh, summary.where(summary.batch_file == bf), bf.replace(" ", "_"))
+    hist = I.refresh_company_history(wh)
+    assert sorted(map(tuple, hist.collect()), key=str) == sorted(map(tuple, company_history_versions(summary).collect()), key=str)

@@ -578,3 +578,36 @@ SELECT request_id, ticker, bucket AS bar_date, first(open ORDER BY bar_date) AS
        CAST(sum(volume) AS BIGINT) AS volume, max(requested_at) AS create_date
 FROM b GROUP BY request_id, ticker, bucket
 """
+
+
+def statement_collection_failures(cells: DataFrame, position: int = 1) -> DataFrame:
+    """Per statement, tickers whose latest fetch lacks the period at ``position``."""
+    parts = [collect_statement_failures(cells, s, position).withColumn("statement", F.lit(s)) for s in STATEMENTS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("statement", "ticker", "fetch_id", "reason")
+
+
+def valuation_collection_failures_job(spark: SparkSession, root: str) -> DataFrame:
+    return collect_valuation_failures(_t(spark, root, "valuation_cells"))
+
+
+def statement_collection_failures_job(spark: SparkSession, root: str) -> DataFrame:
+    return statement_collection_failures(_t(spark, root, "statement_cells"))
+
+
+VALUATION_COLLECTION_FAILURES_SQL = """
+WITH lf AS (SELECT ticker, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id FROM valuation_cells GROUP BY ticker)
+SELECT ticker, fetch_id, 'no value row' AS reason FROM lf
+WHERE fetch_id NOT IN (SELECT fetch_id FROM valuation_cells WHERE period_pos = 1)
+"""
+
+STATEMENT_COLLECTION_FAILURES_SQL = """
+WITH lf AS (
+  SELECT statement, ticker, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id FROM statement_cells
+  WHERE statement IN ('balance_sheet', 'income_statement', 'cash_flow') GROUP BY statement, ticker
+)
+SELECT statement, ticker, fetch_id, 'no such period' AS reason FROM lf
+WHERE NOT EXISTS (SELECT 1 FROM statement_cells c WHERE c.fetch_id = lf.fetch_id AND c.statement = lf.statement AND c.period_pos = 1)
+"""

@@ -27,7 +27,7 @@ from tickerlake.plans import views
 from tickerlake.schemas import DATASET_COLUMNS, DATASET_PREFIX, PRICE_COLUMNS, STATS_COLUMNS, SUMMARY_COLUMNS, text_schema
 from tickerlake.sources.landing import LANDED_PATH, TABLE_OF_PREFIX, accepted_rows, parsed_records
 from tickerlake.sources.tables import read_table
-from tickerlake.sources.warehouse import Warehouse, history_columns
+from tickerlake.sources.warehouse import Warehouse, conform, history_columns, table_schema
 
 TABLES = ("stock_prices", "stats", "ticker_summary")
 REJECT_SCHEMA = "file_path string, line_no int, reason string, record string, dataset string, batch_file string"
@@ -110,7 +110,10 @@ def refresh_incremental(spark: SparkSession, wh: Warehouse, lines: DataFrame, ru
         wh.append(table, accepted_rows(kept, table).select(*history_columns(table)), run_id)
     replaced = parsed.join(live.where(F.col("action") == "replaced"), "file_path", "left_semi")
     if replaced.limit(1).count():
-        wh.replace("ticker_summary", accepted_rows(replaced, "ticker_summary").select(*history_columns("ticker_summary")))
+        snapshot = accepted_rows(replaced, "ticker_summary").select(*history_columns("ticker_summary"))
+        wh.replace("ticker_summary", snapshot)
+        log_company_snapshot(wh, snapshot, run_id)
+        refresh_company_history(wh)
     wh.append("quarantine", _rejects(kept), run_id)
     register_warehouse_views(wh)
     return report
@@ -403,3 +406,49 @@ FROM fb JOIN newest n ON n.dataset = fb.dataset AND n.batch_file = fb.batch_file
 LEFT JOIN counts c ON c.file_path = fb.file_path
 GROUP BY fb.dataset, fb.batch_file
 """
+
+
+# ---------------------------------------------------------------- warehouse maintenance
+
+
+def quarantine_bad_bars(wh: Warehouse, run_id: str | None = None) -> DataFrame:
+    """Append every price row with a quality problem, with its problem codes, to ``bar_quarantine``."""
+    from tickerlake.plans.history import bar_quality_check
+
+    run_id = run_id or uuid.uuid4().hex[:12]
+    wh.append("bar_quarantine", bar_quality_check(wh.read("stock_prices")), run_id)
+    return wh.read_load("bar_quarantine", run_id)
+
+
+def compact_price_table(wh: Warehouse, run_id: str | None = None) -> DataFrame:
+    """Rewrite ``stock_prices`` without re-deliveries as a new generation; readers switch to it.
+
+    The compacted rows are written first (under a load of the next
+    generation's staging), so readers see either the old or the new table.
+    """
+    from tickerlake.plans.history import compact_price_history
+
+    run_id = run_id or uuid.uuid4().hex[:12]
+    compacted = _materialize(wh, "compacted_prices", compact_price_history(wh.read("stock_prices")), run_id)
+    wh.new_generation("stock_prices")
+    wh.append("stock_prices", conform(compacted, "stock_prices"), f"compacted-{run_id}")
+    return wh.read("stock_prices")
+
+
+def refresh_company_history(wh: Warehouse) -> DataFrame:
+    """Rebuild the type-2 company history from every snapshot held, as a new version of ``company_history``.
+
+    Each refresh recomputes versions from the snapshot log (one row per
+    company and snapshot), which is small next to price history, and
+    publishes them as a new version, so readers switch atomically.
+    """
+    from tickerlake.plans.history import company_history_versions
+
+    log = wh.read_history("company_snapshots", table_schema("ticker_summary"))
+    v = wh.replace("company_history", company_history_versions(log))
+    return wh.spark.read.parquet(f"{wh.path('company_history')}/version={v:06d}")
+
+
+def log_company_snapshot(wh: Warehouse, snapshot: DataFrame, load_id: str) -> None:
+    """Keep every installed company snapshot in the ``company_snapshots`` log (one load per batch)."""
+    wh.append("company_snapshots", conform(snapshot, "ticker_summary"), load_id)

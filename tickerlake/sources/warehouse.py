@@ -22,6 +22,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlake.schemas import DATASET_COLUMNS, text_schema
@@ -135,5 +136,10 @@ class Warehouse:
 
 
 
+def conform(df: DataFrame, table: str) -> DataFrame:
+    """``df`` with exactly the columns of ``table``; columns it lacks (where a record was read) are NULL."""
+    return df.select(*[df[f.name].cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in table_schema(table).fields])
+
+
 def history_columns(table: str) -> list[str]:
     return [*DATASET_COLUMNS[table], "batch_file", "file_path", "line_no"]
