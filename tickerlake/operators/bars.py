@@ -17,9 +17,15 @@ BAR_FIELDS = ["open", "high", "low", "close", "adjclose", "volume"]
 
 
 def one_bar_per_day(bars: DataFrame) -> DataFrame:
-    """One bar per ticker and bar_date: the greatest close, then adjclose, then volume (NULL lowest)."""
+    """One bar per ticker and bar_date: the greatest close, then adjclose, then volume (NULL lowest).
+
+    Provider bars hold about one row per ticker and trading day, so a map-side
+    combine would save little; instead the bars are hash-partitioned by ticker
+    once, which satisfies this aggregate and every later per-ticker window or
+    aggregate, so a series job shuffles its input a single time.
+    """
     order = [F.col("close"), F.col("adjclose"), F.col("volume"), F.col("open"), F.col("high"), F.col("low")]
-    return latest_by(bars, ["ticker", "bar_date"], order, BAR_FIELDS)
+    return latest_by(bars.repartition("ticker"), ["ticker", "bar_date"], order, BAR_FIELDS)
 
 
 def ratio(num: Column, den: Column) -> Column:

@@ -113,39 +113,45 @@ def trading_calendar(daily_bars: DataFrame) -> DataFrame:
     return daily_bars.select("bar_date").distinct()
 
 
-def span_days(daily_bars: DataFrame) -> DataFrame:
-    """Every (ticker, trading date) inside the ticker's first-to-last bar span."""
-    spans = daily_bars.groupBy("ticker").agg(F.min("bar_date").alias("first"), F.max("bar_date").alias("last"))
-    days = spans.select("ticker", F.explode(F.sequence("first", "last")).alias("bar_date"))
+def span_grid(daily_bars: DataFrame) -> DataFrame:
+    """Every trading day inside each ticker's first-to-last bar span, from one pass over its bars.
+
+    Each deduplicated bar generates the days from its own date up to the day
+    before the ticker's next bar (only its own day for the last bar), then the
+    trading calendar (one row per day) keeps the trading days. Rows carry
+    ``has_bar`` (the bar's own day), the bar's close and the latest non-NULL
+    adjclose so far. Everything runs within the ticker partitioning of the
+    bars: no join back and no second shuffle of the bars.
+    """
+    d = one_bar_per_day(daily_bars)
+    w = by_ticker("bar_date")
+    carried = F.last("adjclose", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    nxt = F.lead("bar_date").over(w)
+    d = d.select("ticker", F.col("bar_date").alias("bar_day"), "close", carried.alias("adjclose"), nxt.alias("next_day"))
+    until = F.coalesce(F.date_sub("next_day", 1), F.col("bar_day"))
+    days = d.select(
+        "ticker", "bar_day", "close", "adjclose", F.explode(F.sequence("bar_day", until)).alias("bar_date")
+    )
+    days = days.withColumn("has_bar", F.col("bar_date") == F.col("bar_day")).drop("bar_day")
     return days.join(trading_calendar(daily_bars), "bar_date", "left_semi")
 
 
 def missing_bars(daily_bars: DataFrame) -> DataFrame:
     """Trading days inside a ticker's span on which it has no bar."""
-    have = daily_bars.select("ticker", "bar_date")
-    return span_days(daily_bars).join(have, ["ticker", "bar_date"], "left_anti").select("ticker", "bar_date")
+    return span_grid(daily_bars).where(~F.col("has_bar")).select("ticker", "bar_date")
 
 
 def trading_calendar_coverage(daily_bars: DataFrame) -> DataFrame:
     """Per trading day: tickers with a bar, tickers whose span covers the day, and their ratio."""
-    reported = daily_bars.groupBy("bar_date").agg(F.countDistinct("ticker").alias("tickers"))
-    expected = span_days(daily_bars).groupBy("bar_date").agg(F.count("*").alias("expected"))
-    out = reported.join(expected, "bar_date")
+    g = span_grid(daily_bars)
+    out = g.groupBy("bar_date").agg(F.count(F.when(F.col("has_bar"), 1)).alias("tickers"), F.count("*").alias("expected"))
     return out.select("bar_date", "tickers", "expected", (F.col("tickers") / F.col("expected")).alias("coverage"))
 
 
 def gap_filled_daily_prices(daily_bars: DataFrame) -> DataFrame:
     """Close and adjclose on every trading day of each ticker's span, carried over gaps."""
-    d = one_bar_per_day(daily_bars).select("ticker", "bar_date", "close", "adjclose", F.lit(True).alias("_has"))
-    grid = span_days(daily_bars).join(d, ["ticker", "bar_date"], "left")
-    w = by_ticker("bar_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return grid.select(
-        "ticker",
-        "bar_date",
-        F.last("close", ignorenulls=True).over(w).alias("close"),
-        F.last("adjclose", ignorenulls=True).over(w).alias("adjclose"),
-        F.col("_has").isNull().alias("filled"),
-    )
+    g = span_grid(daily_bars)
+    return g.select("ticker", "bar_date", "close", "adjclose", (~F.col("has_bar")).alias("filled"))
 
 
 def moving_average_close(daily_bars: DataFrame, bars: int = 20) -> DataFrame:
