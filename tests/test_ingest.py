@@ -112,3 +112,18 @@ def test_maintenance_quarantine_compaction_and_company_history(spark, odd):
         I.log_company_snapshot(wh, summary.where(summary.batch_file == bf), bf.replace(" ", "_"))
     hist = I.refresh_company_history(wh)
     assert sorted(map(tuple, hist.collect()), key=str) == sorted(map(tuple, company_history_versions(summary).collect()), key=str)
+
+
+def test_unknown_prefixes_are_ignored(spark):
+    # made-up landed lines for the test: one price file and one file outside the landing prefixes
+    lines = spark.createDataFrame(
+        [
+            ("stock_prices/stock_prices 2024-01-02  21 00 00/part-0.csv", 1, ",".join(I.PRICE_COLUMNS)),
+            ("stock_prices/stock_prices 2024-01-02  21 00 00/part-0.csv", 2, "2024-01-02,1,2,0.5,1.5,1.5,10,AAA,2024-01-02 21:00:00.000000"),
+            ("misc/other 2024-01-03  21 00 00/part-0.csv", 1, "a,b"),
+            ("misc/other 2024-01-03  21 00 00/part-0.csv", 2, "1,2"),
+        ],
+        "file_path string, line_no int, line string",
+    )
+    files = I.landed_file_list(lines).collect()
+    assert [r.dataset for r in files] == ["stock_prices"]

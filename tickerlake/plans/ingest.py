@@ -34,14 +34,14 @@ REJECT_SCHEMA = "file_path string, line_no int, reason string, record string, da
 
 
 def landed_file_list(lines: DataFrame) -> DataFrame:
-    """(file_path, dataset, batch_file, batch_time) for every landed file."""
+    """(file_path, dataset, batch_file, batch_time) for every landed file of the three datasets."""
     files = lines.select("file_path").distinct()
     prefix = F.regexp_extract("file_path", LANDED_PATH, 1)
     table = F.coalesce(*[F.when(prefix == p, F.lit(t)) for p, t in TABLE_OF_PREFIX.items()])
     bf = F.concat(F.regexp_extract("file_path", LANDED_PATH, 2), F.lit(".csv"))
-    return files.select("file_path", table.alias("dataset"), bf.alias("batch_file")).withColumn(
-        "batch_time", batch_time("batch_file")
-    )
+    # files outside the three landing prefixes belong to no table and are ignored
+    out = files.select("file_path", table.alias("dataset"), bf.alias("batch_file")).where(F.col("dataset").isNotNull())
+    return out.withColumn("batch_time", batch_time("batch_file"))
 
 
 def _file_counts(parsed: DataFrame) -> DataFrame:
