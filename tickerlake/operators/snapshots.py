@@ -54,3 +54,30 @@ def attach_companies(facts: DataFrame, companies: DataFrame, ticker: str = "tick
     """
     dim = companies.withColumnRenamed("symbol", "_symbol")
     return facts.join(dim, facts[ticker] == dim["_symbol"], "left").drop("_symbol")
+
+
+def universe_symbols(summary: DataFrame) -> DataFrame:
+    """The default ticker set: the newest snapshot's symbols as listed (page order, repeats kept)."""
+    stamped = with_batch_time(summary.select("process_date", "symbol", "batch_file"))
+    newest = stamped.select(F.max("batch_time")).scalar()
+    return stamped.where(F.col("batch_time") == newest).select("process_date", F.col("symbol").alias("ticker"), "batch_file")
+
+
+def select_tickers(df: DataFrame, tickers="default", universe: DataFrame | None = None, column: str = "ticker") -> DataFrame:
+    """Rows of ``df`` for the chosen tickers.
+
+    ``"default"`` means the universe (a DataFrame with a ``ticker`` column,
+    joined as a semi join so the key set stays distributed); a list, tuple,
+    set or DataFrame of tickers means those; any other value is one ticker.
+    Explicit tickers need not be in the universe; repeats select once.
+    """
+    if isinstance(tickers, str) and tickers == "default":
+        if universe is None:
+            raise ValueError("the default ticker set needs a universe")
+        keys = universe.select(F.col("ticker").alias(column)).distinct()
+        return df.join(keys, column, "left_semi")
+    if isinstance(tickers, DataFrame):
+        return df.join(tickers.select(F.col(tickers.columns[0]).alias(column)).distinct(), column, "left_semi")
+    if isinstance(tickers, (list, tuple, set, frozenset)):
+        return df.where(F.col(column).isin(sorted(set(tickers))))
+    return df.where(F.col(column) == tickers)

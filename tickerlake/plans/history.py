@@ -605,3 +605,15 @@ SELECT ticker, bar_date, close, {S.parse_sql('trailing_p_over_e')} AS trailing_p
        {S.expand_sql('market_cap_intraday_5')} AS market_cap, create_date AS valuation_date
 FROM m WHERE rn = 1
 """
+
+
+def universe_symbols_job(spark: SparkSession, root: str) -> DataFrame:
+    from tickerlake.operators.snapshots import universe_symbols
+
+    return universe_symbols(_t(spark, root, "ticker_summary"))
+
+
+UNIVERSE_SYMBOLS_SQL = f"""
+SELECT process_date, symbol AS ticker, batch_file FROM ticker_summary
+WHERE {S.batch_time_sql('batch_file')} = (SELECT max({S.batch_time_sql('batch_file')}) FROM ticker_summary)
+"""

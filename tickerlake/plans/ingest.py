@@ -58,7 +58,7 @@ def _materialize(wh: Warehouse, name: str, df: DataFrame, run_id: str) -> DataFr
 
 
 def _held_batches(wh: Warehouse) -> DataFrame:
-    parts = [wh.read(t).select(F.lit(t).alias("dataset"), "batch_file").distinct() for t in TABLES]
+    parts = [wh.held_batches(t).select(F.lit(t).alias("dataset"), "batch_file") for t in TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -86,8 +86,27 @@ class Warehouse:
         return g
 
     def append(self, table: str, df: DataFrame, load_id: str) -> bool:
-        """Add a load to a history table; a load id that is already present is not written again."""
-        return self._publish(df, f"{self.path(table)}/gen={self.generation(table)}/load={load_id}")
+        """Add a load to a history table; a load id that is already present is not written again.
+
+        For the landed history tables, the batch files of the load are also
+        recorded in a small catalog (one row per batch), so checking which
+        batches are held never scans the history itself.
+        """
+        g = self.generation(table)
+        wrote = self._publish(df, f"{self.path(table)}/gen={g}/load={load_id}")
+        if table in HISTORY_TABLES:
+            batches = self.read_load(table, load_id).select("batch_file").distinct()
+            self._publish(batches, f"{self.path('_batches/' + table)}/gen={g}/load={load_id}")
+        return wrote
+
+    def held_batches(self, table: str) -> DataFrame:
+        """Distinct batch_file values held by a table (its current generation or version)."""
+        if table not in HISTORY_TABLES:
+            return self.read(table).select("batch_file").distinct()
+        folder = f"{self.path('_batches/' + table)}/gen={self.generation(table)}"
+        if not self._children(folder, "load="):
+            return self.spark.createDataFrame([], "batch_file string")
+        return self.spark.read.schema("batch_file string").parquet(f"{folder}/load=*").distinct()
 
     def read_history(self, table: str, schema=None) -> DataFrame:
         schema = schema or table_schema(table)
