@@ -127,3 +127,27 @@ def test_unknown_prefixes_are_ignored(spark):
     )
     files = I.landed_file_list(lines).collect()
     assert [r.dataset for r in files] == ["stock_prices"]
+
+
+def test_replayed_batch_grows_history_but_not_views(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tickerlake.plans import views
+
+    wh = _seeded(spark, sf001)
+    lines = spark.read.parquet(f"{sf001}/landed_files.parquet")
+    I.refresh_incremental(spark, wh, lines)
+
+    def served():
+        p, s, t = wh.read("stock_prices"), wh.read("stats"), wh.read("ticker_summary")
+        return [sorted(map(tuple, v.collect()), key=str) for v in (views.stock_prices_view(p, t), views.stats_view(s, t), views.unique_date_view(p))]
+
+    before, rows = served(), wh.read("stock_prices").count()
+    one = lines.where(F.col("file_path").startswith("stock_prices/")).select("file_path").orderBy("file_path").first()[0]
+    replay = lines.where(F.col("file_path") == one).withColumn(
+        "file_path", F.regexp_replace("file_path", r"\d{2} \d{2} \d{2}/", "23 59 58/")
+    )
+    report = I.refresh_incremental(spark, wh, replay).collect()
+    assert [r.action for r in report] == ["appended"] and report[0].rows_loaded > 0
+    assert wh.read("stock_prices").count() == rows + report[0].rows_loaded
+    assert served() == before
