@@ -16,9 +16,11 @@ def _shuffles(plan: str) -> int:
 def test_views_run_without_python_and_with_bounded_shuffles(spark, sf001):
     plan = _plan(views.stock_prices_view_job(spark, sf001))
     assert "EvalPython" not in plan and "InPandas" not in plan
-    # the distinct (with a map-side step) and the per-ticker window of prices,
-    # plus the per-symbol pick of the small company table
-    assert _shuffles(plan) == 3
+    # full-data shuffles: the distinct (after a map-side step) and the window by
+    # (ticker, month); small ones: the month summary (after a map-side step), its
+    # per-ticker carry (one row per month) and the per-symbol company pick
+    assert _shuffles(plan) == 5
+    assert "hashpartitioning(ticker" in plan and "_seg" in plan
     assert "lag(" in plan and "BroadcastHashJoin" in plan
 
 
