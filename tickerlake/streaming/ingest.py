@@ -69,7 +69,13 @@ def _run(stream: DataFrame, handler, wh: Warehouse, name: str, available_now: bo
 
 
 def start_ingest(
-    spark: SparkSession, wh: Warehouse, landing: str, dataset: str, available_now: bool = True, interval: str | None = None
+    spark: SparkSession,
+    wh: Warehouse,
+    landing: str,
+    dataset: str,
+    available_now: bool = True,
+    interval: str | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Stream every landed file of ``dataset`` once into its history table (with file_path and line_no)."""
     name = f"ingest_{dataset}"
@@ -83,11 +89,16 @@ def start_ingest(
         wh.append(dataset, accepted_rows(parsed, dataset).select(*history_columns(dataset)), f"{name}-{load}")
         wh.append("quarantine", parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), f"{name}-{load}")
 
-    return _run(landed_file_stream(spark, landing, dataset), handle, wh, name, available_now, interval)
+    return _run(landed_file_stream(spark, landing, dataset, max_files), handle, wh, name, available_now, interval)
 
 
 def start_company_snapshot(
-    spark: SparkSession, wh: Warehouse, landing: str, available_now: bool = True, interval: str | None = None
+    spark: SparkSession,
+    wh: Warehouse,
+    landing: str,
+    available_now: bool = True,
+    interval: str | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Keep ``ticker_summary`` equal to the newest landed company snapshot batch (all its part files)."""
     name = "ingest_ticker_summary"
@@ -112,7 +123,7 @@ def start_company_snapshot(
         wh.replace(dataset, accepted_rows(whole, dataset).select(*history_columns(dataset)))
         wh.append("quarantine", whole.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), f"{name}-s{batch_id:010d}")
 
-    return _run(landed_file_stream(spark, landing, dataset), handle, wh, name, available_now, interval)
+    return _run(landed_file_stream(spark, landing, dataset, max_files), handle, wh, name, available_now, interval)
 
 
 def start_keyed_state(
@@ -126,6 +137,7 @@ def start_keyed_state(
     merge: Callable[[DataFrame], DataFrame],
     available_now: bool = True,
     interval: str | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Maintain keyed state table ``name``: version b+1 = merge(version <= b, partial(accepted rows of batch b))."""
 
@@ -136,13 +148,13 @@ def start_keyed_state(
         merged = merge(prev.unionByName(partial(rows).select(*schema.fieldNames())))
         wh.write_version(name, merged, batch_id + 1)
 
-    return _run(landed_file_stream(spark, landing, dataset), handle, wh, name, available_now, interval)
+    return _run(landed_file_stream(spark, landing, dataset, max_files), handle, wh, name, available_now, interval)
 
 
 # ---------------------------------------------------------------- keyed results
 
-LATEST_PRICE_SCHEMA = table_schema("stock_prices")
 LATEST_PRICE_COLUMNS = [*PRICE_COLUMNS, "batch_file"]
+LATEST_PRICE_SCHEMA = T.StructType([f for f in table_schema("stock_prices").fields if f.name in LATEST_PRICE_COLUMNS])
 
 
 def latest_price(rows: DataFrame) -> DataFrame:
@@ -188,8 +200,7 @@ def latest_valuation(rows: DataFrame) -> DataFrame:
 
 
 def start_latest_price(spark, wh, landing, **kw) -> StreamingQuery:
-    schema = T.StructType([f for f in LATEST_PRICE_SCHEMA.fields if f.name in LATEST_PRICE_COLUMNS])
-    return start_keyed_state(spark, wh, landing, "stock_prices", "latest_price", schema, latest_price, latest_price, **kw)
+    return start_keyed_state(spark, wh, landing, "stock_prices", "latest_price", LATEST_PRICE_SCHEMA, latest_price, latest_price, **kw)
 
 
 def start_daily_volume(spark, wh, landing, **kw) -> StreamingQuery:
