@@ -47,7 +47,9 @@ def test_hand_made_file(spark):
         "5,F,a,b,c,d,e,f,g,h",
     ]
     df = spark.createDataFrame([(path, i + 1, s) for i, s in enumerate(lines)], "file_path string, line_no int, line string")
-    _compare(spark, df)
+    # also with tiny blocks, so quoted records and the open quote cross block boundaries
+    for block_lines in (L.BLOCK_LINES, 2, 3):
+        _compare(spark, df, block_lines)
     got = {r.line_no: r for r in L.parsed_records(df).collect()}
     assert list(got[2].fields)[2] == "a, b" and list(got[2].fields)[6] == 'x "y" w'
     assert list(got[3].fields)[2] == "multi\nline" and got[3].reason is None

@@ -8,8 +8,8 @@ line), either read from the landing folder or given as a table:
 1. strip one trailing CR from each line and count its quote characters;
 2. a line starts a record when the number of quotes before it in the file is
    even; that parity is a running sum per file, computed in blocks of lines
-   (per-block sums, then a prefix over the few blocks of a file) so no single
-   task has to scan a whole large file;
+   (a running sum inside each block, then a prefix over the few blocks of a
+   file) so no single task has to scan a whole large file;
 3. lines are grouped by the line number of their record's first line and
    joined with LF; the record is split into fields with a regular expression.
 
@@ -65,35 +65,45 @@ def records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
 
     Returns file_path, line_no (first line of the record), record (lines
     joined with LF), unterminated (quotes never closed) and is_header.
+
+    Lines are cut into blocks of ``block_lines``. Within a block, a running
+    sum gives the quotes before each line; per block, one aggregate keeps the
+    quote total and the last line that would start a record if the quotes
+    before the block were even, and if they were odd. A window over the
+    blocks of a file (one row per block) then fixes the real parity and the
+    record start carried into each block, so no task scans a whole file.
     """
     l = lines.select(
         "file_path",
         "line_no",
         F.regexp_replace("line", "\r$", "").alias("text"),
     ).withColumn("q", _quotes(F.col("text"))).withColumn("block", F.floor(F.col("line_no") / block_lines))
+    w = Window.partitionBy("file_path", "block").orderBy("line_no")
+    l = l.withColumn("lb", F.coalesce(F.sum("q").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
 
-    # quotes before each block, per file (a prefix over one row per block)
-    per_block = l.groupBy("file_path", "block").agg(F.sum("q").alias("bq"), F.min("line_no").alias("first_line"))
+    blocks = l.groupBy("file_path", "block").agg(
+        F.sum("q").alias("bq"),
+        F.max(F.when(F.col("lb") % 2 == 0, F.col("line_no"))).alias("last_even"),
+        F.max(F.when(F.col("lb") % 2 == 1, F.col("line_no"))).alias("last_odd"),
+        F.min("line_no").alias("first_line"),
+    )
     wb = Window.partitionBy("file_path").orderBy("block")
-    per_block = per_block.select(
+    blocks = blocks.select(
         "file_path",
         "block",
         F.coalesce(F.sum("bq").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before_block"),
         F.min("first_line").over(Window.partitionBy("file_path")).alias("file_first_line"),
+        "last_even",
+        "last_odd",
     )
-    l = l.join(per_block, ["file_path", "block"])
-    w = Window.partitionBy("file_path", "block").orderBy("line_no")
-    before = F.col("before_block") + F.coalesce(F.sum("q").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    l = l.withColumn("starts", (before % 2) == 0)
-    # the record a line belongs to: the latest starting line at or before it
-    l = l.withColumn("rec_in_block", F.max(F.when(F.col("starts"), F.col("line_no"))).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    last_start = l.groupBy("file_path", "block").agg(F.max(F.when(F.col("starts"), F.col("line_no"))).alias("last_start"))
-    last_start = last_start.select(
-        "file_path",
-        "block",
-        F.max("last_start").over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("carry"),
-    )
-    l = l.join(last_start, ["file_path", "block"]).withColumn("rec", F.coalesce("rec_in_block", "carry"))
+    blocks = blocks.withColumn(
+        "last_start", F.when(F.col("before_block") % 2 == 0, F.col("last_even")).otherwise(F.col("last_odd"))
+    ).withColumn("carry", F.max("last_start").over(wb.rowsBetween(Window.unboundedPreceding, -1)))
+
+    l = l.join(blocks.select("file_path", "block", "before_block", "file_first_line", "carry"), ["file_path", "block"])
+    starts = (F.col("before_block") + F.col("lb")) % 2 == 0
+    rec_in_block = F.max(F.when(starts, F.col("line_no"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    l = l.withColumn("rec", F.coalesce(rec_in_block, F.col("carry")))
 
     g = l.groupBy("file_path", "rec").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"),
