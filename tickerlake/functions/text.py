@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.
 PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-# A whole number, possibly written with a zero fraction such as 1234.0.
-WHOLE_NUMBER = r"^[+-]?[0-9]+([.]0*)?$"
 
 # Abbreviated amount suffixes and their multipliers, tested in this order;
 # matching is case-sensitive and only the first suffix present applies.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions import code_list, label_to_column, parse_mdy_date, utc_date
 from tickerlake.operators.bars import one_bar_per_day
 from tickerlake.operators.latest import latest_by
-from tickerlake.operators.snapshots import one_row_per_symbol, with_batch_time
+from tickerlake.operators.snapshots import with_batch_time
 from tickerlake.plans import sqlparts as S
 from tickerlake.schemas import VALUATION_MEASURES
 from tickerlake.sources.tables import read_table

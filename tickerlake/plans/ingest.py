@@ -24,13 +24,12 @@ from pyspark.sql import functions as F
 from tickerlake.functions import batch_time
 from tickerlake.operators.latest import latest_by
 from tickerlake.plans import views
-from tickerlake.schemas import DATASET_COLUMNS, DATASET_PREFIX, PRICE_COLUMNS, STATS_COLUMNS, SUMMARY_COLUMNS, text_schema
+from tickerlake.schemas import DATASET_COLUMNS, DATASET_PREFIX, PRICE_COLUMNS, STATS_COLUMNS, text_schema
 from tickerlake.sources.landing import LANDED_PATH, TABLE_OF_PREFIX, accepted_rows, parsed_records
 from tickerlake.sources.tables import read_table
 from tickerlake.sources.warehouse import Warehouse, conform, history_columns, table_schema
 
 TABLES = ("stock_prices", "stats", "ticker_summary")
-REJECT_SCHEMA = "file_path string, line_no int, reason string, record string, dataset string, batch_file string"
 
 
 def landed_file_list(lines: DataFrame) -> DataFrame:
@@ -298,8 +297,6 @@ def export_csv_batch_job(spark: SparkSession, root: str) -> DataFrame:
     return export_csv_batch(read_table(spark, root, "stock_prices"), read_table(spark, root, "stats"), read_table(spark, root, "ticker_summary"))
 
 
-SUMMARY_SCHEMA = text_schema([*SUMMARY_COLUMNS, "batch_file"])
-
 
 # ---------------------------------------------------------------- reference SQL
 
