@@ -151,3 +151,26 @@ def test_replayed_batch_grows_history_but_not_views(spark, sf001):
     assert [r.action for r in report] == ["appended"] and report[0].rows_loaded > 0
     assert wh.read("stock_prices").count() == rows + report[0].rows_loaded
     assert served() == before
+
+
+def test_company_history_advances_snapshot_by_snapshot(spark, odd):
+    from pyspark.sql import functions as F
+
+    from tickerlake.functions import batch_time
+    from tickerlake.plans.history import HISTORY_COLUMNS, company_history_versions
+
+    summary = spark.read.parquet(f"{odd}/ticker_summary.parquet")
+    order = [r.batch_file for r in summary.select("batch_file", batch_time("batch_file").alias("t")).distinct().orderBy("t").collect()]
+    wh = Warehouse(spark, job_folder(spark, "test-company-history"))
+    for i, bf in enumerate(order):
+        snap = summary.where(F.col("batch_file") == bf)
+        I.log_company_snapshot(wh, snap, f"s{i:04d}")
+        hist = I.refresh_company_history(wh, snap)
+    want = company_history_versions(summary).select(*HISTORY_COLUMNS)
+    assert sorted(map(tuple, hist.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    # an older snapshot arriving late falls back to the full recomputation
+    late = summary.where(F.col("batch_file") == order[0]).withColumn("batch_file", F.lit("tickers_summary 1999-01-01  00 00 00.csv"))
+    I.log_company_snapshot(wh, late, "late")
+    hist = I.refresh_company_history(wh, late)
+    want = company_history_versions(summary.unionByName(late)).select(*HISTORY_COLUMNS)
+    assert sorted(map(tuple, hist.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

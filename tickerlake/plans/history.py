@@ -617,3 +617,37 @@ UNIVERSE_SYMBOLS_SQL = f"""
 SELECT process_date, symbol AS ticker, batch_file FROM ticker_summary
 WHERE {S.batch_time_sql('batch_file')} = (SELECT max({S.batch_time_sql('batch_file')}) FROM ticker_summary)
 """
+
+
+HISTORY_COLUMNS = ["symbol", *COMPANY_ATTRIBUTES, "valid_from", "valid_to", "is_current"]
+
+
+def advance_company_history(history: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Apply one newer company snapshot (one batch_file) to a type-2 history.
+
+    Open versions whose symbol is missing from the snapshot, or whose
+    attributes changed, are closed at the snapshot's batch time; changed and
+    new symbols open a version there; everything else is kept. The work is a
+    join of the open versions with the snapshot, both one row per company.
+    """
+    from tickerlake.operators.snapshots import one_row_per_symbol
+
+    t = snapshot.select(F.max(batch_time("batch_file"))).scalar()
+    snap = one_row_per_symbol(snapshot, by=()).select("symbol", F.struct(*COMPANY_ATTRIBUTES).alias("n"))
+    opened = history.where(F.col("is_current")).select("symbol", F.struct(*COMPANY_ATTRIBUTES).alias("o"), "valid_from")
+    closed = history.where(~F.col("is_current")).select(*HISTORY_COLUMNS)
+    j = opened.join(snap, "symbol", "full_outer")
+    same = F.col("o").isNotNull() & F.col("n").isNotNull() & F.col("o").eqNullSafe(F.col("n"))
+    kept = j.where(same).select(
+        "symbol", *[F.col(f"o.{c}").alias(c) for c in COMPANY_ATTRIBUTES], "valid_from",
+        F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"),
+    )
+    ended = j.where(F.col("o").isNotNull() & ~same).select(
+        "symbol", *[F.col(f"o.{c}").alias(c) for c in COMPANY_ATTRIBUTES], "valid_from",
+        F.lit(t).cast("timestamp").alias("valid_to"), F.lit(False).alias("is_current"),
+    )
+    started = j.where(F.col("n").isNotNull() & ~same).select(
+        "symbol", *[F.col(f"n.{c}").alias(c) for c in COMPANY_ATTRIBUTES], F.lit(t).cast("timestamp").alias("valid_from"),
+        F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"),
+    )
+    return closed.unionByName(kept).unionByName(ended).unionByName(started)

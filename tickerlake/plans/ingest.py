@@ -30,6 +30,11 @@ from tickerlake.sources.tables import read_table
 from tickerlake.sources.warehouse import Warehouse, conform, history_columns, table_schema
 
 TABLES = ("stock_prices", "stats", "ticker_summary")
+_COMPANY_HISTORY_SCHEMA = (
+    "symbol string, security string, sec_filings string, gics_sector string, gics_sub_industry string, "
+    "headquarters_location string, date_first_added string, cik string, founded string, "
+    "valid_from timestamp, valid_to timestamp, is_current boolean"
+)
 
 
 def landed_file_list(lines: DataFrame) -> DataFrame:
@@ -112,7 +117,7 @@ def refresh_incremental(spark: SparkSession, wh: Warehouse, lines: DataFrame, ru
         snapshot = accepted_rows(replaced, "ticker_summary").select(*history_columns("ticker_summary"))
         wh.replace("ticker_summary", snapshot)
         log_company_snapshot(wh, snapshot, run_id)
-        refresh_company_history(wh)
+        refresh_company_history(wh, snapshot)
     wh.append("quarantine", _rejects(kept), run_id)
     register_warehouse_views(wh)
     return report
@@ -432,17 +437,25 @@ def compact_price_table(wh: Warehouse, run_id: str | None = None) -> DataFrame:
     return wh.read("stock_prices")
 
 
-def refresh_company_history(wh: Warehouse) -> DataFrame:
-    """Rebuild the type-2 company history from every snapshot held, as a new version of ``company_history``.
+def refresh_company_history(wh: Warehouse, snapshot: DataFrame | None = None) -> DataFrame:
+    """Bring the type-2 company history (``company_history``) up to date, as a new version.
 
-    Each refresh recomputes versions from the snapshot log (one row per
-    company and snapshot), which is small next to price history, and
-    publishes them as a new version, so readers switch atomically.
+    With a ``snapshot`` newer than every version start, the history advances
+    incrementally (one join of the open versions with the snapshot). Without
+    one, or when a snapshot arrives out of order, the history is recomputed
+    from the snapshot log, which holds one row per company and snapshot.
     """
-    from tickerlake.plans.history import company_history_versions
-
+    from tickerlake.plans.history import HISTORY_COLUMNS, advance_company_history, company_history_versions
+
+    current = wh.read_snapshot("company_history", _COMPANY_HISTORY_SCHEMA)
+    if snapshot is not None and wh.versions("company_history"):
+        newest_start = current.select(F.max("valid_from")).first()[0]
+        t = snapshot.select(F.max(batch_time("batch_file"))).first()[0]
+        if newest_start is None or (t is not None and t > newest_start):
+            v = wh.replace("company_history", advance_company_history(current, snapshot).select(*HISTORY_COLUMNS))
+            return wh.spark.read.parquet(f"{wh.path('company_history')}/version={v:06d}")
     log = wh.read_history("company_snapshots", table_schema("ticker_summary"))
-    v = wh.replace("company_history", company_history_versions(log))
+    v = wh.replace("company_history", company_history_versions(log).select(*HISTORY_COLUMNS))
     return wh.spark.read.parquet(f"{wh.path('company_history')}/version={v:06d}")
 
 
