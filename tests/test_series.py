@@ -56,3 +56,20 @@ def test_volume_quantiles_are_members_within_rank_error(spark, sf001):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks, (ticker, col)
             assert min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1, (ticker, col)
+
+
+def test_running_product_handles_zeros_signs_and_nulls(spark):
+    import math
+
+    from pyspark.sql import Window
+
+    values = [1.5, 0.5, None, -2.0, 3.0, -1.0, 0.0, 4.0]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
+    w = Window.orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    got = [r.p for r in df.select("i", s.running_product(df["x"], w).alias("p")).orderBy("i").collect()]
+    want, acc = [], 1.0
+    for v in values:
+        if v is not None:
+            acc *= v
+        want.append(acc)
+    assert all(math.isclose(g, x, rel_tol=1e-12, abs_tol=1e-15) for g, x in zip(got, want))

@@ -295,24 +295,29 @@ def _sector_growth(daily_bars: DataFrame, summary: DataFrame) -> DataFrame:
     return g.join(sectors, g["ticker"] == sectors["symbol"]).drop("symbol")
 
 
-INDEX_SCHEMA = "gics_sector string, bar_date date, members long, mean_growth double, index_level double"
+def running_product(x, window: Window):
+    """Product of ``x`` over ``window`` without Python: exp of a running sum of logs.
 
-
-def _cumulative_product(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("bar_date")
-    pdf["index_level"] = pdf["mean_growth"].cumprod()
-    return pdf[["gics_sector", "bar_date", "members", "mean_growth", "index_level"]]
+    Zeros and signs are counted separately (a zero so far makes the product
+    0; an odd count of negative factors makes it negative); NULLs are skipped.
+    """
+    zeros = F.sum(F.when(x == 0, 1).otherwise(0)).over(window)
+    negatives = F.sum(F.when(x < 0, 1).otherwise(0)).over(window)
+    logs = F.coalesce(F.sum(F.when(x != 0, F.ln(F.abs(x)))).over(window), F.lit(0.0))
+    sign = F.when(negatives % 2 == 1, F.lit(-1.0)).otherwise(F.lit(1.0))
+    return F.when(zeros > 0, F.lit(0.0)).otherwise(sign * F.exp(logs))
 
 
 def sector_daily_index(daily_bars: DataFrame, summary: DataFrame) -> DataFrame:
     """Equal-weight mean growth per sector and day, and its running product as an index level.
 
-    The running product is computed in order per sector with ``applyInPandas``;
-    each group is one sector's daily series, bounded by the calendar.
+    The running product is a window per sector over its daily rows (one row
+    per trading day, bounded by the calendar).
     """
     g = _sector_growth(daily_bars, summary).where(F.col("growth").isNotNull())
     daily = g.groupBy("gics_sector", "bar_date").agg(F.count("*").alias("members"), F.avg("growth").alias("mean_growth"))
-    return daily.groupBy("gics_sector").applyInPandas(_cumulative_product, INDEX_SCHEMA)
+    w = Window.partitionBy("gics_sector").orderBy("bar_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select("gics_sector", "bar_date", "members", "mean_growth", running_product(F.col("mean_growth"), w).alias("index_level"))
 
 
 def sector_return_correlation(daily_bars: DataFrame, summary: DataFrame, min_pairs: int = 30) -> DataFrame:
