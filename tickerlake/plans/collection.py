@@ -499,8 +499,8 @@ def _mdy(x: str) -> str:
 
 _REQ = f"""
 req AS (
-  SELECT *, coalesce({_mdy('start_date')}, CASE WHEN start_date IS NULL THEN CAST(requested_at AS DATE) END) AS s,
-            coalesce({_mdy('end_date')}, CASE WHEN end_date IS NULL THEN CAST(requested_at AS DATE) END) AS e
+  SELECT *, coalesce({_mdy('start_date')}, CASE WHEN start_date IS NULL THEN CAST(timezone('UTC', requested_at) AS DATE) END) AS s,
+            coalesce({_mdy('end_date')}, CASE WHEN end_date IS NULL THEN CAST(timezone('UTC', requested_at) AS DATE) END) AS e
   FROM collection_requests
 )"""
 
@@ -525,7 +525,7 @@ _KEYS = f"""
 snaps AS (SELECT DISTINCT batch_file, {S.batch_time_sql('batch_file')} AS bt FROM ticker_summary),
 pick AS (
   SELECT r.request_id, coalesce(
-      (SELECT arg_max(batch_file, (bt, batch_file)) FROM snaps WHERE bt <= CAST(r.requested_at AS TIMESTAMP)),
+      (SELECT arg_max(batch_file, (bt, batch_file)) FROM snaps WHERE bt <= timezone('UTC', r.requested_at)),
       (SELECT arg_min(batch_file, (bt, batch_file)) FROM snaps)) AS batch_file
   FROM collection_requests r WHERE r.tickers IS NULL
 ),
