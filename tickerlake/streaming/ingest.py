@@ -11,7 +11,8 @@ nothing, so a restart neither loses nor repeats rows.
 * ``start_ingest``: append accepted records to a history table, rejects to
   the quarantine table.
 * ``start_company_snapshot``: keep the company table equal to the newest
-  complete snapshot batch; older batches never replace a newer one.
+  complete snapshot batch (older batches never replace a newer one), and
+  advance the type-2 company history with each installed snapshot.
 * ``start_keyed_state``: maintain a keyed result (latest row per key, running
   totals per key) as versions: version n+1 = merge(version n, batch n).
 """
@@ -120,7 +121,14 @@ def start_company_snapshot(
             F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text")
         )
         whole = parsed_records(lines_of_files(files, landing))
-        wh.replace(dataset, accepted_rows(whole, dataset).select(*history_columns(dataset)))
+        snapshot = accepted_rows(whole, dataset).select(*history_columns(dataset))
+        wh.replace(dataset, snapshot)
+        # keep the snapshot log and the type-2 company history current
+        from tickerlake.plans.ingest import log_company_snapshot, refresh_company_history
+
+        installed = wh.read_snapshot(dataset)
+        log_company_snapshot(wh, installed, f"{name}-s{batch_id:010d}")
+        refresh_company_history(wh, installed)
         wh.append("quarantine", whole.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), f"{name}-s{batch_id:010d}")
 
     return _run(landed_file_stream(spark, landing, dataset, max_files), handle, wh, name, available_now, interval)
