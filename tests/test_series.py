@@ -73,3 +73,26 @@ def test_running_product_handles_zeros_signs_and_nulls(spark):
             acc *= v
         want.append(acc)
     assert all(math.isclose(g, x, rel_tol=1e-12, abs_tol=1e-15) for g, x in zip(got, want))
+
+
+def test_ewma_matches_sequential_recursion_on_a_long_series(spark):
+    import datetime as dt
+    import random
+
+    import pandas as pd
+
+    rnd = random.Random(3)
+    day, price, rows = dt.date(1995, 1, 2), 50.0, []
+    for _ in range(6000):  # about 24 years of bars, with gaps
+        day += dt.timedelta(days=rnd.choice([1, 1, 1, 3, 7]))
+        price *= 1 + rnd.uniform(-0.03, 0.03)
+        rows.append(("L", day, round(price, 4)))
+    df = spark.createDataFrame(
+        [(t, d, p, p, p, p, p, 1) for t, d, p in rows],
+        "ticker string, bar_date date, open double, high double, low double, close double, adjclose double, volume long",
+    ).selectExpr("ticker", "bar_date", *[f"cast({c} as decimal(18,4)) as {c}" for c in ["open", "high", "low", "close", "adjclose"]], "volume")
+    got = s.ewma_close(df).orderBy("bar_date").toPandas()
+    x = pd.Series([float(f"{p:.4f}") for _, _, p in rows])
+    want = x.ewm(alpha=2 / 21, adjust=False).mean()
+    rel = ((got["ewma"] - want).abs() / want.abs()).max()
+    assert len(got) == len(rows) and rel < 1e-12

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -202,29 +201,44 @@ def max_drawdown(daily_bars: DataFrame) -> DataFrame:
     )
 
 
-EWMA_SCHEMA = "ticker string, bar_date date, ewma double"
-
-
-def _ewma_group(alpha: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("bar_date")
-        values = pdf["adjclose"].astype("float64")
-        return pd.DataFrame(
-            {"ticker": pdf["ticker"], "bar_date": pdf["bar_date"], "ewma": values.ewm(alpha=alpha, adjust=False).mean()}
-        )
-
-    return run
-
-
 def ewma_close(daily_bars: DataFrame, span: int = 20) -> DataFrame:
     """Recursive exponentially weighted mean of adjclose, alpha = 2 / (span + 1), bar by bar.
 
-    The recursion is sequential, so it runs per ticker in ``applyInPandas``;
-    each group is one ticker's deduplicated series (bounded by the calendar).
+    With r = 1 - alpha, the recursion e(n) = r * e(n-1) + alpha * x(n), started
+    at e(0) = x(1), is solved in two levels without Python:
+
+    * within a (ticker, month), e(j) = r^j * (e_prev + R(j)) where
+      R(j) = sum over i <= j of alpha * x(i) * r^-i (at most ~23 rows, so the
+      powers stay well inside double range);
+    * each month is then the affine map e_prev -> r^m * e_prev + r^m * R(m),
+      and the months of a ticker (one row each) are composed in order by a
+      fold, giving every month's e_prev.
     """
+    alpha = 2.0 / (span + 1)
+    r = 1.0 - alpha
     d = one_bar_per_day(daily_bars).where(F.col("adjclose").isNotNull())
-    d = d.select("ticker", "bar_date", F.col("adjclose").cast("double").alias("adjclose"))
-    return d.groupBy("ticker").applyInPandas(_ewma_group(2.0 / (span + 1)), EWMA_SCHEMA)
+    d = d.select("ticker", "bar_date", F.col("adjclose").cast("double").alias("x"), F.trunc("bar_date", "month").alias("seg"))
+    w = Window.partitionBy("ticker", "seg").orderBy("bar_date")
+    d = d.withColumn("j", F.row_number().over(w))
+    d = d.withColumn("R", F.sum(alpha * F.col("x") * F.pow(F.lit(r), -F.col("j"))).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+    months = d.groupBy("ticker", "seg").agg(
+        F.count("*").alias("m"), F.max_by("R", "j").alias("Rm"), F.min_by("x", "bar_date").alias("first_x")
+    )
+    months = months.select(
+        "ticker", "seg", "first_x", F.pow(F.lit(r), F.col("m")).alias("A"), (F.pow(F.lit(r), F.col("m")) * F.col("Rm")).alias("B")
+    )
+    per_ticker = months.groupBy("ticker").agg(F.array_sort(F.collect_list(F.struct("seg", "A", "B", "first_x"))).alias("segs"))
+    start = F.struct(F.col("segs")[0]["first_x"].alias("e"), F.array().cast("array<double>").alias("out"))
+    fold = F.aggregate(
+        "segs",
+        start,
+        lambda acc, s: F.struct((acc["e"] * s["A"] + s["B"]).alias("e"), F.concat(acc["out"], F.array(acc["e"])).alias("out")),
+    )
+    prev = per_ticker.select("ticker", F.explode(F.arrays_zip(F.col("segs.seg").alias("seg"), fold["out"].alias("e_prev"))).alias("z"))
+    prev = prev.select("ticker", F.col("z.seg").alias("seg"), F.col("z.e_prev").alias("e_prev"))
+    out = d.join(prev, ["ticker", "seg"])
+    return out.select("ticker", "bar_date", (F.pow(F.lit(r), F.col("j")) * (F.col("e_prev") + F.col("R"))).alias("ewma"))
 
 
 def daily_returns(daily_bars: DataFrame) -> DataFrame:
