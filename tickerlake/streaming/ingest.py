@@ -58,13 +58,19 @@ def _parsed(wh: Warehouse, landing: str, batch: DataFrame, name: str, batch_id:
     return wh.read_load(f"_jobs/{name}_parsed", load)
 
 
-def _checkpoint(wh: Warehouse, name: str) -> str:
+def _checkpoint(wh: Warehouse, name: str, follow_rebuilds: bool) -> str:
+    """The stream's checkpoint; table loads start a new one after each full rebuild."""
+    if not follow_rebuilds:
+        return f"{wh.path('_streams')}/{name}/all"
     versions = wh.versions("_progress")
     return f"{wh.path('_streams')}/{name}/progress-{versions[-1] if versions else 0}"
 
 
-def _run(stream: DataFrame, handler, wh: Warehouse, name: str, available_now: bool, interval: str | None) -> StreamingQuery:
-    w = stream.writeStream.foreachBatch(handler).option("checkpointLocation", _checkpoint(wh, name)).queryName(name)
+def _run(
+    stream: DataFrame, handler, wh: Warehouse, name: str, available_now: bool, interval: str | None, follow_rebuilds: bool = True
+) -> StreamingQuery:
+    checkpoint = _checkpoint(wh, name, follow_rebuilds)
+    w = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval or "1 minute")
     return w.start()
 
@@ -156,7 +162,10 @@ def start_keyed_state(
         merged = merge(prev.unionByName(partial(rows).select(*schema.fieldNames())))
         wh.write_version(name, merged, batch_id + 1)
 
-    return _run(landed_file_stream(spark, landing, dataset, max_files), handle, wh, name, available_now, interval)
+    # keyed results cover every landed file and number their versions by micro-batch,
+    # so they keep one checkpoint across rebuilds
+    stream = landed_file_stream(spark, landing, dataset, max_files)
+    return _run(stream, handle, wh, name, available_now, interval, follow_rebuilds=False)
 
 
 # ---------------------------------------------------------------- keyed results
