@@ -143,8 +143,7 @@ def full_rebuild(spark: SparkSession, wh: Warehouse, lines: DataFrame, run_id: s
 
     mine = parsed.join(chosen.select("file_path"), "file_path", "left_semi")
     for table in ("stock_prices", "stats"):
-        wh.new_generation(table)
-        wh.append(table, accepted_rows(mine, table).select(*history_columns(table)), run_id)
+        wh.start_generation(table, accepted_rows(mine, table).select(*history_columns(table)), run_id)
     wh.replace("ticker_summary", accepted_rows(mine, "ticker_summary").select(*history_columns("ticker_summary")))
     # later stream runs continue after these batches
     progress = report.select("dataset", batch_time("batch_file").alias("after"))
@@ -425,15 +424,14 @@ def quarantine_bad_bars(wh: Warehouse, run_id: str | None = None) -> DataFrame:
 def compact_price_table(wh: Warehouse, run_id: str | None = None) -> DataFrame:
     """Rewrite ``stock_prices`` without re-deliveries as a new generation; readers switch to it.
 
-    The compacted rows are written first (under a load of the next
-    generation's staging), so readers see either the old or the new table.
+    The compacted rows become the only load of a new generation, published
+    in one rename, so readers see either the old or the new table.
     """
     from tickerlake.plans.history import compact_price_history
 
     run_id = run_id or uuid.uuid4().hex[:12]
     compacted = _materialize(wh, "compacted_prices", compact_price_history(wh.read("stock_prices")), run_id)
-    wh.new_generation("stock_prices")
-    wh.append("stock_prices", conform(compacted, "stock_prices"), f"compacted-{run_id}")
+    wh.start_generation("stock_prices", conform(compacted, "stock_prices"), f"compacted-{run_id}")
     return wh.read("stock_prices")
 
 

@@ -79,10 +79,21 @@ class Warehouse:
         gens = [int(n.split("=", 1)[1]) for n in self._children(self.path(table), "gen=")]
         return max(gens) if gens else 1
 
-    def new_generation(self, table: str) -> int:
-        """Start the table afresh: later reads see only loads of the new generation."""
+    def start_generation(self, table: str, df: DataFrame, load_id: str) -> int:
+        """Start the table afresh with ``df`` as its only load; readers switch when it is complete.
+
+        The new generation is staged with its load (and, for landed history,
+        its batch catalog) and renamed into place in one step, so readers see
+        either the old table or the whole new one, never an empty one.
+        """
         g = self.generation(table) + 1
-        self._fs.mkdirs(self._Path(f"{self.path(table)}/gen={g}"))
+        staging = f"{self.path(table)}/_staging-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{staging}/load={load_id}")
+        if table in HISTORY_TABLES:
+            batches = self.spark.read.parquet(f"{staging}/load={load_id}").select("batch_file").distinct()
+            self._publish(batches, f"{self.path('_batches/' + table)}/gen={g}/load={load_id}")
+        if not self._fs.rename(self._Path(staging), self._Path(f"{self.path(table)}/gen={g}")):
+            raise RuntimeError(f"could not publish generation {g} of {table}")
         return g
 
     def append(self, table: str, df: DataFrame, load_id: str) -> bool:
