@@ -51,25 +51,27 @@ def progress_after(wh: Warehouse, dataset: str):
     return row[0] if row else None
 
 
-def _parsed(wh: Warehouse, landing: str, batch: DataFrame, name: str, batch_id: int) -> DataFrame:
-    parsed = parsed_records(lines_of_files(batch, landing))
-    load = f"b{batch_id:010d}"
-    wh.append(f"_jobs/{name}_parsed", parsed, load)
-    return wh.read_load(f"_jobs/{name}_parsed", load)
+def _tag(wh: Warehouse, follow_rebuilds: bool) -> str:
+    """Which checkpoint a stream run uses: table loads start a new one after each full rebuild.
 
-
-def _checkpoint(wh: Warehouse, name: str, follow_rebuilds: bool) -> str:
-    """The stream's checkpoint; table loads start a new one after each full rebuild."""
+    Micro-batch ids restart with a new checkpoint, so every load a stream
+    writes is named by this tag and the batch id.
+    """
     if not follow_rebuilds:
-        return f"{wh.path('_streams')}/{name}/all"
+        return "all"
     versions = wh.versions("_progress")
-    return f"{wh.path('_streams')}/{name}/progress-{versions[-1] if versions else 0}"
+    return f"progress-{versions[-1] if versions else 0}"
 
 
-def _run(
-    stream: DataFrame, handler, wh: Warehouse, name: str, available_now: bool, interval: str | None, follow_rebuilds: bool = True
-) -> StreamingQuery:
-    checkpoint = _checkpoint(wh, name, follow_rebuilds)
+def _parsed(wh: Warehouse, landing: str, batch: DataFrame, name: str, tag: str, batch_id: int) -> DataFrame:
+    parsed = parsed_records(lines_of_files(batch, landing))
+    load = f"{tag}-b{batch_id:010d}"
+    wh.append(f"_jobs/{name}_parsed", parsed, load)
+    return wh.read_load(f"_jobs/{name}_parsed", load)
+
+
+def _run(stream: DataFrame, handler, wh: Warehouse, name: str, tag: str, available_now: bool, interval: str | None) -> StreamingQuery:
+    checkpoint = f"{wh.path('_streams')}/{name}/{tag}"
     w = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval or "1 minute")
     return w.start()
@@ -87,16 +89,17 @@ def start_ingest(
     """Stream every landed file of ``dataset`` once into its history table (with file_path and line_no)."""
     name = f"ingest_{dataset}"
     after = progress_after(wh, dataset)
+    tag = _tag(wh, follow_rebuilds=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = _parsed(wh, landing, batch, name, batch_id)
+        parsed = _parsed(wh, landing, batch, name, tag, batch_id)
         if after is not None:
             parsed = parsed.where(batch_time("batch_file") > F.lit(after))
-        load = f"s{batch_id:010d}"
-        wh.append(dataset, accepted_rows(parsed, dataset).select(*history_columns(dataset)), f"{name}-{load}")
-        wh.append("quarantine", parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), f"{name}-{load}")
+        load = f"{name}-{tag}-s{batch_id:010d}"
+        wh.append(dataset, accepted_rows(parsed, dataset).select(*history_columns(dataset)), load)
+        wh.append("quarantine", parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), load)
 
-    return _run(landed_file_stream(spark, landing, dataset, max_files), handle, wh, name, available_now, interval)
+    return _run(landed_file_stream(spark, landing, dataset, max_files), handle, wh, name, tag, available_now, interval)
 
 
 def start_company_snapshot(
@@ -110,9 +113,10 @@ def start_company_snapshot(
     """Keep ``ticker_summary`` equal to the newest landed company snapshot batch (all its part files)."""
     name = "ingest_ticker_summary"
     dataset = "ticker_summary"
+    tag = _tag(wh, follow_rebuilds=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = _parsed(wh, landing, batch, name, batch_id)
+        parsed = _parsed(wh, landing, batch, name, tag, batch_id)
         newest = parsed.select("batch_file", batch_time("batch_file").alias("bt")).distinct()
         top = newest.orderBy(F.col("bt").desc(), F.col("batch_file").desc()).first()
         if top is None:
@@ -133,11 +137,11 @@ def start_company_snapshot(
         from tickerlake.plans.ingest import log_company_snapshot, refresh_company_history
 
         installed = wh.read_snapshot(dataset)
-        log_company_snapshot(wh, installed, f"{name}-s{batch_id:010d}")
+        log_company_snapshot(wh, installed, f"{name}-{tag}-s{batch_id:010d}")
         refresh_company_history(wh, installed)
-        wh.append("quarantine", whole.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), f"{name}-s{batch_id:010d}")
+        wh.append("quarantine", whole.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), f"{name}-{tag}-s{batch_id:010d}")
 
-    return _run(landed_file_stream(spark, landing, dataset, max_files), handle, wh, name, available_now, interval)
+    return _run(landed_file_stream(spark, landing, dataset, max_files), handle, wh, name, tag, available_now, interval)
 
 
 def start_keyed_state(
@@ -155,8 +159,10 @@ def start_keyed_state(
 ) -> StreamingQuery:
     """Maintain keyed state table ``name``: version b+1 = merge(version <= b, partial(accepted rows of batch b))."""
 
+    tag = _tag(wh, follow_rebuilds=False)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = _parsed(wh, landing, batch, name, batch_id)
+        parsed = _parsed(wh, landing, batch, name, tag, batch_id)
         rows = accepted_rows(parsed, dataset)
         prev = wh.read_version_before(name, batch_id + 1, schema)
         merged = merge(prev.unionByName(partial(rows).select(*schema.fieldNames())))
@@ -164,8 +170,7 @@ def start_keyed_state(
 
     # keyed results cover every landed file and number their versions by micro-batch,
     # so they keep one checkpoint across rebuilds
-    stream = landed_file_stream(spark, landing, dataset, max_files)
-    return _run(stream, handle, wh, name, available_now, interval, follow_rebuilds=False)
+    return _run(landed_file_stream(spark, landing, dataset, max_files), handle, wh, name, tag, available_now, interval)
 
 
 # ---------------------------------------------------------------- keyed results
