@@ -1,12 +1,14 @@
 """Price-series analytics over provider daily bars.
 
-Every job starts from ``one_bar_per_day``: an aggregate with a map-side step
-that leaves one bar per ticker and date. Windows are then partitioned by
-ticker (or by date, or by sector and date) over that deduplicated series, so
-no window partition grows beyond the trading calendar of one ticker, however
-skewed the raw deliveries are. Calendar enumeration uses ``sequence`` per
-ticker span and equi-joins with the set of trading dates; there is no range
-join, cross join or unpartitioned window.
+Every job starts from ``one_bar_per_day``, which hash-partitions the bars by
+ticker once and leaves one bar per ticker and date; the per-ticker windows
+and aggregates that follow reuse that partitioning, so a job shuffles its
+bars a single time. Windows are partitioned by ticker (or by date, or by
+sector and date, or by ticker and month), so no window partition grows
+beyond the trading calendar of one ticker. Calendar spans are generated with
+``sequence`` from each bar up to the ticker's next bar and filtered by a semi
+join with the trading dates; there is no range join, cross join or
+unpartitioned window, and no Python.
 """
 
 from __future__ import annotations
