@@ -174,3 +174,18 @@ def test_company_history_advances_snapshot_by_snapshot(spark, odd):
     hist = I.refresh_company_history(wh, late)
     want = company_history_versions(summary.unionByName(late)).select(*HISTORY_COLUMNS)
     assert sorted(map(tuple, hist.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_rebuild_restarts_company_history(spark, odd):
+    from tickerlake.plans.ingest import _COMPANY_HISTORY_SCHEMA
+
+    wh = _seeded(spark, odd)
+    summary = spark.read.parquet(f"{odd}/ticker_summary.parquet")
+    I.log_company_snapshot(wh, summary, "old")
+    I.refresh_company_history(wh)
+    report = {r.dataset: r for r in I.full_rebuild(spark, wh, spark.read.parquet(f"{odd}/landed_files.parquet")).collect()}
+    hist = wh.read_snapshot("company_history", _COMPANY_HISTORY_SCHEMA)
+    installed = wh.read("ticker_summary")
+    assert hist.count() == installed.select("symbol").distinct().count()
+    assert hist.where("is_current").count() == hist.count()
+    assert report["ticker_summary"].rows_loaded == installed.count()

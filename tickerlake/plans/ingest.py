@@ -144,7 +144,11 @@ def full_rebuild(spark: SparkSession, wh: Warehouse, lines: DataFrame, run_id: s
     mine = parsed.join(chosen.select("file_path"), "file_path", "left_semi")
     for table in ("stock_prices", "stats"):
         wh.start_generation(table, accepted_rows(mine, table).select(*history_columns(table)), run_id)
-    wh.replace("ticker_summary", accepted_rows(mine, "ticker_summary").select(*history_columns("ticker_summary")))
+    snapshot = accepted_rows(mine, "ticker_summary").select(*history_columns("ticker_summary"))
+    wh.replace("ticker_summary", snapshot)
+    # the company history starts over from the installed snapshot
+    wh.start_generation("company_snapshots", conform(snapshot, "ticker_summary"), run_id)
+    refresh_company_history(wh)
     # later stream runs continue after these batches
     progress = report.select("dataset", batch_time("batch_file").alias("after"))
     wh.replace("_progress", progress)
