@@ -189,3 +189,12 @@ def test_rebuild_restarts_company_history(spark, odd):
     assert hist.count() == installed.select("symbol").distinct().count()
     assert hist.where("is_current").count() == hist.count()
     assert report["ticker_summary"].rows_loaded == installed.count()
+
+
+def test_quarantine_holds_the_rejected_records(spark, odd):
+    wh = _seeded(spark, odd)
+    report = I.refresh_incremental(spark, wh, spark.read.parquet(f"{odd}/landed_files.parquet"))
+    rejected = report.groupBy().sum("rows_rejected").first()[0]
+    q = I.read_quarantine(wh)
+    assert q.count() == rejected > 0
+    assert q.where("reason is null or file_path is null or line_no is null").count() == 0

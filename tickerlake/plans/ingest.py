@@ -157,6 +157,14 @@ def full_rebuild(spark: SparkSession, wh: Warehouse, lines: DataFrame, run_id: s
     return report
 
 
+QUARANTINE_SCHEMA = "file_path string, line_no int, reason string, record string, dataset string, batch_file string"
+
+
+def read_quarantine(wh: Warehouse) -> DataFrame:
+    """Every rejected landed record quarantined by refreshes, rebuilds and streams, with file, line and reason."""
+    return wh.read_history("quarantine", QUARANTINE_SCHEMA)
+
+
 def register_warehouse_views(wh: Warehouse) -> None:
     """Serve the three views over the warehouse tables as temporary SQL views."""
     views.register_views(wh.read("stock_prices"), wh.read("stats"), wh.read("ticker_summary"))
