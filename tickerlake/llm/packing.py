@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +31,16 @@ WAITING = 2048
 #: Gaps below this are padded rather than filled with a cut example.
 LEAST_CUT = 16
 #: Words whose ids a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
 
 
 class WordIds(dict):
     """Token ids by word, for tokenizers that never join text across white space.
 
     Maps a word to its number; ``sizes`` and ``starts`` say where its ids lie in
-    ``ids``. A word ending in ASCII marks is looked up in two parts, as marks
-    are tokens apart from letters and digits.
+    ``ids``. A word that ends in ASCII marks has the ids of its two parts, as
+    marks are tokens apart from letters and digits. Words of ASCII letters
+    need no splitting or normalizing and go straight to the tokenizer's model.
     """
 
     MARKS = re.compile(rb"(.*[a-z0-9])([!-/:-@\[-`{-~]+)", re.DOTALL)
@@ -46,6 +48,7 @@ class WordIds(dict):
     def __init__(self, tokenizer: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
         self.forget()
 
     def forget(self) -> None:
@@ -58,17 +61,27 @@ class WordIds(dict):
         self.new.append(word)
         return number
 
+    def _known(self, number: int) -> list[int]:
+        return self.ids[self.starts[number] : self.starts[number] + self.sizes[number]].tolist()
+
     def _learn(self) -> None:
-        parts = [m.groups() if b"<|" not in w and (m := self.MARKS.fullmatch(w)) else (w,) for w in self.new]
-        unique = list({p: None for pair in parts for p in pair})
-        coded = self.tokenizer.encode_batch_fast([p.decode() for p in unique], add_special_tokens=False)
-        ids = dict(zip(unique, (e.ids for e in coded), strict=True))
-        words = [ids[p[0]] if len(p) == 1 else ids[p[0]] + ids[p[1]] for p in parts]
+        before, coded, pairs, other, tokenize = len(self.sizes), {}, {}, {}, self.model.tokenize
+        for number, word in enumerate(self.new, before):  # grows by the parts of words with marks
+            if word.isalpha() and word.islower():
+                coded[number] = [token.id for token in tokenize(word.decode())]
+            elif b"<|" not in word and (parts := self.MARKS.fullmatch(word)):
+                pairs[number] = self[parts[1]], self[parts[2]]
+            else:
+                other[number] = word.decode()
+        encodings = self.tokenizer.encode_batch_fast(list(other.values()), add_special_tokens=False)
+        coded.update(zip(other, (e.ids for e in encodings), strict=True))
+        for number, parts in pairs.items():
+            coded[number] = [i for part in parts for i in (self._known(part) if part < before else coded[part])]
+        words = [coded[number] for number in range(before, before + len(self.new))]
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
-        flat = np.fromiter((i for w in words for i in w), np.uint32, int(sizes.sum()))
-        self.ids = np.concatenate([self.ids, flat])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(words), np.uint32, int(sizes.sum()))])
         self.new = []
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
@@ -77,7 +90,7 @@ class WordIds(dict):
             self.forget()
         # Lower case saves words; texts that may hold special tokens stay as they are.
         words = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        numbers = np.fromiter((self[w] for text in words for w in text), np.int64, sum(map(len, words)))
+        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.int64, sum(map(len, words)))
         if self.new:
             self._learn()
         sizes = self.sizes[numbers]
@@ -92,13 +105,13 @@ class Packer:
 
     def __init__(self, limits: Sequence[int], cut: bool, waiting: int = WAITING):
         self.limits, self.cut, self.most = np.array(limits, float), cut, waiting
-        self.needs = np.zeros((0, len(limits)))
+        self.needs = np.zeros((len(limits), 0))  # a row for each limit
         self.items: list = []
 
     def add(self, items: list, needs: np.ndarray) -> None:
         """Examples of at most the limits; ``items`` are (reference, start, length)."""
         self.items += items
-        self.needs = np.concatenate([self.needs, needs / self.limits])
+        self.needs = np.concatenate([self.needs, needs.T / self.limits[:, None]], axis=1)
 
     def sequences(self, last: bool) -> Iterator[list]:
         """Full sequences while more than the wanted number wait; at last, all that are left."""
@@ -107,32 +120,37 @@ class Packer:
 
     def _sequence(self) -> list:
         room, placed, gone = np.ones(len(self.limits)), [], []
-        open_ = np.ones(len(self.items), bool)
         while True:
-            fits = open_ & (self.needs <= room + 1e-12).all(axis=1)
-            if not fits.any():
+            match = room @ self.needs
+            for need, left in zip(self.needs, room, strict=True):
+                match[need > left + 1e-12] = -1
+            match[gone] = -1
+            best = int(match.argmax())
+            if match[best] < 0:
                 break
-            best = int(np.where(fits, self.needs @ room, -1).argmax())
             placed.append(self.items[best])
             gone.append(best)
-            open_[best] = False
-            room = room - self.needs[best]
+            room = room - self.needs[:, best]
+            if len(gone) == len(self.items):
+                break
         gap = int(round(room[0] * self.limits[0]))
-        if self.cut and gap >= LEAST_CUT and open_.any() and room[1] * self.limits[1] >= 1:
+        if self.cut and gap >= LEAST_CUT and len(gone) < len(self.items) and room[1] * self.limits[1] >= 1:
             # Nothing fits as a whole: the longest example gives its beginning and waits on with the rest.
-            longest = int(np.where(open_, self.needs[:, 0], -1).argmax())
+            length = self.needs[0].copy()
+            length[gone] = -1
+            longest = int(length.argmax())
             reference, start, length = self.items[longest]
             share = gap / length
-            if (self.needs[longest, 2:] * share <= room[2:] + 1e-12).all():
+            if (self.needs[2:, longest] * share <= room[2:] + 1e-12).all():
                 placed.append((reference, start, gap))
                 self.items[longest] = (reference, start + gap, length - gap)
-                self.needs[longest, 0] *= 1 - share
-                self.needs[longest, 2:] *= 1 - share
+                self.needs[0, longest] *= 1 - share
+                self.needs[2:, longest] *= 1 - share
         for i in sorted(gone, reverse=True):
             self.items[i] = self.items[-1]
-            self.needs[i] = self.needs[len(self.items) - 1]
+            self.needs[:, i] = self.needs[:, len(self.items) - 1]
             self.items.pop()
-            self.needs = self.needs[: len(self.items)]
+        self.needs = self.needs[:, : len(self.items)]
         return placed
 
 
