@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from tickerlake.llm.store import saved
 from tickerlake.session import job_folder
 from tickerlake.sources.tables import read_table
 
@@ -61,7 +62,8 @@ def read_shards(spark: SparkSession, path: str, record: T.StructType) -> DataFra
     )
     before = Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = rows.groupBy("shard", "file").agg(F.count(F.lit(1)).alias("n"))
-    starts = files.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    # Saved, so that Spark knows how small it is and leaves the records where they are.
+    starts = saved(files.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")), "shard-files")
     return rows.join(starts, "file").select("shard", (F.col("start") + F.col("row")).alias("slot"), "record")
 
 
