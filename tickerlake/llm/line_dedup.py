@@ -13,18 +13,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm.shingles import (
     SIMILARITY,
-    Rarity,
+    chunks,
     count_shingles,
+    described_sets,
     least_overlap,
+    likely_members,
     meeting_blocks,
     record_batch,
-    shingle_hashes,
+    shingle_sets,
+    word_hashes,
 )
 from tickerlake.llm.store import saved
 from tickerlake.sources.tables import read_table
@@ -33,22 +35,6 @@ from tickerlake.sources.tables import read_table
 LEAST_WORDS = 5
 
 
-def _lines(text: bytes | None) -> list[list[bytes]]:
-    """The words of each line; none for lines that always stay."""
-    split = [line.split() for line in (text or b"").lower().split(b"\n")]
-    return [words if len(words) >= LEAST_WORDS else [] for words in split]
-
-
-def ordered_sets(units: list[list[bytes]], rarity: Rarity) -> tuple[np.ndarray, np.ndarray]:
-    """Every unit's distinct shingles, rarest first, one unit after the other; and where each unit ends."""
-    hashes, unit = shingle_hashes(units)
-    order = np.lexsort((hashes, rarity.of(hashes), unit))
-    hashes, unit = hashes[order], unit[order]
-    new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (unit[1:] != unit[:-1])
-    return hashes[new], np.cumsum(np.bincount(unit[new], minlength=len(units)))
-
-
 class PrefixIndex:
     """The first tokens of a block of lines, each with its line, its place and the line's size."""
 
@@ -93,32 +79,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     that line stays or not. Null texts have no lines.
     """
     texts = docs.select("id", F.col("text").cast("binary").alias("text"))
-    rarity = docs.sparkSession.sparkContext.broadcast(
-        count_shingles(texts, lambda batch: [line for text in batch for line in _lines(text)])
-    )
+    rarity = docs.sparkSession.sparkContext.broadcast(count_shingles(texts, by_line=True, least_words=LEAST_WORDS))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, 512) for b in batches for i in range(0, b.num_rows, 512)):
-            lines = [_lines(t) for t in batch.column(1).to_pylist()]
-            tokens, ends = ordered_sets([words for text in lines for words in text], rarity.value)
-            sizes = np.diff(ends, prepend=0)
-            used = np.flatnonzero(sizes)
-            starts, first = (ends - sizes)[used], (sizes - least_overlap(sizes) + 1)[used]
-            offsets = np.concatenate([[0], np.cumsum(first)])
-            taken = np.repeat(starts - offsets[:-1], first) + np.arange(offsets[-1])
-            counts = np.array([len(text) for text in lines])
-            doc = np.repeat(np.arange(len(lines)), counts)
-            place = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
-            sets = [tokens[a : a + n] for a, n in zip(starts, sizes[used], strict=True)]
-            columns = [
-                batch.column(0).take(pa.array(doc[used])),
-                pa.array(place[used], pa.int32()),
-                pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                pa.array(sizes[used], pa.int64()),
-                pa.array([s.min() for s in sets], pa.uint64()).view(pa.int64()),
-                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens[taken].view(np.int64))),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "line", "print", "n", "home", "tokens"])
+        for batch in chunks(batches, 1):
+            words, sizes, row = word_hashes(batch.column(1), by_line=True)
+            place = np.arange(len(row)) - np.searchsorted(row, row)
+            words = words[np.repeat(sizes >= LEAST_WORDS, sizes)]
+            used, columns = described_sets(*shingle_sets(words, np.where(sizes >= LEAST_WORDS, sizes, 0), rarity.value))
+            doc, line = batch.column(0).take(pa.array(row[used])), pa.array(place[used], pa.int32())
+            yield pa.RecordBatch.from_arrays([doc, line, *columns.values()], ["doc", "line", *columns])
 
     schema = "doc long, line int, print binary, n long, home long, tokens array<long>"
     lines = saved(texts.where("id is not null").mapInArrow(described, schema), "lines")
@@ -126,20 +96,29 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     heads = lines.join(firsts.select("print", "first.*"), ["print", "doc", "line"], "left_semi")
     parts = meeting_blocks(heads.select(F.struct("doc", "line").alias("id"), "home", "n", "tokens"))
     wanted = parts.groupBy("id.doc").agg(F.collect_list(F.struct("id.line", "block", "is_query")).alias("parts"))
-    sent = texts.join(wanted, F.col("id") == F.col("doc")).select("doc", F.split(F.col("text").cast("string"), "\n").alias("lines"), F.explode("parts").alias("part"))
-    sent = sent.select("part.block", "part.is_query", "doc", "part.line", F.expr("cast(get(lines, part.line) as binary)").alias("text"))
+    wanted = saved(wanted, "wanted-lines")
+    sent = likely_members(texts, "id", wanted.select("doc")).join(wanted, F.col("id") == F.col("doc"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, 1):
+            docs, texts, parts = (c.to_pylist() for c in batch.columns)
+            lines = [text.split(b"\n") for text in texts]
+            rows = [(p["block"], p["is_query"], d, p["line"], x[p["line"]]) for d, x, ps in zip(docs, lines, parts) for p in ps]
+            kinds = (pa.int32(), pa.bool_(), pa.int64(), pa.int32(), pa.binary())
+            names = ("block", "is_query", "doc", "line", "text")
+            yield record_batch(**{n: (c, t) for n, c, t in zip(names, zip(*rows), kinds, strict=True)})
+
+    sent = sent.select("doc", "text", "parts").mapInArrow(cut, "block int, is_query boolean, doc long, line int, text binary")
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, order, texts, index = None, [], [], None
 
-        def tokens(some: list[bytes]) -> list[np.ndarray]:
-            flat, ends = ordered_sets([t.lower().split() for t in some], rarity.value)
-            return np.split(flat, ends[:-1])
-
-        for batch in batches:
+        for batch in chunks(batches, 4):
             found: list[tuple] = []
-            numbers, queries, docs, places, lines = (c.to_pylist() for c in batch.columns)
-            sets = tokens(lines)
+            numbers, queries, docs, places = (c.to_pylist() for c in batch.columns[:4])
+            words, sizes, _ = word_hashes(batch.column(4))
+            flat, ends = shingle_sets(words, sizes, rarity.value)
+            sets = np.split(flat, ends[:-1])
             for number, is_query, at, line in zip(numbers, queries, zip(docs, places), sets, strict=True):
                 if number != block:
                     block, order, texts, index = number, [], [], None
@@ -153,10 +132,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             yield record_batch(doc=([d for d, _ in found], pa.int64()), line=([x for _, x in found], pa.int32()))
 
     near = sent.repartition("block").sortWithinPartitions("block", "is_query").mapInArrow(matched, "doc long, line int")
-    near = firsts.select("print", "first.*").join(heads.select("print", "doc", "line").join(near.distinct(), ["doc", "line"]), ["print", "doc", "line"])
     # Copies go with the first of their kind, which itself stays unless an earlier line is similar.
     copies = lines.select("doc", "line", "print").join(firsts, "print").where(F.struct("doc", "line") != F.col("first"))
-    return copies.select("doc", "line").unionByName(near.select("doc", "line")).distinct()
+    return copies.select("doc", "line").unionByName(near).distinct()
 
 
 def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -178,6 +156,6 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
 
 
 def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text without the lines that an earlier line has said."""
+    """The places of the lines of every document that an earlier line has said."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return without_repeated_lines(docs).select("doc_id", F.size("removed_lines").alias("n_removed"), "removed_lines", "text")
+    return without_repeated_lines(docs).select("doc_id", F.size("removed_lines").alias("n_removed"), "removed_lines")

@@ -12,21 +12,34 @@ partners must have one in common.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm.components import components
-from tickerlake.llm.shingles import SIMILARITY, count_shingles, least_overlap, meeting_blocks, record_batch, shingles
+from tickerlake.llm.shingles import (
+    SIMILARITY,
+    Rarity,
+    chunks,
+    count_shingles,
+    described_sets,
+    least_overlap,
+    likely_members,
+    meeting_blocks,
+    record_batch,
+    shingle_sets,
+    word_hashes,
+)
 from tickerlake.llm.store import saved
 from tickerlake.sources.tables import read_table
 
 
 class ShingleIndex:
-    """Inverted lists over a block of documents."""
+    """Inverted lists over a block of documents, given as arrays of distinct shingles."""
 
     def __init__(self, sets: list[np.ndarray]):
         self.sizes = np.array([len(s) for s in sets], np.int64)
@@ -38,6 +51,12 @@ class ShingleIndex:
         self.starts = np.append(starts, len(tokens))
         #: List and document of every entry in one number, in ascending order.
         self.entries = np.repeat(np.arange(len(self.tokens)), np.diff(self.starts)) * len(sets) + self.docs
+        # Lists that hold over 1/32 of the documents also lie in a table of bytes, no larger than the entries it stands for.
+        self.row = np.cumsum(np.diff(self.starts) > max(32, len(sets) // 32))
+        self.table = np.zeros((self.row[-1], len(sets)), np.uint8)
+        self.row = np.where(np.diff(self.row, prepend=0) > 0, self.row - 1, -1)
+        rows = np.repeat(self.row, np.diff(self.starts))
+        self.table[rows[rows >= 0], self.docs[rows >= 0]] = 1
 
     def partners(self, query: np.ndarray) -> np.ndarray:
         """The documents whose sets are similar enough to ``query``."""
@@ -47,24 +66,25 @@ class ShingleIndex:
         if len(lists) < max(1, need):
             return np.empty(0, np.int64)
         sizes = self.starts[lists + 1] - self.starts[lists]
-        order = np.argsort(sizes, kind="stable")
-        long = int(need / (np.log2(sizes.max()) + 1)) if sizes.max() > 1 else 0
-        long = min(long, need - 1)
-        short, probed = lists[order[: len(lists) - long]], lists[order[len(lists) - long :]]
-        n = self.starts[short + 1] - self.starts[short]
+        long = self.row[lists] >= 0
+        short, probed = lists[~long], lists[long]
+        # Merge the short lists; a partner occurs in all but len(probed) of the needed lists there.
+        n = sizes[~long]
         ends = np.cumsum(n)
-        merged = self.docs[np.repeat(self.starts[short] - ends + n, n) + np.arange(ends[-1])]
-        if len(merged) * 8 > len(self.sizes):
-            counts = np.bincount(merged, minlength=len(self.sizes))
-            found = np.flatnonzero(counts >= need - long)
-            shared = counts[found]
-        else:
+        merged = self.docs[np.repeat(self.starts[short] - ends + n, n) + np.arange(ends[-1] if len(ends) else 0)]
+        if 16 * len(merged) < len(self.sizes) and len(probed) < need:
             found, shared = np.unique(merged, return_counts=True)
-            found, shared = found[shared >= need - long], shared[shared >= need - long]
-        if long and len(found):
+        else:
+            found, shared = np.arange(len(self.sizes)), np.bincount(merged, minlength=len(self.sizes))
+        enough = shared >= need - len(probed)
+        found, shared = found[enough], shared[enough]
+        if len(probed) and 16 * len(found) < len(self.sizes):
             wanted = probed[:, None] * len(self.sizes) + found[None]
             at = np.minimum(np.searchsorted(self.entries, wanted), len(self.entries) - 1)
             shared = shared + (self.entries[at] == wanted).sum(axis=0)
+        elif len(probed):
+            for at in range(0, len(probed), 255):  # sums of 255 ones still fit a byte
+                shared = shared + self.table[self.row[probed[at : at + 255]]].sum(axis=0, dtype=np.uint8)[found]
         return found[100 * shared >= SIMILARITY * (len(query) + self.sizes[found] - shared)]
 
 
@@ -79,31 +99,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     it. Ids should be unique; different texts with the same id are linked.
     """
     texts = docs.select(F.col("id").cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
-    rarity = docs.sparkSession.sparkContext.broadcast(
-        count_shingles(texts, lambda batch: [(t or b"").lower().split() for t in batch])
-    )
+    rarity = docs.sparkSession.sparkContext.broadcast(count_shingles(texts))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(t) for t in batch.column(1).to_pylist()]
-            first = [s[np.lexsort((s, rarity.value.of(s)))[: len(s) - least_overlap(len(s)) + 1]] for s in sets]
-            yield record_batch(
-                id=(batch.column(0), pa.int64()),
-                n=([len(s) for s in sets], pa.int64()),
-                print=([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                home=([int(s[0].view(np.int64)) if len(s) else None for s in sets], pa.int64()),
-                tokens=([f.view(np.int64) for f in first], pa.list_(pa.int64())),
-            )
-
-    sets = saved(texts.mapInArrow(described, "id long, n long, print binary, home long, tokens array<long>"), "shingle-sets")
+        for batch in chunks(batches, 1):
+            words, sizes, _ = word_hashes(batch.column(1))
+            used, columns = described_sets(*shingle_sets(words, sizes, rarity.value))
+            place = np.full(batch.num_rows, -1)
+            place[used] = np.arange(len(used))
+            place = pa.array(place, mask=place < 0)  # documents without shingles get nulls
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(c.take(place) for c in columns.values())], ["id", *columns])
+
+    sets = saved(texts.mapInArrow(described, "id long, print binary, n long, home long, tokens array<long>"), "shingle-sets")
     # Documents with equal sets are one class, which its smallest id stands for.
     classes = sets.where("print is not null").groupBy("print").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("copies"))
     classes = saved(classes, "classes")
     heads = classes.where("head is not null").select(F.col("head").alias("id"), "print", "copies")
     parts = meeting_blocks(sets.join(heads, ["id", "print"], "left_semi").select("id", "home", "n", "tokens"))
-    sent = texts.join(parts.join(heads.groupBy("id").agg(F.sum("copies").alias("copies")), "id"), "id")
+    parts = saved(parts.join(heads.groupBy("id").agg(F.sum("copies").alias("copies")), "id"), "parts")
+    sent = likely_members(texts, "id", parts.select("id")).join(parts, "id")
     sent = sent.select("block", "is_query", "id", "copies", "text").repartition("block").sortWithinPartitions("block", "is_query")
-    found = saved(sent.mapInArrow(_search, "a long, b long, links long"), "found-links")
+    found = saved(sent.mapInArrow(partial(_search, rarity), "a long, b long, links long"), "found-links")
 
     stars = components(found.where("b is not null").select("a", "b"))
     links = found.groupBy("a").agg(F.sum("links").alias("links"))
@@ -118,34 +134,37 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     return sets.join(named, "print", "left").select(
         "id",
-        F.col("n").alias("n_shingles"),
+        F.coalesce("n", F.lit(0)).alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 
-def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(rarity: Broadcast[Rarity], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Search blocks one after the other; of each, the documents to index come first.
 
     Gives every query's number of partners, and just as many links as join
     the partners to one component within the block.
     """
     block, ids, copies, sets, index = None, [], [], [], None
-    for batch in batches:
+    for batch in chunks(batches, 4):
         out: tuple[list, list, list] = ([], [], [])
-        for number, is_query, doc, weight, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        words, sizes, _ = word_hashes(batch.column(4))
+        tokens, ends = shingle_sets(words, sizes, rarity.value)
+        rows = zip(*(c.to_pylist() for c in batch.columns[:4]), np.split(tokens, ends[:-1]), strict=True)
+        for number, is_query, doc, weight, tokens in rows:
             if number != block:
                 block, ids, copies, sets, index = number, [], [], [], None
             if not is_query:
                 ids.append(doc)
                 copies.append(weight)
-                sets.append(shingles(text))
+                sets.append(tokens)
                 continue
             if index is None:
                 index, names, weights = ShingleIndex(sets), np.array(ids, np.int64), np.array(copies, np.int64)
                 group = np.arange(len(ids))
                 sets = []
-            partners = index.partners(shingles(text))
+            partners = index.partners(tokens)
             own = names[partners] == doc
             if own.all():
                 continue
