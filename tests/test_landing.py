@@ -62,3 +62,26 @@ def test_landing_rejects_match_reference_sql(spark, sf001, odd):
 
     for folder in (sf001, odd):
         assert_same(L.landing_rejects(_lines(spark, folder)), duckdb_query(folder, L.LANDING_REJECTS_SQL))
+
+
+def _price_records(spark, lines):
+    path = "stock_prices/stock_prices 2024-01-02  21 00 00/part-00000.csv"
+    numbered = [(path, i + 1, line) for i, line in enumerate(["header", *lines])]
+    parsed = L.parsed_records(spark.createDataFrame(numbered, "file_path string, line_no int, line string"))
+    return {r.line_no: r for r in parsed.collect()}
+
+
+def test_empty_first_field_keeps_the_next(spark):
+    # made-up price records with nine and ten fields
+    found = _price_records(spark, [",1,2,3,4,5,6,A,t", ",2024-01-02,1,2,3,4,5,6,A,t", ",,,,,,,,"])
+    assert found[2].reason is None and list(found[2].fields) == [None, "1", "2", "3", "4", "5", "6", "A", "t"]
+    assert found[3].reason == "too_many_fields"
+    assert found[4].reason is None and list(found[4].fields) == [None] * 9
+
+
+def test_long_quoted_fields_and_stray_quotes_do_not_overflow(spark):
+    # made-up records: a quoted field of 200,000 characters, then a quote that never closes before 1,000 lines
+    long = 'x""' * 50_000 + "y" * 50_000
+    found = _price_records(spark, [f'd,1,2,3,4,5,6,"{long}",t', 'd,"1,2,3,4,5,6,A,t', *["d,1,2,3,4,5,6,A,t"] * 1000])
+    assert found[2].reason is None and found[2].fields[7] == long.replace('""', '"')
+    assert found[3].reason == "unterminated_quote" and len(found) == 2

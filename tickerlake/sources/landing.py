@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from tickerlake.plans.sqlparts import LANDED_RECORDS_CTE
 from tickerlake.schemas import LANDING_DATASETS
 
-# One CSV field at the start of the record or after a comma: quoted (with doubled quotes) or bare.
-FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after a comma: quoted (with doubled quotes) or bare. The possessive quantifiers never step back,
+# so a field of any length needs no stack.
+FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 # The landing path: <prefix>/<batch label>/<part file>, possibly under a root folder.
 LANDED_PATH = r"(?:^|/)(stock_prices|stat|tickers_summary)/([^/]+)/[^/]+$"
 BLOCK_LINES = 1 << 16
@@ -129,7 +130,7 @@ def unquote(field: Column) -> Column:
 
 def raw_fields(record: Column) -> Column:
     """The record's fields as written (quotes still on)."""
-    return F.regexp_extract_all(record, F.lit(FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), 1)
 
 
 def split_fields(record: Column) -> Column:
@@ -143,7 +144,7 @@ def parsed_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
     prefix = F.regexp_extract("file_path", LANDED_PATH, 1)
     width = F.coalesce(*[F.when(prefix == p, F.lit(n)) for p, n in EXPECTED_WIDTH.items()])
     table = F.coalesce(*[F.when(prefix == p, F.lit(t)) for p, t in TABLE_OF_PREFIX.items()])
-    raw = raw_fields(F.col("record"))
+    raw = F.when(~F.col("unterminated"), raw_fields(F.col("record")))
     r = r.select(
         "file_path",
         "line_no",
