@@ -24,6 +24,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.llm.store import saved
 from tickerlake.session import job_folder
 from tickerlake.sources.tables import read_table
 
@@ -97,7 +98,10 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
     )
     captures = captures.withColumn("sha", F.sha1("payload"))
     stored = captures.groupBy("sha").agg(F.max("id").alias("original"))
-    placed = captures.join(stored, "sha").repartitionByRange("key", "id").sortWithinPartitions("key", "id")
+    revisits = captures.select("id", "sha").join(stored, "sha").where("id <> original").distinct()
+    # Most pages are no revisits, so this table is often small enough to be sent to the pages.
+    placed = captures.join(saved(revisits, "revisits"), ["id", "sha"], "left").withColumn("original", F.coalesce("original", "id"))
+    placed = placed.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, folder = FileSystem.from_uri(path)
