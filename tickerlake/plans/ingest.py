@@ -8,10 +8,11 @@
   computed from the previous version and the new records.
 * ``export_csv_batch``: the newest batch of each table as header-first CSV.
 
-Each job first writes its parsed records to the warehouse (a written table
-cuts the lineage and survives executor loss), computes its report from them,
-publishes the report, and only then changes tables, so the report never
-sees its own writes and a rerun after a stop skips what is already held.
+A refresh or rebuild chooses its files by their paths, parses only those, and
+writes the parsed records and its report to the warehouse. The report is the
+run's commitment: only then do tables change, each load under the run's id.
+The next run first completes one that was stopped after its report, so every
+batch, and every rejected record, is loaded exactly once.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from tickerlake.plans import views
 from tickerlake.schemas import DATASET_COLUMNS, DATASET_PREFIX, PRICE_COLUMNS, STATS_COLUMNS, text_schema
 from tickerlake.sources.landing import LANDED_PATH, TABLE_OF_PREFIX, accepted_rows, parsed_records
 from tickerlake.sources.tables import read_table
-from tickerlake.sources.warehouse import Warehouse, conform, history_columns, table_schema
+from tickerlake.sources.warehouse import REBUILT_FILES, Warehouse, conform, history_columns, table_schema
 
 TABLES = ("stock_prices", "stats", "ticker_summary")
 _COMPANY_HISTORY_SCHEMA = (
@@ -62,37 +63,44 @@ def _materialize(wh: Warehouse, name: str, df: DataFrame, run_id: str) -> DataFr
 
 
 def _held_batches(wh: Warehouse) -> DataFrame:
-    parts = [wh.held_batches(t).select(F.lit(t).alias("dataset"), "batch_file") for t in TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("held", F.lit(True))
+    """(dataset, batch_file, held) of every batch in the tables, and of company batches installed without any record."""
+    reports = wh.read_history("_jobs/refresh_incremental_report", REFRESH_REPORT_SCHEMA)
+    out = reports.where("action = 'replaced'").select("dataset", "batch_file")
+    for t in TABLES:
+        out = out.unionByName(wh.held_batches(t).select(F.lit(t).alias("dataset"), "batch_file"))
+    return out.distinct().withColumn("held", F.lit(True))
 
 
-def refresh_report(files: DataFrame, counts: DataFrame, held: DataFrame) -> DataFrame:
-    """Per landed file: dataset, batch_file, action and record counts, given the batches already held."""
+REFRESH_REPORT_SCHEMA = "file_path string, dataset string, batch_file string, action string, rows_loaded bigint, rows_rejected bigint"
+
+
+def refresh_plan(files: DataFrame, held: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """What to do with each landed file, given the batches already held and the files that a rebuild has dealt with."""
+    company = F.col("dataset") == "ticker_summary"
     newest_company = (
-        files.where(F.col("dataset") == "ticker_summary").select("batch_time")
-        .unionByName(held.where(F.col("dataset") == "ticker_summary").select(batch_time("batch_file").alias("batch_time")))
+        files.where(company).select("batch_time")
+        .unionByName(held.where(company).select(batch_time("batch_file").alias("batch_time")))
         .select(F.max("batch_time"))
         .scalar()
     )
-    f = files.join(held.distinct(), ["dataset", "batch_file"], "left").join(counts, "file_path", "left")
+    f = files.join(held, ["dataset", "batch_file"], "left")
+    f = f.join(rebuilt.distinct().withColumn("rebuilt", F.lit(True)), "file_path", "left")
     action = (
-        F.when(F.col("held"), F.lit("skipped"))
-        .when(F.col("dataset").isin("stock_prices", "stats"), F.lit("appended"))
+        F.when(F.col("held") | F.col("rebuilt"), F.lit("skipped"))
+        .when(~company, F.lit("appended"))
         .when(F.col("batch_time") == newest_company, F.lit("replaced"))
         .otherwise(F.lit("skipped"))
     )
-    f = f.withColumn("action", action)
-    live = F.col("action") != "skipped"
-    return f.select(
-        "file_path",
-        "dataset",
-        "batch_file",
-        "action",
-        F.when(live, F.coalesce("accepted", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows_loaded"),
-        F.when(live, F.coalesce("rejected", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows_rejected"),
+    return f.select("file_path", "dataset", "batch_file", action.alias("action"))
+
+
+def _with_counts(files: DataFrame, parsed: DataFrame) -> DataFrame:
+    """``files`` with the numbers of accepted and rejected records; 0 for files that were not parsed."""
+    counted = files.join(_file_counts(parsed), "file_path", "left")
+    return counted.select(
+        *files.columns,
+        F.coalesce("accepted", F.lit(0)).cast("bigint").alias("rows_loaded"),
+        F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rows_rejected"),
     )
 
 
@@ -100,63 +108,82 @@ def _rejects(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason", "record", "dataset", "batch_file")
 
 
-def refresh_incremental(spark: SparkSession, wh: Warehouse, lines: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Ingest newly landed files into the warehouse and return the per-file report."""
-    run_id = run_id or uuid.uuid4().hex[:12]
-    parsed = _materialize(wh, "parsed", parsed_records(lines), run_id)
-    files = landed_file_list(lines)
-    report = refresh_report(files, _file_counts(parsed), _held_batches(wh))
-    report = _materialize(wh, "refresh_incremental_report", report, run_id)
+def _accepted(parsed: DataFrame, table: str) -> DataFrame:
+    return accepted_rows(parsed, table).select(*history_columns(table))
+
 
-    live = report.where(F.col("action") != "skipped").select("file_path", "action")
-    kept = parsed.join(live, "file_path", "left_semi")
+def refresh_incremental(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Ingest newly landed files into the warehouse and return the per-file report."""
+    finish_stopped_runs(wh)
+    run_id = uuid.uuid4().hex[:12]
+    plan = _materialize(wh, "plan", refresh_plan(landed_file_list(lines), _held_batches(wh), wh.rebuilt_files()), run_id)
+    live = plan.where("action <> 'skipped'").select("file_path")
+    parsed = _materialize(wh, "parsed", parsed_records(lines.join(live, "file_path", "left_semi")), run_id)
+    _materialize(wh, "refresh_incremental_report", _with_counts(plan, parsed), run_id)
+    return _load_refresh(wh, run_id)
+
+
+def _load_refresh(wh: Warehouse, run_id: str) -> DataFrame:
+    """Change the tables as the report of run ``run_id`` says; steps already done are kept."""
+    report = wh.read_load("_jobs/refresh_incremental_report", run_id)
+    parsed = wh.read_load("_jobs/parsed", run_id)
     for table in ("stock_prices", "stats"):
-        wh.append(table, accepted_rows(kept, table).select(*history_columns(table)), run_id)
-    replaced = parsed.join(live.where(F.col("action") == "replaced"), "file_path", "left_semi")
-    if replaced.limit(1).count():
-        snapshot = accepted_rows(replaced, "ticker_summary").select(*history_columns("ticker_summary"))
+        wh.append(table, _accepted(parsed, table), run_id)
+    if report.where("action = 'replaced'").limit(1).count():
+        snapshot = _accepted(parsed, "ticker_summary")
         wh.replace("ticker_summary", snapshot)
         log_company_snapshot(wh, snapshot, run_id)
         refresh_company_history(wh, snapshot)
-    wh.append("quarantine", _rejects(kept), run_id)
+    wh.append("quarantine", _rejects(parsed), run_id)
+    _materialize(wh, "refresh_incremental_done", report.limit(0), run_id)
     register_warehouse_views(wh)
     return report
 
 
-def full_rebuild(spark: SparkSession, wh: Warehouse, lines: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Rebuild the three tables from only the newest landed batch of each; return one row per dataset."""
-    run_id = run_id or uuid.uuid4().hex[:12]
-    parsed = _materialize(wh, "parsed", parsed_records(lines), run_id)
-    files = landed_file_list(lines)
+def full_rebuild(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Rebuild the three tables from only the newest landed batch of each; return one row per dataset.
+
+    Later refreshes and streams leave out every file of ``lines`` and load
+    what lands afterwards, whatever its batch time.
+    """
+    finish_stopped_runs(wh)
+    run_id = uuid.uuid4().hex[:12]
+    files = _materialize(wh, "rebuild_files", landed_file_list(lines), run_id)
     newest = latest_by(files.select("dataset", "batch_time", "batch_file").distinct(), ["dataset"], [F.col("batch_time"), F.col("batch_file")], ["batch_file"])
     chosen = files.join(newest, ["dataset", "batch_file"], "left_semi").select("file_path", "dataset", "batch_file")
-    counts = _file_counts(parsed)
-    report = (
-        chosen.join(counts, "file_path", "left")
-        .groupBy("dataset", "batch_file")
-        .agg(
-            F.sum(F.coalesce("accepted", F.lit(0))).cast("bigint").alias("rows_loaded"),
-            F.sum(F.coalesce("rejected", F.lit(0))).cast("bigint").alias("rows_rejected"),
-        )
+    parsed = _materialize(wh, "parsed", parsed_records(lines.join(chosen.select("file_path"), "file_path", "left_semi")), run_id)
+    report = _with_counts(chosen, parsed).groupBy("dataset", "batch_file").agg(
+        F.sum("rows_loaded").alias("rows_loaded"), F.sum("rows_rejected").alias("rows_rejected")
     )
-    report = _materialize(wh, "full_rebuild_report", report, run_id)
+    _materialize(wh, "full_rebuild_report", report, run_id)
+    return _load_rebuild(wh, run_id)
 
-    mine = parsed.join(chosen.select("file_path"), "file_path", "left_semi")
+
+def _load_rebuild(wh: Warehouse, run_id: str) -> DataFrame:
+    """Start the tables afresh from the parsed records of run ``run_id``; steps already done are kept."""
+    report = wh.read_load("_jobs/full_rebuild_report", run_id)
+    parsed = wh.read_load("_jobs/parsed", run_id)
+    wh.replace(REBUILT_FILES, wh.read_load("_jobs/rebuild_files", run_id).select("file_path"))
     for table in ("stock_prices", "stats"):
-        wh.start_generation(table, accepted_rows(mine, table).select(*history_columns(table)), run_id)
-    snapshot = accepted_rows(mine, "ticker_summary").select(*history_columns("ticker_summary"))
+        wh.start_generation(table, _accepted(parsed, table), run_id)
+    snapshot = _accepted(parsed, "ticker_summary")
     wh.replace("ticker_summary", snapshot)
     # the company history starts over from the installed snapshot
     wh.start_generation("company_snapshots", conform(snapshot, "ticker_summary"), run_id)
     refresh_company_history(wh)
-    # later stream runs continue after these batches
-    progress = report.select("dataset", batch_time("batch_file").alias("after"))
-    wh.replace("_progress", progress)
-    wh.append("quarantine", _rejects(mine), run_id)
+    wh.append("quarantine", _rejects(parsed), run_id)
+    _materialize(wh, "full_rebuild_done", report.limit(0), run_id)
     register_warehouse_views(wh)
     return report
 
 
+def finish_stopped_runs(wh: Warehouse) -> None:
+    """Complete the refresh or rebuild that was stopped between its report and its last table, if there is one."""
+    for job, load in (("refresh_incremental", _load_refresh), ("full_rebuild", _load_rebuild)):
+        for run_id in wh.loads(f"_jobs/{job}_report") - wh.loads(f"_jobs/{job}_done"):
+            load(wh, run_id)
+
+
 QUARANTINE_SCHEMA = "file_path string, line_no int, reason string, record string, dataset string, batch_file string"
 
 

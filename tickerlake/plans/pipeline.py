@@ -94,8 +94,7 @@ def end_to_end_refresh(
     stats = collected_stats(valuation_cells, universe, label)
     prices = collected_prices(spark, daily_bars, summary, at, start, end, interval, label)
     snapshot = landed_snapshot(summary, label)
-    ingest.write_landing_batches(wh, landing, prices, stats, snapshot)
-    lines = read_landing_lines(spark, landing)
-    if start_over:
-        return ingest.full_rebuild(spark, wh, lines)
-    return ingest.refresh_incremental(spark, wh, lines)
+    written = ingest.write_landing_batches(wh, landing, prices, stats, snapshot)
+    if start_over:  # over all that has landed, so that later refreshes leave the older batches out
+        return ingest.full_rebuild(spark, wh, read_landing_lines(spark, landing))
+    return ingest.refresh_incremental(spark, wh, read_landing_lines(spark, landing, written))

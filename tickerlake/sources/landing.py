@@ -37,9 +37,9 @@ EXPECTED_WIDTH = {prefix: len(cols) for prefix, (_, cols) in LANDING_DATASETS.it
 TABLE_OF_PREFIX = {prefix: table for prefix, (table, _) in LANDING_DATASETS.items()}
 
 
-def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """(file_path, line_no, line) for every landed CSV file under ``folder`` (one task per file)."""
-    files = spark.read.text(f"{folder.rstrip('/')}/*/*/*.csv", wholetext=True)
+def read_landing_lines(spark: SparkSession, folder: str, batches: list[str] | None = None) -> DataFrame:
+    """(file_path, line_no, line) for every landed CSV file under ``folder``, or only in its batch folders ``batches``."""
+    files = spark.read.text([f"{b}/*.csv" for b in batches or [f"{folder.rstrip('/')}/*/*"]], wholetext=True)
     return lines_of_files(files.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text")), folder)
 
 

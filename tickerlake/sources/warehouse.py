@@ -29,6 +29,7 @@ from tickerlake.schemas import DATASET_COLUMNS, text_schema
 
 HISTORY_TABLES = ("stock_prices", "stats")
 SNAPSHOT_TABLES = ("ticker_summary",)
+REBUILT_FILES = "_rebuilt_files"
 
 
 def table_schema(name: str) -> T.StructType:
@@ -84,9 +85,13 @@ class Warehouse:
 
         The new generation is staged with its load (and, for landed history,
         its batch catalog) and renamed into place in one step, so readers see
-        either the old table or the whole new one, never an empty one.
+        either the old table or the whole new one, never an empty one. A retry
+        with a load id that the current generation has changes nothing.
         """
-        g = self.generation(table) + 1
+        g = self.generation(table)
+        if load_id in self.loads(table):
+            return g
+        g += 1
         staging = f"{self.path(table)}/_staging-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(f"{staging}/load={load_id}")
         if table in HISTORY_TABLES:
@@ -96,6 +101,11 @@ class Warehouse:
             raise RuntimeError(f"could not publish generation {g} of {table}")
         return g
 
+    def loads(self, table: str) -> set[str]:
+        """The load ids in a table's current generation."""
+        names = self._children(f"{self.path(table)}/gen={self.generation(table)}", "load=")
+        return {n.split("=", 1)[1] for n in names}
+
     def append(self, table: str, df: DataFrame, load_id: str) -> bool:
         """Add a load to a history table; a load id that is already present is not written again.
 
@@ -156,6 +166,10 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.path(table)}/version={vs[-1]:06d}")
 
+    def rebuilt_files(self) -> DataFrame:
+        """``file_path`` of every landed file that the last full rebuild saw; later loads leave them out."""
+        return self.read_snapshot(REBUILT_FILES, "file_path string")
+
     # -- the three landed tables
     def read(self, table: str) -> DataFrame:
         return self.read_snapshot(table) if table in SNAPSHOT_TABLES else self.read_history(table)

@@ -30,7 +30,7 @@ from tickerlake.functions import batch_time, parse_decimal
 from tickerlake.operators.latest import latest_by
 from tickerlake.schemas import DATASET_PREFIX, PRICE_COLUMNS, STATS_COLUMNS
 from tickerlake.sources.landing import accepted_rows, lines_of_files, parsed_records
-from tickerlake.sources.warehouse import Warehouse, history_columns, table_schema
+from tickerlake.sources.warehouse import REBUILT_FILES, Warehouse, history_columns, table_schema
 
 REJECT_COLUMNS = ["file_path", "line_no", "reason", "record", "dataset", "batch_file"]
 
@@ -44,13 +44,6 @@ def landed_file_stream(spark: SparkSession, landing: str, dataset: str, max_file
     return files.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text"))
 
 
-def progress_after(wh: Warehouse, dataset: str):
-    """The batch time after which streams load (set by a full rebuild), or None."""
-    p = wh.read_snapshot("_progress", "dataset string, after timestamp")
-    row = p.where(F.col("dataset") == dataset).select(F.max("after")).first()
-    return row[0] if row else None
-
-
 def _tag(wh: Warehouse, follow_rebuilds: bool) -> str:
     """Which checkpoint a stream run uses: table loads start a new one after each full rebuild.
 
@@ -59,7 +52,7 @@ def _tag(wh: Warehouse, follow_rebuilds: bool) -> str:
     """
     if not follow_rebuilds:
         return "all"
-    versions = wh.versions("_progress")
+    versions = wh.versions(REBUILT_FILES)
     return f"progress-{versions[-1] if versions else 0}"
 
 
@@ -86,15 +79,16 @@ def start_ingest(
     interval: str | None = None,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Stream every landed file of ``dataset`` once into its history table (with file_path and line_no)."""
+    """Stream every landed file of ``dataset`` once into its history table (with file_path and line_no).
+
+    Files that the last full rebuild saw are left out.
+    """
     name = f"ingest_{dataset}"
-    after = progress_after(wh, dataset)
+    rebuilt = wh.rebuilt_files()
     tag = _tag(wh, follow_rebuilds=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = _parsed(wh, landing, batch, name, tag, batch_id)
-        if after is not None:
-            parsed = parsed.where(batch_time("batch_file") > F.lit(after))
+        parsed = _parsed(wh, landing, batch, name, tag, batch_id).join(rebuilt, "file_path", "left_anti")
         load = f"{name}-{tag}-s{batch_id:010d}"
         wh.append(dataset, accepted_rows(parsed, dataset).select(*history_columns(dataset)), load)
         wh.append("quarantine", parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), load)
@@ -110,36 +104,43 @@ def start_company_snapshot(
     interval: str | None = None,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Keep ``ticker_summary`` equal to the newest landed company snapshot batch (all its part files)."""
+    """Keep ``ticker_summary`` equal to the newest landed company snapshot batch (all its part files).
+
+    The newest batch is known by its folder's name, whatever its files hold.
+    When one of its files arrives, the whole folder is read again, so parts
+    that land later are added. Rejected records of all batches are quarantined.
+    """
+    from tickerlake.plans.ingest import landed_file_list, log_company_snapshot, refresh_company_history
+
     name = "ingest_ticker_summary"
     dataset = "ticker_summary"
     tag = _tag(wh, follow_rebuilds=True)
+    rebuilt = wh.rebuilt_files()
+    pattern = f"{landing.rstrip('/')}/{DATASET_PREFIX[dataset]}/*/*.csv"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = _parsed(wh, landing, batch, name, tag, batch_id)
-        newest = parsed.select("batch_file", batch_time("batch_file").alias("bt")).distinct()
-        top = newest.orderBy(F.col("bt").desc(), F.col("batch_file").desc()).first()
-        if top is None:
+        load = f"{name}-{tag}-s{batch_id:010d}"
+        lines = lines_of_files(batch, landing).join(rebuilt, "file_path", "left_anti")
+        wh.append(f"_jobs/{name}_parsed", parsed_records(lines), load)
+        rejected = wh.read_load(f"_jobs/{name}_parsed", load).where(F.col("reason").isNotNull())
+        wh.append("quarantine", rejected.select(*REJECT_COLUMNS), load)
+
+        landed = landed_file_list(spark.read.format("binaryFile").load(pattern).select(F.col("path").alias("file_path")))
+        newest = landed.where("batch_time is not null").orderBy(F.desc("batch_time"), F.desc("batch_file")).first()
+        if newest is None or not landed_file_list(lines).where(F.col("batch_file") == newest.batch_file).limit(1).count():
             return
         current = wh.read_snapshot(dataset).select(F.max(batch_time("batch_file"))).first()[0]
-        if current is not None and top.bt <= current:
+        if current is not None and newest.batch_time < current:
             return
-        # the whole batch folder, so a batch split over micro-batches is complete
-        label = top.batch_file[: -len(".csv")]
-        folder = f"{landing.rstrip('/')}/{DATASET_PREFIX[dataset]}/{label}"
-        files = spark.read.text(f"{folder}/*.csv", wholetext=True).select(
+        files = spark.read.text(f"{newest.file_path.rsplit('/', 1)[0]}/*.csv", wholetext=True).select(
             F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text")
         )
-        whole = parsed_records(lines_of_files(files, landing))
-        snapshot = accepted_rows(whole, dataset).select(*history_columns(dataset))
+        snapshot = accepted_rows(parsed_records(lines_of_files(files, landing)), dataset).select(*history_columns(dataset))
         wh.replace(dataset, snapshot)
-        # keep the snapshot log and the type-2 company history current
-        from tickerlake.plans.ingest import log_company_snapshot, refresh_company_history
-
+        # keep the snapshot log and the type-2 company history current; a batch that has grown changes what it said before
         installed = wh.read_snapshot(dataset)
-        log_company_snapshot(wh, installed, f"{name}-{tag}-s{batch_id:010d}")
-        refresh_company_history(wh, installed)
-        wh.append("quarantine", whole.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), f"{name}-{tag}-s{batch_id:010d}")
+        log_company_snapshot(wh, installed, load)
+        refresh_company_history(wh, None if newest.batch_time == current else installed)
 
     return _run(landed_file_stream(spark, landing, dataset, max_files), handle, wh, name, tag, available_now, interval)
 
