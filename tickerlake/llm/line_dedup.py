@@ -21,6 +21,7 @@ from tickerlake.llm.shingles import (
     chunks,
     count_shingles,
     described_sets,
+    first_of_kind,
     least_overlap,
     likely_members,
     meeting_blocks,
@@ -93,7 +94,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     schema = "doc long, line int, print binary, n long, home long, tokens array<long>"
     lines = saved(texts.where("id is not null").mapInArrow(described, schema), "lines")
     firsts = saved(lines.groupBy("print").agg(F.min(F.struct("doc", "line")).alias("first")), "first-lines")
-    heads = lines.join(firsts.select("print", "first.*"), ["print", "doc", "line"], "left_semi")
+    heads = first_of_kind(lines, firsts.select("print", "first.*"), ["print", "doc", "line"])
     parts = meeting_blocks(heads.select(F.struct("doc", "line").alias("id"), "home", "n", "tokens"))
     wanted = parts.groupBy("id.doc").agg(F.collect_list(F.struct("id.line", "block", "is_query")).alias("parts"))
     wanted = saved(wanted, "wanted-lines")

@@ -27,6 +27,7 @@ from tickerlake.llm.shingles import (
     chunks,
     count_shingles,
     described_sets,
+    first_of_kind,
     least_overlap,
     likely_members,
     meeting_blocks,
@@ -115,7 +116,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = sets.where("print is not null").groupBy("print").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("copies"))
     classes = saved(classes, "classes")
     heads = classes.where("head is not null").select(F.col("head").alias("id"), "print", "copies")
-    parts = meeting_blocks(sets.join(heads, ["id", "print"], "left_semi").select("id", "home", "n", "tokens"))
+    parts = meeting_blocks(first_of_kind(sets, heads, ["id", "print"]).select("id", "home", "n", "tokens"))
     parts = saved(parts.join(heads.groupBy("id").agg(F.sum("copies").alias("copies")), "id"), "parts")
     sent = likely_members(texts, "id", parts.select("id")).join(parts, "id")
     sent = sent.select("block", "is_query", "id", "copies", "text").repartition("block").sortWithinPartitions("block", "is_query")

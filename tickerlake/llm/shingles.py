@@ -184,19 +184,38 @@ def record_batch(**columns: tuple[Sequence, pa.DataType]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in columns.values()], list(columns))
 
 
-def likely_members(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose id is not in the only column of ``members``, and none of the others.
+def _marked(rows: DataFrame, keys: list[str], members: DataFrame) -> DataFrame:
+    """``rows`` with ``_likely``: true if its keys are among the rows of ``members``, and for few others.
 
-    A Bloom filter of 2^24 bits in 2^18 longs, which every task can hold, keeps
-    the texts that a join would drop from being shuffled for it.
+    A Bloom filter of 2^24 bits in 2^18 longs, which every task can hold.
     """
-    bit = F.pmod(F.xxhash64(F.col(members.columns[0])), F.lit(1 << 24))
+    own, bit = (F.pmod(F.xxhash64(*columns), F.lit(1 << 24)) for columns in (keys, members.columns))
     mark = F.expr("shiftleft(1L, cast(_bit & 63 as int))")
     marks = members.select(bit.alias("_bit")).select(F.shiftright("_bit", 6).alias("_slot"), mark.alias("_mark"))
     marks = saved(marks.groupBy("_slot").agg(F.bit_or("_mark").alias("_marks")), "members")
-    own = F.pmod(F.xxhash64(F.col(column)), F.lit(1 << 24))
-    marked = rows.withColumn("_bit", own).join(F.broadcast(marks), F.shiftright("_bit", 6) == F.col("_slot"))
-    return marked.where("shiftrightunsigned(_marks, cast(_bit & 63 as int)) & 1 = 1").select(rows.columns)
+    found = rows.withColumn("_bit", own).join(F.broadcast(marks), F.shiftright("_bit", 6) == F.col("_slot"), "left")
+    likely = F.expr("coalesce(shiftrightunsigned(_marks, cast(_bit & 63 as int)) & 1 = 1, false)")
+    return found.select(*rows.columns, likely.alias("_likely"))
+
+
+def likely_members(rows: DataFrame, key: str, members: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose key is not in the only column of ``members``, and none of the others.
+
+    This keeps the texts that a join would drop from being shuffled for it.
+    """
+    return _marked(rows, [key], members).where("_likely").drop("_likely")
+
+
+def first_of_kind(sets: DataFrame, heads: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``sets`` whose keys are in ``heads``, which names one of each group of equal sets.
+
+    Only rows that may be copies of others are joined with ``heads``, so most
+    lists of tokens are not shuffled for it.
+    """
+    copies = sets.where("print is not null").select(keys).join(heads, keys, "left_anti")
+    marked = _marked(sets.where("print is not null"), keys, copies)
+    unsure = marked.where("_likely").join(heads, keys, "left_semi")
+    return marked.where("not _likely").unionByName(unsure).drop("_likely")
 
 
 def meeting_blocks(sets: DataFrame) -> DataFrame:
