@@ -89,6 +89,22 @@ def test_exported_batches_read_back_without_loss(spark, odd):
         assert got == want, name
 
 
+def test_exported_files_hold_the_exported_records(spark):
+    # made-up companies for the test: texts that CSV writers treat in special ways
+    names = ["#1 Foods", "", None, 'The "Q", Inc.', " padded ", "two\nlines", "plain"]
+    cols = I.DATASET_COLUMNS["ticker_summary"]
+    batch = "tickers_summary 2024-01-02  21 00 00.csv"
+    rows = [(str(i), f"S{i}", name, *[None] * (len(cols) - 3), batch) for i, name in enumerate(names)]
+    companies = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in [*cols, "batch_file"])).coalesce(1)
+    none = {t: spark.createDataFrame([], I.text_schema([*I.DATASET_COLUMNS[t], "batch_file"])) for t in ("stock_prices", "stats")}
+    wh = Warehouse(spark, job_folder(spark, "test-files"))
+    (folder,) = I.write_landing_batches(wh, f"{wh.root}/landing", none["stock_prices"], none["stats"], companies)
+    text = "".join(r.value for r in spark.read.text(folder, wholetext=True).collect())
+    records = [r.record for r in I.export_csv_batch(none["stock_prices"], none["stats"], companies).collect()]
+    assert text == "".join(f"{r}\n" for r in records)
+    assert records[1:4] == ["0,S0,#1 Foods" + "," * (len(cols) - 3), '1,S1,""' + "," * (len(cols) - 3), "2,S2," + "," * (len(cols) - 3)]
+
+
 def test_maintenance_quarantine_compaction_and_company_history(spark, odd):
     from tickerlake.plans.history import bar_quality_check, company_history_versions
 

@@ -4,6 +4,7 @@ from tickerlake.functions.text import (
     batch_time,
     code_list,
     expand_amount,
+    is_whole,
     label_to_column,
     parse_decimal,
     parse_mdy_date,
@@ -16,6 +17,7 @@ __all__ = [
     "batch_time",
     "code_list",
     "expand_amount",
+    "is_whole",
     "label_to_column",
     "parse_decimal",
     "parse_mdy_date",

@@ -17,6 +17,8 @@ PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # Abbreviated amount suffixes and their multipliers, tested in this order;
 # matching is case-sensitive and only the first suffix present applies.
 AMOUNT_SUFFIXES = (("B", 10**9), ("T", 10**12))
+# A number without exponent that has a digit other than 0 behind its point.
+FRACTION = r"^[^eE]*\.[0-9]*[1-9][^eE]*$"
 
 
 def _col(c) -> Column:
@@ -37,6 +39,12 @@ def parse_decimal(c, precision: int = 38, scale: int = 8) -> Column:
     return F.when(ascii_number, t.try_cast(f"decimal({precision},{scale})"))
 
 
+def is_whole(c) -> Column:
+    """Is the number in this text whole? Decimals that parse_decimal rounds away count too."""
+    value = parse_decimal(c)
+    return (value == F.floor(value)) & ~F.trim(_col(c)).rlike(FRACTION)
+
+
 def expand_amount(c, suffixes=AMOUNT_SUFFIXES) -> Column:
     """Expand an abbreviated amount such as '2.35T' or '450.12B' to decimal(38,8).
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions import batch_time, code_list, expand_amount, parse_decimal, parse_utc_timestamp
+from tickerlake.functions import batch_time, code_list, expand_amount, is_whole, parse_decimal, parse_utc_timestamp
+from tickerlake.functions.text import FRACTION
 from tickerlake.operators.latest import earliest_by
 from tickerlake.operators.snapshots import attach_companies, current_companies, snapshots
 from tickerlake.plans import sqlparts as S
@@ -51,16 +52,17 @@ def _is_iso_date(c: Column) -> Column:
 def bar_quality_check(prices: DataFrame) -> DataFrame:
     """Every landed price row with at least one problem, whole, with its sorted problem codes.
 
-    Each value is parsed once in a projection and the sorted code list is
-    built without lambdas, so the whole check runs in generated code.
+    The values are parsed in a generator, above which Spark keeps the filter
+    on the codes, so each is parsed once.
     """
     prices_only = ["open", "high", "low", "close", "adjclose"]
-    parsed = prices.select("*", *[parse_decimal(c).alias(f"_p_{c}") for c in PRICE_VALUES])
+    values = F.struct(*[parse_decimal(c).alias(f"_p_{c}") for c in PRICE_VALUES], is_whole("volume").alias("_whole"))
+    parsed = prices.select("*", F.inline(F.array(values)))
     p = {c: F.col(f"_p_{c}") for c in PRICE_VALUES}
     checks = [
         ("bad_date", ~F.coalesce(_is_iso_date(F.col("process_date")), F.lit(False))),
         *[(f"bad_{c}", p[c].isNull()) for c in prices_only],
-        ("bad_volume", p["volume"].isNull() | (p["volume"] != F.floor(p["volume"])) | (p["volume"] < 0)),
+        ("bad_volume", p["volume"].isNull() | ~F.col("_whole") | (p["volume"] < 0)),
         ("nonpositive_price", F.least(*[p[c] for c in prices_only]) <= 0),
         ("high_below_low", p["high"] < p["low"]),
         ("close_outside_range", (p["close"] > p["high"]) | (p["close"] < p["low"])),
@@ -355,14 +357,6 @@ def valuation_history_typed_job(spark: SparkSession, root: str) -> DataFrame:
     return valuation_history_typed(_t(spark, root, "stats"))
 
 
-def compact_price_history_job(spark: SparkSession, root: str) -> DataFrame:
-    return compact_price_history(_t(spark, root, "stock_prices"))
-
-
-def bar_quality_check_job(spark: SparkSession, root: str) -> DataFrame:
-    return bar_quality_check(_t(spark, root, "stock_prices"))
-
-
 def restated_bars_job(spark: SparkSession, root: str) -> DataFrame:
     return restated_bars(_t(spark, root, "stock_prices"))
 
@@ -451,7 +445,7 @@ WITH f AS (
   SELECT *, list_sort(list_filter([
     CASE WHEN NOT coalesce(regexp_full_match(process_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(process_date, '%Y-%m-%d') IS NOT NULL, false) THEN 'bad_date' END,
     {', '.join(f"CASE WHEN {_P[c]} IS NULL THEN 'bad_{c}' END" for c in ['open', 'high', 'low', 'close', 'adjclose'])},
-    CASE WHEN {_P['volume']} IS NULL OR {_P['volume']} <> floor({_P['volume']}) OR {_P['volume']} < 0 THEN 'bad_volume' END,
+    CASE WHEN {_P['volume']} IS NULL OR {_P['volume']} <> floor({_P['volume']}) OR regexp_matches(trim(volume), '{FRACTION}') OR {_P['volume']} < 0 THEN 'bad_volume' END,
     CASE WHEN {' OR '.join(f"coalesce({_P[c]} <= 0, false)" for c in ['open', 'high', 'low', 'close', 'adjclose'])} THEN 'nonpositive_price' END,
     CASE WHEN coalesce({_P['high']} < {_P['low']}, false) THEN 'high_below_low' END,
     CASE WHEN coalesce({_P['close']} > {_P['high']} OR {_P['close']} < {_P['low']}, false) THEN 'close_outside_range' END,

@@ -26,6 +26,7 @@ from tickerlake.functions import batch_time
 from tickerlake.operators.latest import latest_by
 from tickerlake.plans import views
 from tickerlake.schemas import DATASET_COLUMNS, DATASET_PREFIX, PRICE_COLUMNS, STATS_COLUMNS, text_schema
+from tickerlake.session import job_folder
 from tickerlake.sources.landing import LANDED_PATH, TABLE_OF_PREFIX, accepted_rows, parsed_records
 from tickerlake.sources.tables import read_table
 from tickerlake.sources.warehouse import REBUILT_FILES, Warehouse, conform, history_columns, table_schema
@@ -227,14 +228,14 @@ def landed_rows(lines: DataFrame, table: str) -> DataFrame:
     return accepted_rows(parsed_records(lines), table)
 
 
-def merge_bars_upsert(prices: DataFrame, lines: DataFrame) -> DataFrame:
-    src = prices.select(*PRICE_COLUMNS, "batch_file").unionByName(landed_rows(lines, "stock_prices").select(*PRICE_COLUMNS, "batch_file"))
-    return merge_bars(src)
+def bars_to_merge(prices: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every delivery of a bar, held or just landed."""
+    return prices.select(*PRICE_COLUMNS, "batch_file").unionByName(landed_rows(lines, "stock_prices").select(*PRICE_COLUMNS, "batch_file"))
 
 
-def merge_latest_stats(stats: DataFrame, lines: DataFrame) -> DataFrame:
-    src = stats.select(*STATS_COLUMNS, "batch_file").unionByName(landed_rows(lines, "stats").select(*STATS_COLUMNS, "batch_file"))
-    return merge_stats(src)
+def stats_to_merge(stats: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every delivery of a valuation, held or just landed."""
+    return stats.select(*STATS_COLUMNS, "batch_file").unionByName(landed_rows(lines, "stats").select(*STATS_COLUMNS, "batch_file"))
 
 
 KEYED_BARS_SCHEMA = text_schema([*PRICE_COLUMNS, "batch_file"])
@@ -257,8 +258,11 @@ def upsert_keyed(wh: Warehouse, table: str, incoming: DataFrame, merge, schema)
 
 
 def csv_field(c: Column) -> Column:
-    """A value as a CSV field: quoted, inner quotes doubled, exactly when it holds a comma, quote, CR or LF; NULL is empty."""
-    needs = c.rlike('[,"\r\n]')
+    """A value as a CSV field: quoted, inner quotes doubled, exactly when it is empty text or holds a comma, quote, CR or LF.
+
+    NULL is an empty field without quotes.
+    """
+    needs = (c == "") | c.rlike('[,"\r\n]')
     quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.coalesce(F.when(needs, quoted).otherwise(c), F.lit(""))
 
@@ -293,7 +297,8 @@ CSV_WRITE_OPTIONS = {
     "escape": '"',
     "escapeQuotes": True,
     "quoteAll": False,
-    "emptyValue": "",
+    "emptyValue": '""',
+    "comment": "\x01",  # the writer also quotes what begins with this, by default '#'
     "nullValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -329,17 +334,35 @@ def landing_rejects_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_bars_upsert_job(spark: SparkSession, root: str) -> DataFrame:
-    return merge_bars_upsert(read_table(spark, root, "stock_prices"), read_table(spark, root, "landed_files"))
+    """Merge held and landed price records into the keyed table ``bars`` of a new warehouse, and return the table."""
+    rows = bars_to_merge(read_table(spark, root, "stock_prices"), read_table(spark, root, "landed_files"))
+    return upsert_keyed(Warehouse(spark, job_folder(spark, "keyed")), "bars", rows, merge_bars, KEYED_BARS_SCHEMA)
 
 
 def merge_latest_stats_job(spark: SparkSession, root: str) -> DataFrame:
-    return merge_latest_stats(read_table(spark, root, "stats"), read_table(spark, root, "landed_files"))
+    """Merge held and landed valuations into the keyed table ``latest_stats`` of a new warehouse, and return the table."""
+    rows = stats_to_merge(read_table(spark, root, "stats"), read_table(spark, root, "landed_files"))
+    return upsert_keyed(Warehouse(spark, job_folder(spark, "keyed")), "latest_stats", rows, merge_stats, KEYED_STATS_SCHEMA)
 
 
 def export_csv_batch_job(spark: SparkSession, root: str) -> DataFrame:
-    return export_csv_batch(read_table(spark, root, "stock_prices"), read_table(spark, root, "stats"), read_table(spark, root, "ticker_summary"))
+    """Write the newest batches as CSV files into the landing folder of a new warehouse, and return their records."""
+    tables = [read_table(spark, root, t) for t in TABLES]
+    wh = Warehouse(spark, job_folder(spark, "export"))
+    write_landing_batches(wh, f"{wh.root}/landing", *tables)
+    return export_csv_batch(*tables)
+
+
+def bar_quality_check_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write price rows with problems to the quarantine table of a new warehouse, and return them."""
+    return quarantine_bad_bars(Warehouse(spark, job_folder(spark, "quality")), read_table(spark, root, "stock_prices"))
 
 
+def compact_price_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the price history without re-deliveries as the price table of a new warehouse, and return it."""
+    wh = Warehouse(spark, job_folder(spark, "compacted"))
+    return compact_price_table(wh, read_table(spark, root, "stock_prices")).select(*PRICE_COLUMNS, "batch_file")
+
 
 # ---------------------------------------------------------------- reference SQL
 
@@ -383,7 +406,7 @@ SELECT {', '.join(STATS_COLUMNS)}, batch_file FROM r WHERE rn = 1
 
 
 def _field_sql(c: str) -> str:
-    return f"""(CASE WHEN regexp_matches({c}, '[,"\\r\\n]') THEN '"' || replace({c}, '"', '""') || '"' ELSE coalesce({c}, '') END)"""
+    return f"""(CASE WHEN {c} = '' OR regexp_matches({c}, '[,"\\r\\n]') THEN '"' || replace({c}, '"', '""') || '"' ELSE coalesce({c}, '') END)"""
 
 
 def _export_part(table: str) -> str:
@@ -451,17 +474,20 @@ GROUP BY fb.dataset, fb.batch_file
 # ---------------------------------------------------------------- warehouse maintenance
 
 
-def quarantine_bad_bars(wh: Warehouse, run_id: str | None = None) -> DataFrame:
-    """Append every price row with a quality problem, with its problem codes, to ``bar_quarantine``."""
+def quarantine_bad_bars(wh: Warehouse, prices: DataFrame | None = None, run_id: str | None = None) -> DataFrame:
+    """Append every price row with a quality problem, with its problem codes, to ``bar_quarantine``.
+
+    The rows are those of ``prices``, by default of the warehouse's price table.
+    """
     from tickerlake.plans.history import bar_quality_check
 
     run_id = run_id or uuid.uuid4().hex[:12]
-    wh.append("bar_quarantine", bar_quality_check(wh.read("stock_prices")), run_id)
+    wh.append("bar_quarantine", bar_quality_check(wh.read("stock_prices") if prices is None else prices), run_id)
     return wh.read_load("bar_quarantine", run_id)
 
 
-def compact_price_table(wh: Warehouse, run_id: str | None = None) -> DataFrame:
-    """Rewrite ``stock_prices`` without re-deliveries as a new generation; readers switch to it.
+def compact_price_table(wh: Warehouse, prices: DataFrame | None = None, run_id: str | None = None) -> DataFrame:
+    """Rewrite ``stock_prices``, or ``prices`` in its place, without re-deliveries as a new generation; readers switch to it.
 
     The compacted rows become the only load of a new generation, published
     in one rename, so readers see either the old or the new table.
@@ -469,7 +495,7 @@ def compact_price_table(wh: Warehouse, run_id: str | None = None) -> DataFrame:
     from tickerlake.plans.history import compact_price_history
 
     run_id = run_id or uuid.uuid4().hex[:12]
-    compacted = _materialize(wh, "compacted_prices", compact_price_history(wh.read("stock_prices")), run_id)
+    compacted = _materialize(wh, "compacted_prices", compact_price_history(wh.read("stock_prices") if prices is None else prices), run_id)
     wh.start_generation("stock_prices", conform(compacted, "stock_prices"), f"compacted-{run_id}")
     return wh.read("stock_prices")
 

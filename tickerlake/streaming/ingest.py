@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerlake.functions import batch_time, parse_decimal
+from tickerlake.functions import batch_time, is_whole, parse_decimal
+from tickerlake.functions.text import FRACTION
 from tickerlake.operators.latest import latest_by
 from tickerlake.schemas import DATASET_PREFIX, PRICE_COLUMNS, STATS_COLUMNS
 from tickerlake.sources.landing import accepted_rows, lines_of_files, parsed_records
@@ -200,7 +201,7 @@ DAILY_VOLUME_SCHEMA = T.StructType(
 
 def daily_volume_partial(rows: DataFrame) -> DataFrame:
     v = parse_decimal("volume")
-    counted = F.when(v == F.floor(v), v.cast("decimal(38,0)"))
+    counted = F.when(is_whole("volume"), v.cast("decimal(38,0)"))
     return rows.groupBy("process_date").agg(F.count("*").alias("records"), F.sum(counted).cast("decimal(38,0)").alias("volume"))
 
 
@@ -281,8 +282,8 @@ SELECT {', '.join(PRICE_COLUMNS)}, batch_file FROM (
 
 STREAM_DAILY_VOLUME_SQL = f"""
 WITH {_S.LANDED_RECORDS_CTE}, acc AS ({_accepted_sql('stock_prices')}),
-v AS (SELECT process_date, {_S.parse_sql('volume')} AS x FROM acc)
-SELECT process_date, count(*) AS records, CAST(sum(CASE WHEN x = floor(x) THEN x END) AS DECIMAL(38,0)) AS volume
+v AS (SELECT process_date, volume, {_S.parse_sql('volume')} AS x FROM acc)
+SELECT process_date, count(*) AS records, CAST(sum(CASE WHEN x = floor(x) AND NOT regexp_matches(trim(volume), '{FRACTION}') THEN x END) AS DECIMAL(38,0)) AS volume
 FROM v GROUP BY process_date
 """
 
