@@ -1,8 +1,8 @@
 """Pick one row per key by an ordering, as an aggregation.
 
-``groupBy(keys).agg(max(struct(order..., payload...)))`` is planned as a hash
-aggregate with a partial (map-side) step, so a hot key collapses to one row
-per input partition before the shuffle. A window with ``row_number`` would
+``groupBy(keys).agg(max(struct(order..., payload...)))`` is planned as an
+aggregate with a partial (map-side) step, which sorts, so a hot key collapses
+to one row per input partition before the shuffle. A window with ``row_number`` would
 instead pull every row of the hot key into a single task.
 """
 
