@@ -47,7 +47,7 @@ def test_repeated_lines(spark):
     for i, text in enumerate(texts):
         left = []
         for line in (text or "").split("\n"):
-            grams = _grams(line) if len(line.split()) >= 5 else set()
+            grams = _grams(line)
             if not any(_similar(grams, s) for s in seen):
                 left.append(line)
             seen.append(grams)

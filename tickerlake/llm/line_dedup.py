@@ -32,9 +32,6 @@ from tickerlake.llm.shingles import (
 from tickerlake.llm.store import saved
 from tickerlake.sources.tables import read_table
 
-#: Lines of fewer words always stay.
-LEAST_WORDS = 5
-
 
 class PrefixIndex:
     """The first tokens of a block of lines, each with its line, its place and the line's size."""
@@ -80,14 +77,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     that line stays or not. Null texts have no lines.
     """
     texts = docs.select("id", F.col("text").cast("binary").alias("text"))
-    rarity = docs.sparkSession.sparkContext.broadcast(count_shingles(texts, by_line=True, least_words=LEAST_WORDS))
+    rarity = docs.sparkSession.sparkContext.broadcast(count_shingles(texts, by_line=True))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, 1):
             words, sizes, row = word_hashes(batch.column(1), by_line=True)
             place = np.arange(len(row)) - np.searchsorted(row, row)
-            words = words[np.repeat(sizes >= LEAST_WORDS, sizes)]
-            used, columns = described_sets(*shingle_sets(words, np.where(sizes >= LEAST_WORDS, sizes, 0), rarity.value))
+            used, columns = described_sets(*shingle_sets(words, sizes, rarity.value))
             doc, line = batch.column(0).take(pa.array(row[used])), pa.array(place[used], pa.int32())
             yield pa.RecordBatch.from_arrays([doc, line, *columns.values()], ["doc", "line", *columns])
 

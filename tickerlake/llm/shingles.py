@@ -153,15 +153,15 @@ class Rarity:
         return self.steps[hashes >> np.uint64(46)]
 
 
-def count_shingles(texts: DataFrame, by_line: bool = False, least_words: int = 1) -> Rarity:
-    """The rarity of shingles over all rows of the binary column ``text``; units of fewer words don't count."""
+def count_shingles(texts: DataFrame, by_line: bool = False) -> Rarity:
+    """The rarity of shingles over all rows of the binary column ``text``."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLICES * SLICE, np.int64)
         for batch in chunks(batches, 0):
             words, sizes, _ = word_hashes(batch.column(0), by_line)
-            hashes, unit = shingle_hashes(words, sizes)
-            total += np.bincount(hashes[sizes[unit] >= least_words] >> np.uint64(46), minlength=len(total))
+            hashes, _ = shingle_hashes(words, sizes)
+            total += np.bincount(hashes >> np.uint64(46), minlength=len(total))
         parts = total.reshape(SLICES, SLICE)
         used = [i for i, part in enumerate(parts) if part.any()]
         yield record_batch(slice=(used, pa.int32()), counts=([parts[i].tobytes() for i in used], pa.binary()))
