@@ -47,10 +47,10 @@ def test_repeated_lines(spark):
     for i, text in enumerate(texts):
         left = []
         for line in (text or "").split("\n"):
-            grams = _grams(line)
-            if not any(_similar(grams, s) for s in seen):
+            words = set(line.lower().split())
+            if not any(_similar(words, s) for s in seen):
                 left.append(line)
-            seen.append(grams)
+            seen.append(words)
         want[i] = None if text is None else "\n".join(left)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id: r.text for r in without_repeated_lines(docs).collect()} == want

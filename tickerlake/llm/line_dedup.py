@@ -1,10 +1,14 @@
 """Removing lines that repeat, exactly or nearly, what an earlier line says.
 
-An exact set-similarity join: a line's tokens are its five-word shingles, in
-the order of their rarity. Two similar lines share one of their first tokens
+An exact set-similarity join: a line's tokens are its distinct words, in the
+order of their rarity. Two similar lines share one of their first tokens
 (prefix filter), are of similar size (length filter), and have enough tokens
 left behind the shared one (positional filter). What passes is compared in
 full, earliest line first, and one match is enough to remove the later line.
+
+Many lines share a rare word by chance. So that their texts need not be
+brought together, each line has a sketch of 128 bits, which tells most lines
+apart that differ in too many words, and never two similar ones.
 """
 
 from __future__ import annotations
@@ -32,6 +36,81 @@ from tickerlake.llm.shingles import (
 from tickerlake.llm.store import saved
 from tickerlake.sources.tables import read_table
 
+#: Entries of lines by token that are compared at once, unless one token has more.
+ENTRIES = 1 << 20
+
+
+def sketches(tokens: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two words of 64 bits for each set that isn't empty; every token flips one of the bits.
+
+    Two sets differ in at least as many tokens as their sketches do in bits.
+    """
+    starts = (ends - np.diff(ends, prepend=0))[np.diff(ends, prepend=0) > 0]
+    if not len(starts):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    bits = np.uint64(1) << (tokens & np.uint64(63))
+    second = (tokens & np.uint64(64)) > 0
+    halves = (np.where(second, np.uint64(0), bits), np.where(second, bits, np.uint64(0)))
+    low, high = (np.bitwise_xor.reduceat(half, starts).view(np.int64) for half in halves)
+    return low, high
+
+
+def may_match(tokens: np.ndarray, sizes: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Which entries have another one with the same token that size and sketch allow to be similar?
+
+    Entries are in the order of token and size.
+    """
+    stop = np.searchsorted(tokens, tokens, "right")
+    found = np.zeros(len(tokens), bool)
+    left, step = np.arange(len(tokens)), 0
+    while len(left):
+        step += 1
+        left = left[left + step < stop[left]]
+        left = left[SIMILARITY * sizes[left + step] <= 100 * sizes[left]]
+        a = left[~(found[left] & found[left + step])]
+        b = a + step
+        both = sizes[a] + sizes[b]
+        most = both - 2 * -(-SIMILARITY * both // (100 + SIMILARITY))
+        apart = np.bitwise_count(low[a] ^ low[b]) + np.bitwise_count(high[a] ^ high[b])
+        close = apart <= most
+        found[a[close]] = found[b[close]] = True
+    return found
+
+
+def likely_lines(heads: DataFrame) -> DataFrame:
+    """``id``, ``n``, ``home`` and ``tokens`` of the lines that may be similar to another, with the tokens they may share.
+
+    ``heads`` has the same columns and the sketch, ``low`` and ``high``; no two of its sets are equal.
+    """
+    entries = heads.where(F.expr(f"{SIMILARITY} * (n + 1) <= 100 * n"))  # a smaller set is similar to equal ones only
+    entries = entries.select(F.explode("tokens").alias("token"), "n", "low", "high", "home", "id.*")
+    schema = entries.select("token", "n", "home", *heads.select("id.*").columns).schema
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        rows, most = 0, ENTRIES
+
+        def likely(table: pa.Table) -> list[pa.RecordBatch]:
+            token, n, low, high = (table.column(i).to_numpy() for i in range(4))
+            return table.filter(pa.array(may_match(token, n, low, high))).drop_columns(["low", "high"]).to_batches()
+
+        for batch in batches:
+            held.append(batch)
+            rows += batch.num_rows
+            if rows >= most:  # the last token may go on in the next batch
+                table = pa.Table.from_batches(held)
+                token = table.column(0).to_numpy()
+                cut = int(np.searchsorted(token, token[-1]))
+                yield from likely(table.slice(0, cut))
+                held, rows = table.slice(cut).to_batches(), rows - cut
+                most = max(ENTRIES, 2 * rows)
+        if held:
+            yield from likely(pa.Table.from_batches(held))
+
+    near = entries.repartition("token").sortWithinPartitions("token", "n").mapInArrow(compared, schema)
+    line = F.struct(*heads.select("id.*").columns).alias("id")
+    return near.groupBy(line, "n", "home").agg(F.collect_list("token").alias("tokens"))
+
 
 class PrefixIndex:
     """The first tokens of a block of lines, each with its line, its place and the line's size."""
@@ -72,26 +151,30 @@ class PrefixIndex:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc`` and ``line`` (from 0) of every line of ``docs`` (``id``, a long, and ``text``) that repeats an earlier one.
 
-    Lines are ordered by document id, then by place. A line goes if any earlier
-    line has the same shingles or a Jaccard similarity of 80 % or more, whether
-    that line stays or not. Null texts have no lines.
+    Lines are ordered by document id, then by place. A line goes if the words
+    of any earlier line have a Jaccard similarity of 80 % or more with its own,
+    whether that line stays or not; order, repeats and the case of A-Z don't count.
+    Lines without words stay. Null texts have no lines.
     """
     texts = docs.select("id", F.col("text").cast("binary").alias("text"))
-    rarity = docs.sparkSession.sparkContext.broadcast(count_shingles(texts, by_line=True))
+    rarity = docs.sparkSession.sparkContext.broadcast(count_shingles(texts, by_line=True, length=1))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, 1):
             words, sizes, row = word_hashes(batch.column(1), by_line=True)
             place = np.arange(len(row)) - np.searchsorted(row, row)
-            used, columns = described_sets(*shingle_sets(words, sizes, rarity.value))
+            tokens, ends = shingle_sets(words, sizes, rarity.value, length=1)
+            used, columns = described_sets(tokens, ends)
+            columns |= zip(("low", "high"), map(pa.array, sketches(tokens, ends)), strict=True)
             doc, line = batch.column(0).take(pa.array(row[used])), pa.array(place[used], pa.int32())
             yield pa.RecordBatch.from_arrays([doc, line, *columns.values()], ["doc", "line", *columns])
 
-    schema = "doc long, line int, print binary, n long, home long, tokens array<long>"
+    schema = "doc long, line int, print binary, n long, home long, tokens array<long>, low long, high long"
     lines = saved(texts.where("id is not null").mapInArrow(described, schema), "lines")
     firsts = saved(lines.groupBy("print").agg(F.min(F.struct("doc", "line")).alias("first")), "first-lines")
     heads = first_of_kind(lines, firsts.select("print", "first.*"), ["print", "doc", "line"])
-    parts = meeting_blocks(heads.select(F.struct("doc", "line").alias("id"), "home", "n", "tokens"))
+    likely = likely_lines(heads.select(F.struct("doc", "line").alias("id"), "n", "home", "tokens", "low", "high"))
+    parts = meeting_blocks(saved(likely, "likely-lines"))
     wanted = parts.groupBy("id.doc").agg(F.collect_list(F.struct("id.line", "block", "is_query")).alias("parts"))
     wanted = saved(wanted, "wanted-lines")
     sent = likely_members(texts, "id", wanted.select("doc")).join(wanted, F.col("id") == F.col("doc"))
@@ -114,7 +197,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             found: list[tuple] = []
             numbers, queries, docs, places = (c.to_pylist() for c in batch.columns[:4])
             words, sizes, _ = word_hashes(batch.column(4))
-            flat, ends = shingle_sets(words, sizes, rarity.value)
+            flat, ends = shingle_sets(words, sizes, rarity.value, length=1)
             sets = np.split(flat, ends[:-1])
             for number, is_query, at, line in zip(numbers, queries, zip(docs, places), sets, strict=True):
                 if number != block:

@@ -92,23 +92,23 @@ def word_hashes(texts: pa.Array, by_line: bool = False) -> tuple[np.ndarray, np.
     return _mix(np.add.reduceat(codes, starts)), np.diff(np.searchsorted(starts, offsets)), row
 
 
-def shingle_hashes(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all runs of five words within each unit, and each one's unit.
+def shingle_hashes(words: np.ndarray, sizes: np.ndarray, length: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all runs of ``length`` words, five at most, within each unit, and each one's unit.
 
     A unit of fewer words has one shingle, the whole of it; one without words has none.
     """
     unit = np.repeat(np.arange(len(sizes)), sizes)
     left = np.cumsum(sizes)[unit] - np.arange(len(words))
     sums = np.zeros(len(words), np.uint64)
-    for i in range(min(WORDS, len(words))):
+    for i in range(min(length, len(words))):
         sums[: len(words) - i] += np.where(left[: len(words) - i] > i, words[i:] * _WORD[i], np.uint64(0))
-    starts = (left >= WORDS) | (left == sizes[unit])
+    starts = (left >= length) | (left == sizes[unit])
     return _mix(sums[starts]), unit[starts]
 
 
-def shingle_sets(words: np.ndarray, sizes: np.ndarray, rarity: Rarity) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(words: np.ndarray, sizes: np.ndarray, rarity: Rarity, length: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Every unit's distinct shingles, rarest first, one unit after the other; and where each unit ends."""
-    hashes, unit = shingle_hashes(words, sizes)
+    hashes, unit = shingle_hashes(words, sizes, length)
     order = np.argsort((rarity.of(hashes) << np.uint64(54)) | (hashes >> np.uint64(10)))
     order = order[np.argsort(unit[order].astype(np.uint16 if len(sizes) < 65536 else np.int64), kind="stable")]
     hashes, unit = hashes[order], unit[order]
@@ -153,14 +153,14 @@ class Rarity:
         return self.steps[hashes >> np.uint64(46)]
 
 
-def count_shingles(texts: DataFrame, by_line: bool = False) -> Rarity:
+def count_shingles(texts: DataFrame, by_line: bool = False, length: int = WORDS) -> Rarity:
     """The rarity of shingles over all rows of the binary column ``text``."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLICES * SLICE, np.int64)
         for batch in chunks(batches, 0):
             words, sizes, _ = word_hashes(batch.column(0), by_line)
-            hashes, _ = shingle_hashes(words, sizes)
+            hashes, _ = shingle_hashes(words, sizes, length)
             total += np.bincount(hashes >> np.uint64(46), minlength=len(total))
         parts = total.reshape(SLICES, SLICE)
         used = [i for i, part in enumerate(parts) if part.any()]
