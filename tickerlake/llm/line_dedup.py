@@ -33,7 +33,7 @@ from tickerlake.llm.shingles import (
     shingle_sets,
     word_hashes,
 )
-from tickerlake.llm.store import saved
+from tickerlake.llm.store import numbered, saved
 from tickerlake.sources.tables import read_table
 
 #: Entries of lines by token that are compared at once, unless one token has more.
@@ -149,57 +149,62 @@ class PrefixIndex:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc`` and ``line`` (from 0) of every line of ``docs`` (``id``, a long, and ``text``) that repeats an earlier one.
+    """``row`` and ``line`` (from 0) of every line of ``docs`` that repeats an earlier one.
 
-    Lines are ordered by document id, then by place. A line goes if the words
+    ``docs`` has ``row``, a long that no two rows share, ``id``, a long, and
+    ``text``. Lines are ordered by id, row and place; rows without an id come last. A line goes if the words
     of any earlier line have a Jaccard similarity of 80 % or more with its own,
     whether that line stays or not; order, repeats and the case of A-Z don't count.
     Lines without words stay. Null texts have no lines.
     """
-    texts = docs.select("id", F.col("text").cast("binary").alias("text"))
+    doc = F.coalesce("id", F.lit(2**63 - 1)).alias("doc")
+    texts = docs.where("text is not null").select("row", doc, F.col("text").cast("binary").alias("text"))
     rarity = docs.sparkSession.sparkContext.broadcast(count_shingles(texts, by_line=True, length=1))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, 1):
-            words, sizes, row = word_hashes(batch.column(1), by_line=True)
-            place = np.arange(len(row)) - np.searchsorted(row, row)
+        for batch in chunks(batches, 2):
+            words, sizes, unit = word_hashes(batch.column(2), by_line=True)
+            place = np.arange(len(unit)) - np.searchsorted(unit, unit)
             tokens, ends = shingle_sets(words, sizes, rarity.value, length=1)
             used, columns = described_sets(tokens, ends)
             columns |= zip(("low", "high"), map(pa.array, sketches(tokens, ends)), strict=True)
-            doc, line = batch.column(0).take(pa.array(row[used])), pa.array(place[used], pa.int32())
-            yield pa.RecordBatch.from_arrays([doc, line, *columns.values()], ["doc", "line", *columns])
-
-    schema = "doc long, line int, print binary, n long, home long, tokens array<long>, low long, high long"
-    lines = saved(texts.where("id is not null").mapInArrow(described, schema), "lines")
-    firsts = saved(lines.groupBy("print").agg(F.min(F.struct("doc", "line")).alias("first")), "first-lines")
-    heads = first_of_kind(lines, firsts.select("print", "first.*"), ["print", "doc", "line"])
-    likely = likely_lines(heads.select(F.struct("doc", "line").alias("id"), "n", "home", "tokens", "low", "high"))
+            row, doc = (batch.column(i).take(pa.array(unit[used])) for i in range(2))
+            line = pa.array(place[used], pa.int32())
+            yield pa.RecordBatch.from_arrays([doc, row, line, *columns.values()], ["doc", "row", "line", *columns])
+
+    schema = "doc long, row long, line int, print binary, n long, home long, tokens array<long>, low long, high long"
+    lines = saved(texts.mapInArrow(described, schema), "lines")
+    firsts = saved(lines.groupBy("print").agg(F.min(F.struct("doc", "row", "line")).alias("first")), "first-lines")
+    heads = first_of_kind(lines, firsts.select("print", "first.row", "first.line"), ["print", "row", "line"])
+    likely = likely_lines(heads.select(F.struct("row", "line").alias("id"), "n", "home", "tokens", "low", "high"))
     parts = meeting_blocks(saved(likely, "likely-lines"))
-    wanted = parts.groupBy("id.doc").agg(F.collect_list(F.struct("id.line", "block", "is_query")).alias("parts"))
+    wanted = parts.groupBy(F.col("id.row").alias("row")).agg(F.collect_list(F.struct("id.line", "block", "is_query")).alias("parts"))
     wanted = saved(wanted, "wanted-lines")
-    sent = likely_members(texts, "id", wanted.select("doc")).join(wanted, F.col("id") == F.col("doc"))
+    sent = likely_members(texts, "row", wanted.select("row")).join(wanted, "row")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, 1):
-            docs, texts, parts = (c.to_pylist() for c in batch.columns)
-            lines = [text.split(b"\n") for text in texts]
-            rows = [(p["block"], p["is_query"], d, p["line"], x[p["line"]]) for d, x, ps in zip(docs, lines, parts) for p in ps]
-            kinds = (pa.int32(), pa.bool_(), pa.int64(), pa.int32(), pa.binary())
-            names = ("block", "is_query", "doc", "line", "text")
+        for batch in chunks(batches, 2):
+            rows = []
+            for doc, row, text, parts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                lines = text.split(b"\n")
+                rows += [(p["block"], p["is_query"], doc, row, p["line"], lines[p["line"]]) for p in parts]
+            kinds = (pa.int32(), pa.bool_(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
+            names = ("block", "is_query", "doc", "row", "line", "text")
             yield record_batch(**{n: (c, t) for n, c, t in zip(names, zip(*rows), kinds, strict=True)})
 
-    sent = sent.select("doc", "text", "parts").mapInArrow(cut, "block int, is_query boolean, doc long, line int, text binary")
+    schema = "block int, is_query boolean, doc long, row long, line int, text binary"
+    sent = sent.select("doc", "row", "text", "parts").mapInArrow(cut, schema)
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, order, texts, index = None, [], [], None
 
-        for batch in chunks(batches, 4):
+        for batch in chunks(batches, 5):
             found: list[tuple] = []
-            numbers, queries, docs, places = (c.to_pylist() for c in batch.columns[:4])
-            words, sizes, _ = word_hashes(batch.column(4))
+            numbers, queries, *places = (c.to_pylist() for c in batch.columns[:5])
+            words, sizes, _ = word_hashes(batch.column(5))
             flat, ends = shingle_sets(words, sizes, rarity.value, length=1)
             sets = np.split(flat, ends[:-1])
-            for number, is_query, at, line in zip(numbers, queries, zip(docs, places), sets, strict=True):
+            for number, is_query, at, line in zip(numbers, queries, zip(*places), sets, strict=True):
                 if number != block:
                     block, order, texts, index = number, [], [], None
                 if not is_query:
@@ -209,23 +214,25 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 index = index or PrefixIndex(texts, order)
                 if index.earlier_match(line, at):
                     found.append(at)
-            yield record_batch(doc=([d for d, _ in found], pa.int64()), line=([x for _, x in found], pa.int32()))
+            yield record_batch(row=([r for _, r, _ in found], pa.int64()), line=([x for *_, x in found], pa.int32()))
 
-    near = sent.repartition("block").sortWithinPartitions("block", "is_query").mapInArrow(matched, "doc long, line int")
+    near = sent.repartition("block").sortWithinPartitions("block", "is_query").mapInArrow(matched, "row long, line int")
     # Copies go with the first of their kind, which itself stays unless an earlier line is similar.
-    copies = lines.select("doc", "line", "print").join(firsts, "print").where(F.struct("doc", "line") != F.col("first"))
-    return copies.select("doc", "line").unionByName(near).distinct()
+    copies = lines.select("doc", "row", "line", "print").join(firsts, "print")
+    copies = copies.where(F.struct("doc", "row", "line") != F.col("first"))
+    return copies.select("row", "line").unionByName(near).distinct()
 
 
 def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with repeated lines taken out of the text, and ``removed_lines``, their places from 0.
 
-    Every row stays, also one that loses all its lines; rows without an id and
-    null texts stay as they are.
+    Every row stays, also one that loses all its lines; null texts stay as they
+    are. Rows may share an id or have none.
     """
-    removed = repeated_lines(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")))
-    removed = removed.groupBy("doc").agg(F.sort_array(F.collect_list("line")).alias("removed_lines"))
-    joined = docs.join(removed, F.col(id_column) == F.col("doc"), "left").drop("doc")
+    docs = numbered(docs, "numbered-documents")
+    removed = repeated_lines(docs.select(F.col("_row").alias("row"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")))
+    removed = removed.groupBy(F.col("row").alias("_row")).agg(F.sort_array(F.collect_list("line")).alias("removed_lines"))
+    joined = docs.join(removed, "_row", "left").drop("_row")
     joined = joined.withColumn("_lines", F.when(F.col("removed_lines").isNotNull(), F.split(text_column, "\n")))
     places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "removed_lines")
     left = F.array_join(F.transform(places, lambda i: F.get("_lines", i)), "\n")

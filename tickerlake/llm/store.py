@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerlake.session import job_folder
 
@@ -12,3 +13,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = job_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with ``_row``, a number of its own for each row, written out so that it stays the same."""
+    return saved(df.withColumn("_row", F.monotonically_increasing_id()), name)
