@@ -14,7 +14,7 @@ from tickerlake.llm.mixing import mix_documents
 from tickerlake.llm.near_duplicates import near_duplicates
 from tickerlake.llm.packing import packed_pieces
 from tickerlake.llm.quality_rules import judge_documents
-from tickerlake.llm.store import saved
+from tickerlake.llm.store import numbered, saved
 from tickerlake.llm.text_stats import first_words, word_count
 from tickerlake.sources.tables import read_table
 
@@ -39,10 +39,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates, and all that are in none."""
-    groups = near_duplicates(docs.select(F.col("doc_id").alias("id"), "text"))
-    gone = groups.where("component_id <> id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One document of every group of near duplicates, that with the smallest id, and all that are in none.
+
+    Rows may share an id or have none; those without one count as the last of their group.
+    """
+    rows = numbered(docs, "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("_row").alias("id"), "text")).where("n_links > 0")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row").alias("place")
+    members = saved(groups.withColumnRenamed("id", "_row").join(rows.select("_row", place), "_row"), "group-members")
+    kept = members.groupBy("component_id").agg(F.min("place").alias("place")).select("place._row")
+    gone = members.select("_row").join(kept, "_row", "left_anti")
+    return rows.join(gone, "_row", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+from corpus_pipeline import drop_near_duplicates
 from tickerlake.llm.line_dedup import without_repeated_lines
 from tickerlake.llm.near_duplicates import near_duplicates
 
@@ -64,3 +65,11 @@ def test_repeated_lines_of_rows_that_share_an_id(spark):
     want = [(1, "a b c\nd e f", []), (1, "", [0, 1]), (2, "only here", [0]), (2, "g h i", []), (2, None, [])]
     want += [(None, "j k", [1]), (None, "", [0])]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_one_row_of_each_group_stays(spark):
+    rows = [(7, "a b c"), (7, "a b c"), (7, "only here"), (None, "d e f"), (None, "d e f"), (5, "g h"), (None, "g h"), (9, "g h"), (9, None), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in drop_near_duplicates(spark, docs, "").collect()]
+    want = [(7, "a b c"), (7, "only here"), (None, "d e f"), (5, "g h"), (9, None), (9, None)]
+    assert sorted(got, key=str) == sorted(want, key=str)
