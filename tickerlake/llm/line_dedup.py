@@ -80,11 +80,12 @@ def may_match(tokens: np.ndarray, sizes: np.ndarray, low: np.ndarray, high: np.n
 def likely_lines(heads: DataFrame) -> DataFrame:
     """``id``, ``n``, ``home`` and ``tokens`` of the lines that may be similar to another, with the tokens they may share.
 
-    ``heads`` has the same columns and the sketch, ``low`` and ``high``; no two of its sets are equal.
+    ``heads`` has ``id``, ``n``, ``tokens`` and the sketch, ``low`` and ``high``; no two of its sets are equal.
+    ``home`` is the smallest of the tokens.
     """
     entries = heads.where(F.expr(f"{SIMILARITY} * (n + 1) <= 100 * n"))  # a smaller set is similar to equal ones only
-    entries = entries.select(F.explode("tokens").alias("token"), "n", "low", "high", "home", "id.*")
-    schema = entries.select("token", "n", "home", *heads.select("id.*").columns).schema
+    entries = entries.select(F.explode("tokens").alias("token"), "n", "low", "high", "id.*")
+    schema = entries.select("token", "n", *heads.select("id.*").columns).schema
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -109,7 +110,7 @@ def likely_lines(heads: DataFrame) -> DataFrame:
 
     near = entries.repartition("token").sortWithinPartitions("token", "n").mapInArrow(compared, schema)
     line = F.struct(*heads.select("id.*").columns).alias("id")
-    return near.groupBy(line, "n", "home").agg(F.collect_list("token").alias("tokens"))
+    return near.groupBy(line, "n").agg(F.min("token").alias("home"), F.collect_list("token").alias("tokens"))
 
 
 class PrefixIndex:
@@ -168,15 +169,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             tokens, ends = shingle_sets(words, sizes, rarity.value, length=1)
             used, columns = described_sets(tokens, ends)
             columns |= zip(("low", "high"), map(pa.array, sketches(tokens, ends)), strict=True)
+            # Half a hash is enough to bring lines together, and takes half the room.
+            halves = (columns["tokens"].values.to_numpy() >> 32).astype(np.int32)
+            columns["tokens"] = pa.ListArray.from_arrays(columns["tokens"].offsets, pa.array(halves))
+            del columns["home"]
             row, doc = (batch.column(i).take(pa.array(unit[used])) for i in range(2))
             line = pa.array(place[used], pa.int32())
             yield pa.RecordBatch.from_arrays([doc, row, line, *columns.values()], ["doc", "row", "line", *columns])
 
-    schema = "doc long, row long, line int, print binary, n long, home long, tokens array<long>, low long, high long"
+    schema = "doc long, row long, line int, print binary, n long, tokens array<int>, low long, high long"
     lines = saved(texts.mapInArrow(described, schema), "lines")
     firsts = saved(lines.groupBy("print").agg(F.min(F.struct("doc", "row", "line")).alias("first")), "first-lines")
     heads = first_of_kind(lines, firsts.select("print", "first.row", "first.line"), ["print", "row", "line"])
-    likely = likely_lines(heads.select(F.struct("row", "line").alias("id"), "n", "home", "tokens", "low", "high"))
+    likely = likely_lines(heads.select(F.struct("row", "line").alias("id"), "n", "tokens", "low", "high"))
     parts = meeting_blocks(saved(likely, "likely-lines"))
     wanted = parts.groupBy(F.col("id.row").alias("row")).agg(F.collect_list(F.struct("id.line", "block", "is_query")).alias("parts"))
     wanted = saved(wanted, "wanted-lines")
