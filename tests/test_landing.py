@@ -79,6 +79,44 @@ def test_empty_first_field_keeps_the_next(spark):
     assert found[4].reason is None and list(found[4].fields) == [None] * 9
 
 
+def test_text_after_a_closing_quote_is_kept(spark):
+    # made-up price records: text behind quotes, a quoted comma there, and an empty first field
+    records = ['"ab"c,"a, b",3,4,5,6,7,A,t', '"a""b"c"d,e"f,2,3,4,5,6,7,A,t', ',""x,"",4,5,6,7,A,"t"']
+    found = _price_records(spark, records)
+    assert {no: (r.reason, list(r.fields)) for no, r in found.items()} == {
+        no: (None if len(ref.split_fields(record)) == 9 else "too_many_fields", ref.split_fields(record))
+        for no, record in enumerate(records, 2)
+    }
+    assert found[2].fields[:2] == ["abc", "a, b"]
+
+
+def test_large_files_are_read_in_parts(spark, tmp_path):
+    # made-up company records; some span lines, and one file is cut into parts of a few lines
+    label = "tickers_summary 2024-01-02  21 00 00"
+    quoted = '{0},S{0},"two\nlines, ""{0}""",,,,,,,'
+    texts = {
+        "part-0.csv": "h\r\n" + "".join((quoted if i % 7 == 3 else "{0},S{0},plain,,,,,,,\r").format(i) + "\n" for i in range(400)) + "\n",
+        "part-1+é.csv": "h\n1,short",
+    }
+    folder = tmp_path / "tickers_summary" / label
+    folder.mkdir(parents=True)
+    for name, text in texts.items():
+        (folder / name).write_text(text, encoding="utf-8", newline="")
+    want = {
+        (f"tickers_summary/{label}/{name}", i, line)
+        for name, text in texts.items()
+        for i, line in enumerate(text.removesuffix("\n").split("\n"), 1)
+    }
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        lines = L.read_landing_lines(spark, str(tmp_path))
+        assert {tuple(r) for r in lines.collect()} == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    _compare(spark, lines, block_lines=50)
+
+
 def test_long_quoted_fields_and_stray_quotes_do_not_overflow(spark):
     # made-up records: a quoted field of 200,000 characters, then a quote that never closes before 1,000 lines
     long = 'x""' * 50_000 + "y" * 50_000

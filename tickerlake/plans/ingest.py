@@ -27,7 +27,7 @@ from tickerlake.operators.latest import latest_by
 from tickerlake.plans import views
 from tickerlake.schemas import DATASET_COLUMNS, DATASET_PREFIX, PRICE_COLUMNS, STATS_COLUMNS, text_schema
 from tickerlake.session import job_folder
-from tickerlake.sources.landing import LANDED_PATH, TABLE_OF_PREFIX, accepted_rows, parsed_records
+from tickerlake.sources.landing import LANDED_PATH, TABLE_OF_PREFIX, LandingFolder, accepted_rows, landing_source, parsed_records
 from tickerlake.sources.tables import read_table
 from tickerlake.sources.warehouse import REBUILT_FILES, Warehouse, conform, history_columns, table_schema
 
@@ -39,9 +39,9 @@ _COMPANY_HISTORY_SCHEMA = (
 )
 
 
-def landed_file_list(lines: DataFrame) -> DataFrame:
-    """(file_path, dataset, batch_file, batch_time) for every landed file of the three datasets."""
-    files = lines.select("file_path").distinct()
+def landed_file_list(files: DataFrame) -> DataFrame:
+    """(file_path, dataset, batch_file, batch_time) for every landed file of the three datasets in ``file_path``."""
+    files = files.select("file_path").distinct()
     prefix = F.regexp_extract("file_path", LANDED_PATH, 1)
     table = F.coalesce(*[F.when(prefix == p, F.lit(t)) for p, t in TABLE_OF_PREFIX.items()])
     bf = F.concat(F.regexp_extract("file_path", LANDED_PATH, 2), F.lit(".csv"))
@@ -113,13 +113,14 @@ def _accepted(parsed: DataFrame, table: str) -> DataFrame:
     return accepted_rows(parsed, table).select(*history_columns(table))
 
 
-def refresh_incremental(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> DataFrame:
-    """Ingest newly landed files into the warehouse and return the per-file report."""
+def refresh_incremental(spark: SparkSession, wh: Warehouse, landed: DataFrame | LandingFolder) -> DataFrame:
+    """Ingest newly landed files, in a folder or a table of lines, into the warehouse and return the per-file report."""
     finish_stopped_runs(wh)
     run_id = uuid.uuid4().hex[:12]
-    plan = _materialize(wh, "plan", refresh_plan(landed_file_list(lines), _held_batches(wh), wh.rebuilt_files()), run_id)
+    source = landing_source(landed)
+    plan = _materialize(wh, "plan", refresh_plan(landed_file_list(source.files()), _held_batches(wh), wh.rebuilt_files()), run_id)
     live = plan.where("action <> 'skipped'").select("file_path")
-    parsed = _materialize(wh, "parsed", parsed_records(lines.join(live, "file_path", "left_semi")), run_id)
+    parsed = _materialize(wh, "parsed", parsed_records(source.lines(live)), run_id)
     _materialize(wh, "refresh_incremental_report", _with_counts(plan, parsed), run_id)
     return _load_refresh(wh, run_id)
 
@@ -141,18 +142,19 @@ def _load_refresh(wh: Warehouse, run_id: str) -> DataFrame:
     return report
 
 
-def full_rebuild(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> DataFrame:
+def full_rebuild(spark: SparkSession, wh: Warehouse, landed: DataFrame | LandingFolder) -> DataFrame:
     """Rebuild the three tables from only the newest landed batch of each; return one row per dataset.
 
-    Later refreshes and streams leave out every file of ``lines`` and load
+    Later refreshes and streams leave out every file of ``landed`` and load
     what lands afterwards, whatever its batch time.
     """
     finish_stopped_runs(wh)
     run_id = uuid.uuid4().hex[:12]
-    files = _materialize(wh, "rebuild_files", landed_file_list(lines), run_id)
+    source = landing_source(landed)
+    files = _materialize(wh, "rebuild_files", landed_file_list(source.files()), run_id)
     newest = latest_by(files.select("dataset", "batch_time", "batch_file").distinct(), ["dataset"], [F.col("batch_time"), F.col("batch_file")], ["batch_file"])
     chosen = files.join(newest, ["dataset", "batch_file"], "left_semi").select("file_path", "dataset", "batch_file")
-    parsed = _materialize(wh, "parsed", parsed_records(lines.join(chosen.select("file_path"), "file_path", "left_semi")), run_id)
+    parsed = _materialize(wh, "parsed", parsed_records(source.lines(chosen)), run_id)
     report = _with_counts(chosen, parsed).groupBy("dataset", "batch_file").agg(
         F.sum("rows_loaded").alias("rows_loaded"), F.sum("rows_rejected").alias("rows_rejected")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickerlake.operators.snapshots import current_companies, one_row_per_symbol, with_batch_time
 from tickerlake.plans import collection, ingest
 from tickerlake.schemas import COMPANY_ATTRIBUTES, PRICE_COLUMNS, STATS_COLUMNS
-from tickerlake.sources.landing import read_landing_lines
+from tickerlake.sources.landing import LandingFolder
 from tickerlake.sources.warehouse import Warehouse
 
 TIME_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -94,7 +94,7 @@ def end_to_end_refresh(
     stats = collected_stats(valuation_cells, universe, label)
     prices = collected_prices(spark, daily_bars, summary, at, start, end, interval, label)
     snapshot = landed_snapshot(summary, label)
-    written = ingest.write_landing_batches(wh, landing, prices, stats, snapshot)
+    ingest.write_landing_batches(wh, landing, prices, stats, snapshot)
     if start_over:  # over all that has landed, so that later refreshes leave the older batches out
-        return ingest.full_rebuild(spark, wh, read_landing_lines(spark, landing))
-    return ingest.refresh_incremental(spark, wh, read_landing_lines(spark, landing, written))
+        return ingest.full_rebuild(spark, wh, LandingFolder(spark, landing))
+    return ingest.refresh_incremental(spark, wh, LandingFolder(spark, landing))

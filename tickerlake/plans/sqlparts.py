@@ -112,8 +112,9 @@ ld AS (
   SELECT file_path, line_no, record, unterminated,
          regexp_extract(file_path, '(?:^|/)(stock_prices|stat|tickers_summary)/([^/]+)/[^/]+$', 1) AS prefix,
          regexp_extract(file_path, '(?:^|/)(stock_prices|stat|tickers_summary)/([^/]+)/[^/]+$', 2) || '.csv' AS batch_file,
-         list_transform(regexp_extract_all(record, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
-           lambda f: nullif(CASE WHEN length(f) >= 2 AND f LIKE '"%"' THEN replace(substr(f, 2, length(f) - 2), '""', '"') ELSE f END, '')) AS fields
+         list_transform(regexp_extract_all(',' || record, ',((?:"(?:[^"]|"")*")?[^,]*)', 1),
+           lambda f: nullif(CASE WHEN f LIKE '"%' THEN replace(regexp_extract(f, '^"((?:[^"]|"")*)"', 1), '""', '"')
+                                   || regexp_replace(f, '^"(?:[^"]|"")*"', '') ELSE f END, '')) AS fields
   FROM lr WHERE line_no <> first_line AND record <> ''
 ),
 landed AS (

@@ -3,7 +3,8 @@
 Landed files are header-first CSV (comma separated, double-quote quoting,
 doubled quotes inside quotes). A quoted field may hold a newline, so a record
 can span lines. The parser works on a table of lines (file_path, line_no,
-line), either read from the landing folder or given as a table:
+line), either read from the landing folder, where large files are read in parts
+by many tasks, or given as a table:
 
 1. strip one trailing CR from each line and count its quote characters;
 2. a line starts a record when the number of quotes before it in the file is
@@ -25,10 +26,12 @@ from pyspark.sql import functions as F
 
 from tickerlake.plans.sqlparts import LANDED_RECORDS_CTE
 from tickerlake.schemas import LANDING_DATASETS
+from tickerlake.sources.tables import read_table, stored
 
-# One CSV field after a comma: quoted (with doubled quotes) or bare. The possessive quantifiers never step back,
-# so a field of any length needs no stack.
-FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+# One CSV field after a comma: a quoted part (with doubled quotes), if there is one, and whatever follows up to the
+# next comma. The possessive quantifiers never step back, so a field of any length needs no stack.
+FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+")?+[^,]*+)'
+QUOTED = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*+)$'
 # The landing path: <prefix>/<batch label>/<part file>, possibly under a root folder.
 LANDED_PATH = r"(?:^|/)(stock_prices|stat|tickers_summary)/([^/]+)/[^/]+$"
 BLOCK_LINES = 1 << 16
@@ -37,26 +40,84 @@ EXPECTED_WIDTH = {prefix: len(cols) for prefix, (_, cols) in LANDING_DATASETS.it
 TABLE_OF_PREFIX = {prefix: table for prefix, (table, _) in LANDING_DATASETS.items()}
 
 
-def read_landing_lines(spark: SparkSession, folder: str, batches: list[str] | None = None) -> DataFrame:
-    """(file_path, line_no, line) for every landed CSV file under ``folder``, or only in its batch folders ``batches``."""
-    files = spark.read.text([f"{b}/*.csv" for b in batches or [f"{folder.rstrip('/')}/*/*"]], wholetext=True)
-    return lines_of_files(files.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text")), folder)
+def landed_path(path: Column) -> Column:
+    """A scanned file's path relative to its landing folder: ``<prefix>/<batch>/<file>``."""
+    # paths from a scan are URIs: undo their percent-encoding ('+' stays '+')
+    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, r"^.*?/((stock_prices|stat|tickers_summary)/[^/]+/[^/]+)$", "$1")
 
 
-def lines_of_files(files: DataFrame, folder: str | None = None) -> DataFrame:
-    """Split whole-file texts (file_path, text) into numbered lines; paths become relative to ``folder``."""
-    # file paths from the scan are URIs: undo their percent-encoding ('+' stays '+')
-    path = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
-    if folder is not None:
-        path = F.regexp_replace(path, r"^.*?/((stock_prices|stat|tickers_summary)/[^/]+/[^/]+)$", "$1")
-    lines = F.split(F.col("text"), "\n")
-    # a final LF ends the last line; it does not start an empty one
-    lines = F.when(F.col("text").endswith("\n"), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    return files.select(path.alias("file_path"), F.posexplode(lines).alias("pos", "line")).select(
-        "file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+def scanned_lines(files: DataFrame) -> DataFrame:
+    """``value``, one line, with its file and the byte at which the scanned part of that file begins.
+
+    ``files`` is a text scan, batch or stream. Spark cuts large files into parts, each for a task of its own.
+    """
+    return files.select(
+        landed_path(F.col("_metadata.file_path")).alias("file_path"), F.col("_metadata.file_block_start").alias("part"), "value"
     )
 
 
+def numbered_lines(scanned: DataFrame) -> DataFrame:
+    """(file_path, line_no, line) of ``scanned_lines``.
+
+    Each part of a file counts its own lines; the parts before it, one row
+    each, tell where to go on. The lines are stored first, as a scan that is
+    repeated may cut the files elsewhere.
+    """
+    rows = stored(scanned.withColumn("at", F.monotonically_increasing_id()), "landed-lines")
+    parts = rows.groupBy("file_path", "part").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file_path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("file_path", "part", (F.col("first") - F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("shift"))
+    line_no = (F.col("at") - F.col("shift") + 1).cast("int").alias("line_no")
+    return rows.join(parts, ["file_path", "part"]).select("file_path", line_no, F.col("value").alias("line"))
+
+
+class LandingFolder:
+    """The CSV files that have landed in a folder, as ``<prefix>/<batch>/<file>``.
+
+    Listing them reads none of their text, and only the batches asked for are read.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+
+    def files(self) -> DataFrame:
+        """``file_path`` of every landed file."""
+        listed = self.spark.read.format("binaryFile").load(f"{self.folder}/*/*/*.csv")
+        return listed.select(landed_path(F.col("path")).alias("file_path"))
+
+    def lines(self, files: DataFrame) -> DataFrame:
+        """(file_path, line_no, line) of the files whose ``file_path`` is in ``files``."""
+        batches = files.select(F.regexp_extract("file_path", "^(.*)/", 1).alias("batch")).distinct().collect()
+        if not batches:
+            return self.spark.createDataFrame([], "file_path string, line_no int, line string")
+        scan = self.spark.read.text([f"{self.folder}/{b.batch}/*.csv" for b in batches], lineSep="\n")
+        return numbered_lines(scanned_lines(scan).join(files.select("file_path"), "file_path", "left_semi"))
+
+
+class LandedTable:
+    """Landed files that are given as a table of lines (file_path, line_no, line)."""
+
+    def __init__(self, lines: DataFrame):
+        self.table = lines
+
+    def files(self) -> DataFrame:
+        return self.table.select("file_path").distinct()
+
+    def lines(self, files: DataFrame) -> DataFrame:
+        return self.table.join(files.select("file_path"), "file_path", "left_semi")
+
+
+def landing_source(landed: DataFrame | LandingFolder) -> LandedTable | LandingFolder:
+    return LandedTable(landed) if isinstance(landed, DataFrame) else landed
+
+
+def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_path, line_no, line) of every landed CSV file under ``folder``."""
+    source = LandingFolder(spark, folder)
+    return source.lines(source.files())
+
+
 def _quotes(c: Column) -> Column:
     return F.length(c) - F.length(F.replace(c, F.lit('"'), F.lit("")))
 
@@ -121,10 +182,9 @@ def records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
 
 
 def unquote(field: Column) -> Column:
-    """A raw CSV field to its value: outer quotes removed, doubled quotes undone, empty as NULL."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    value = F.when(quoted, inner).otherwise(field)
+    """A raw CSV field to its value: outer quotes removed, doubled quotes undone, text behind them kept, empty as NULL."""
+    inner = F.replace(F.regexp_extract(field, QUOTED, 1), F.lit('""'), F.lit('"'))
+    value = F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, QUOTED, 2))).otherwise(field)
     return F.when(value != "", value)
 
 
@@ -180,8 +240,6 @@ def accepted_rows(parsed: DataFrame, dataset: str) -> DataFrame:
 
 
 def landing_rejects_job(spark: SparkSession, root: str) -> DataFrame:
-    from tickerlake.sources.tables import read_table
-
     return landing_rejects(read_table(spark, root, "landed_files"))
 
 

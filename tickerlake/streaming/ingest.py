@@ -1,7 +1,7 @@
 """Standing loads of the landing area with Structured Streaming.
 
-Each stream reads one landing prefix as a file stream (one row per file, its
-whole text), so every landed file is offered exactly once per checkpoint.
+Each stream reads one landing prefix as a file stream of lines, so every landed
+file is offered exactly once per checkpoint, and large ones to many tasks.
 Parsing a file needs an ordered scan of its lines, which a streaming plan
 cannot express, so each micro-batch is parsed in ``foreachBatch`` with the
 batch parser. Writes are keyed by the micro-batch id: a replayed batch after
@@ -30,19 +30,18 @@ from tickerlake.functions import batch_time, is_whole, parse_decimal
 from tickerlake.functions.text import FRACTION
 from tickerlake.operators.latest import latest_by
 from tickerlake.schemas import DATASET_PREFIX, PRICE_COLUMNS, STATS_COLUMNS
-from tickerlake.sources.landing import accepted_rows, lines_of_files, parsed_records
+from tickerlake.sources.landing import LandingFolder, accepted_rows, numbered_lines, parsed_records, scanned_lines
 from tickerlake.sources.warehouse import REBUILT_FILES, Warehouse, history_columns, table_schema
 
 REJECT_COLUMNS = ["file_path", "line_no", "reason", "record", "dataset", "batch_file"]
 
 
 def landed_file_stream(spark: SparkSession, landing: str, dataset: str, max_files: int | None = None) -> DataFrame:
-    """A file stream of the landed CSV files of one dataset: (file_path, text)."""
+    """The lines of the landed CSV files of one dataset as a stream, to be numbered in each micro-batch."""
     reader = spark.readStream
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    files = reader.text(f"{landing.rstrip('/')}/{DATASET_PREFIX[dataset]}/*/*.csv", wholetext=True)
-    return files.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text"))
+    return scanned_lines(reader.text(f"{landing.rstrip('/')}/{DATASET_PREFIX[dataset]}/*/*.csv", lineSep="\n"))
 
 
 def _tag(wh: Warehouse, follow_rebuilds: bool) -> str:
@@ -57,8 +56,8 @@ def _tag(wh: Warehouse, follow_rebuilds: bool) -> str:
     return f"progress-{versions[-1] if versions else 0}"
 
 
-def _parsed(wh: Warehouse, landing: str, batch: DataFrame, name: str, tag: str, batch_id: int) -> DataFrame:
-    parsed = parsed_records(lines_of_files(batch, landing))
+def _parsed(wh: Warehouse, batch: DataFrame, name: str, tag: str, batch_id: int) -> DataFrame:
+    parsed = parsed_records(numbered_lines(batch))
     load = f"{tag}-b{batch_id:010d}"
     wh.append(f"_jobs/{name}_parsed", parsed, load)
     return wh.read_load(f"_jobs/{name}_parsed", load)
@@ -89,7 +88,7 @@ def start_ingest(
     tag = _tag(wh, follow_rebuilds=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = _parsed(wh, landing, batch, name, tag, batch_id).join(rebuilt, "file_path", "left_anti")
+        parsed = _parsed(wh, batch, name, tag, batch_id).join(rebuilt, "file_path", "left_anti")
         load = f"{name}-{tag}-s{batch_id:010d}"
         wh.append(dataset, accepted_rows(parsed, dataset).select(*history_columns(dataset)), load)
         wh.append("quarantine", parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), load)
@@ -117,26 +116,24 @@ def start_company_snapshot(
     dataset = "ticker_summary"
     tag = _tag(wh, follow_rebuilds=True)
     rebuilt = wh.rebuilt_files()
-    pattern = f"{landing.rstrip('/')}/{DATASET_PREFIX[dataset]}/*/*.csv"
+    source = LandingFolder(spark, landing)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         load = f"{name}-{tag}-s{batch_id:010d}"
-        lines = lines_of_files(batch, landing).join(rebuilt, "file_path", "left_anti")
+        lines = numbered_lines(batch).join(rebuilt, "file_path", "left_anti")
         wh.append(f"_jobs/{name}_parsed", parsed_records(lines), load)
         rejected = wh.read_load(f"_jobs/{name}_parsed", load).where(F.col("reason").isNotNull())
         wh.append("quarantine", rejected.select(*REJECT_COLUMNS), load)
 
-        landed = landed_file_list(spark.read.format("binaryFile").load(pattern).select(F.col("path").alias("file_path")))
+        landed = landed_file_list(source.files()).where(F.col("dataset") == dataset)
         newest = landed.where("batch_time is not null").orderBy(F.desc("batch_time"), F.desc("batch_file")).first()
         if newest is None or not landed_file_list(lines).where(F.col("batch_file") == newest.batch_file).limit(1).count():
             return
         current = wh.read_snapshot(dataset).select(F.max(batch_time("batch_file"))).first()[0]
         if current is not None and newest.batch_time < current:
             return
-        files = spark.read.text(f"{newest.file_path.rsplit('/', 1)[0]}/*.csv", wholetext=True).select(
-            F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text")
-        )
-        snapshot = accepted_rows(parsed_records(lines_of_files(files, landing)), dataset).select(*history_columns(dataset))
+        lines = source.lines(landed.where(F.col("batch_file") == newest.batch_file))
+        snapshot = accepted_rows(parsed_records(lines), dataset).select(*history_columns(dataset))
         wh.replace(dataset, snapshot)
         # keep the snapshot log and the type-2 company history current; a batch that has grown changes what it said before
         installed = wh.read_snapshot(dataset)
@@ -164,7 +161,7 @@ def start_keyed_state(
     tag = _tag(wh, follow_rebuilds=False)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = _parsed(wh, landing, batch, name, tag, batch_id)
+        parsed = _parsed(wh, batch, name, tag, batch_id)
         rows = accepted_rows(parsed, dataset)
         prev = wh.read_version_before(name, batch_id + 1, schema)
         merged = merge(prev.unionByName(partial(rows).select(*schema.fieldNames())))
