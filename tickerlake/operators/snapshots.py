@@ -8,10 +8,10 @@ subquery and every other step is a join or an aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions import batch_time
+from tickerlake.functions import batch_time, utc_date
 from tickerlake.operators.latest import earliest_by
 from tickerlake.schemas import COMPANY_ATTRIBUTES
 
@@ -45,6 +45,24 @@ def snapshots(summary: DataFrame) -> DataFrame:
     return with_batch_time(dedup)
 
 
+def snapshot_in_force(rows: DataFrame, summary: DataFrame, at: Column) -> DataFrame:
+    """``rows`` with ``batch_file``, the newest company snapshot whose batch time is not after ``at``; NULL before the first.
+
+    An interval join: every snapshot holds until the next one, and is listed
+    for each day that it touches, so rows meet it by their day. Only the order
+    of the snapshots, one row each, is found in a single task.
+    """
+    snaps = with_batch_time(summary.select("batch_file").distinct(), name="since").where(F.col("since").isNotNull())
+    snaps = snaps.groupBy("since").agg(F.max("batch_file").alias("batch_file"))
+    snaps = snaps.withColumn("until", F.lead("since").over(Window.orderBy("since")))
+    last = snaps.where(F.col("until").isNull())
+    days = snaps.select("*", F.explode(F.sequence(utc_date(F.col("since")), utc_date(F.col("until")))).alias("day"))
+    found = (utc_date(at) == F.col("snap.day")) & (at >= F.col("snap.since")) & (at < F.col("snap.until"))
+    joined = rows.join(days.select(F.struct("*").alias("snap")), found, "left")
+    newest = F.when(at >= last.select("since").scalar(), last.select("batch_file").scalar())
+    return joined.select(*[rows[c] for c in rows.columns], F.coalesce("snap.batch_file", newest).alias("batch_file"))
+
+
 def attach_companies(facts: DataFrame, companies: DataFrame, ticker: str = "ticker") -> DataFrame:
     """Left join the company attributes on exact ticker = symbol; unmatched facts keep NULLs.
 

@@ -10,13 +10,13 @@ failure log with a join and an array fold per key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions import code_list, label_to_column, parse_mdy_date, utc_date
 from tickerlake.operators.bars import one_bar_per_day
 from tickerlake.operators.latest import latest_by
-from tickerlake.operators.snapshots import with_batch_time
+from tickerlake.operators.snapshots import snapshot_in_force, with_batch_time
 from tickerlake.plans import sqlparts as S
 from tickerlake.schemas import VALUATION_MEASURES
 from tickerlake.sources.tables import read_table
@@ -216,23 +216,11 @@ def request_validation(requests: DataFrame) -> DataFrame:
 
 
 def universe_snapshot_for(requests: DataFrame, summary: DataFrame) -> DataFrame:
-    """(request_id, batch_file): the newest snapshot not after the request, else the earliest one.
-
-    An as-of lookup by union and carry-forward over the control timeline of
-    snapshots and requests (one row each), ordered by time; no range join.
-    """
+    """(request_id, batch_file): the newest snapshot not after the request, else the earliest one."""
+    found = snapshot_in_force(requests.select("request_id", "requested_at"), summary, F.col("requested_at"))
     snaps = with_batch_time(summary.select("batch_file").distinct())
-    timeline = snaps.select(
-        F.col("batch_time").alias("t"), F.lit(0).alias("kind"), "batch_file", F.lit(None).cast("bigint").alias("request_id")
-    ).unionByName(
-        requests.select(
-            F.col("requested_at").alias("t"), F.lit(1).alias("kind"), F.lit(None).cast("string").alias("batch_file"), "request_id"
-        )
-    )
-    w = Window.orderBy("t", "kind", "batch_file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earliest = snaps.select(F.min_by("batch_file", F.struct("batch_time", "batch_file"))).scalar()
-    carried = timeline.select("kind", "request_id", F.last("batch_file", ignorenulls=True).over(w).alias("bf"))
-    return carried.where(F.col("kind") == 1).select("request_id", F.coalesce("bf", earliest).alias("batch_file"))
+    return found.select("request_id", F.coalesce("batch_file", earliest).alias("batch_file"))
 
 
 def request_keys(requests: DataFrame, summary: DataFrame) -> DataFrame:
