@@ -1,9 +1,9 @@
 """The scheduled refresh, end to end.
 
-One call collects the universe's latest valuations and its price bars for a
-date range, lands the three datasets as CSV batches named by the batch time,
-ingests them into the warehouse (incrementally, or from scratch), and serves
-the three views. Every step is a Spark job over the provider feeds; the only
+One call reads the company list from the newest constituent page, collects
+those companies' latest valuations and price bars for a date range, lands the
+three datasets as CSV batches named by the batch time, ingests them into the
+warehouse (incrementally, or from scratch), and serves the three views. Every step is a Spark job over the provider feeds; the only
 driver-side values are the batch time and the date range.
 """
 
@@ -14,10 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators.snapshots import current_companies, one_row_per_symbol, with_batch_time
+from tickerlake.operators.snapshots import one_row_per_symbol, with_batch_time
 from tickerlake.plans import collection, ingest
 from tickerlake.schemas import COMPANY_ATTRIBUTES, PRICE_COLUMNS, STATS_COLUMNS
+from tickerlake.sources.html import company_list_from_pages, first_tables
 from tickerlake.sources.landing import LandingFolder
+from tickerlake.sources.tables import stored
 from tickerlake.sources.warehouse import Warehouse
 
 TIME_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -60,12 +62,20 @@ def collected_prices(spark, daily_bars, summary, at: dt.datetime, start: dt.date
     ).select(*PRICE_COLUMNS, "batch_file")
 
 
-def landed_snapshot(summary: DataFrame, label: str) -> DataFrame:
-    """The current company snapshot as landed text, renumbered under the new batch name."""
+def listed_companies(pages: DataFrame) -> DataFrame:
+    """The companies on the page that was fetched last, of those with a usable table: process_date, symbol and attributes."""
+    usable = first_tables(pages).where("status = 'ok'").join(pages.select("page_id", "fetched_at"), "page_id")
+    newest = usable.select(F.max_by("page_id", F.struct("fetched_at", "page_id"))).scalar()
+    companies = company_list_from_pages(pages.where(F.col("page_id") == newest))
+    return companies.where(F.col("symbol").isNotNull()).select("process_date", "symbol", *COMPANY_ATTRIBUTES)
+
+
+def held_companies(summary: DataFrame) -> DataFrame:
+    """The newest company snapshot that the warehouse holds, for a refresh without a usable page."""
     stamped = with_batch_time(summary)
     newest = stamped.select(F.max("batch_time")).scalar()
     snap = one_row_per_symbol(stamped.where(F.col("batch_time") == newest).drop("batch_time"), by=())
-    return snap.select("process_date", "symbol", *COMPANY_ATTRIBUTES, F.lit(f"tickers_summary {label}.csv").alias("batch_file"))
+    return snap.select("process_date", "symbol", *COMPANY_ATTRIBUTES)
 
 
 def end_to_end_refresh(
@@ -74,7 +84,7 @@ def end_to_end_refresh(
     landing: str,
     valuation_cells: DataFrame,
     daily_bars: DataFrame,
-    summary: DataFrame,
+    pages: DataFrame,
     start: dt.date | None = None,
     end: dt.date | None = None,
     interval: str = "1mo",
@@ -83,6 +93,8 @@ def end_to_end_refresh(
 ) -> DataFrame:
     """Collect, land, ingest and serve; returns the per-file load report of this batch.
 
+    The newest of the constituent ``pages`` (page_id, fetched_at, html) becomes the
+    company table and is the universe of this run; without a usable one the held table stays both.
     ``start`` and ``end`` default to the UTC day of ``at`` (now by default);
     ``start_over`` rebuilds the tables from this batch alone.
     """
@@ -90,11 +102,14 @@ def end_to_end_refresh(
     start = start or at.date()
     end = end or at.date()
     label = batch_label(at)
-    universe = current_companies(summary).select(F.col("symbol").alias("ticker"))
+    batch = F.lit(f"tickers_summary {label}.csv").alias("batch_file")
+    companies = stored(listed_companies(pages).select("*", batch), "listed-companies")
+    if not companies.limit(1).count():
+        companies = stored(held_companies(wh.read("ticker_summary")).select("*", batch), "held-companies")
+    universe = companies.select(F.col("symbol").alias("ticker"))
     stats = collected_stats(valuation_cells, universe, label)
-    prices = collected_prices(spark, daily_bars, summary, at, start, end, interval, label)
-    snapshot = landed_snapshot(summary, label)
-    ingest.write_landing_batches(wh, landing, prices, stats, snapshot)
+    prices = collected_prices(spark, daily_bars, companies, at, start, end, interval, label)
+    ingest.write_landing_batches(wh, landing, prices, stats, companies)
     if start_over:  # over all that has landed, so that later refreshes leave the older batches out
         return ingest.full_rebuild(spark, wh, LandingFolder(spark, landing))
     return ingest.refresh_incremental(spark, wh, LandingFolder(spark, landing))
