@@ -91,9 +91,17 @@ def stat_rates(get: Callable) -> dict:
 
 
 def labelled_sample(stats: DataFrame, labels: DataFrame, rows: int) -> dict[str, np.ndarray]:
-    """Counts and ``quality`` of at most ``rows`` labelled documents, those with the smallest hash of their ``id``."""
+    """Counts and ``quality`` of at most ``rows`` labelled documents, those with the smallest hash of their ``id``.
+
+    Of rows that share an id one counts. Only about as many rows as are wanted
+    reach Spark's driver: those with a hash below a bound that follows from the number of labelled documents.
+    """
     marked = labels.where("quality in (0, 1)").select(F.col("doc_id").alias("id"), "quality").distinct()
     columns = [*STATS, "quality"]
-    joined = stats.select("id", *STATS).join(marked, "id").orderBy(F.xxhash64("id"), "id", *columns).limit(rows)
-    table = np.array([tuple(r) for r in joined.select(*columns).collect()], dtype=float).reshape(-1, len(columns))
+    found = stats.select("id").join(marked.select("id"), "id").distinct().count()
+    share = min(1.0, (rows + 5 * rows**0.5) / max(found, 1))
+    likely = F.xxhash64("id") <= min(2**63 - 1, int(share * 2**64) - 2**63)
+    joined = stats.select("id", *STATS).where(likely).join(marked.where(likely), "id")
+    joined = joined.groupBy("id").agg(F.min(F.struct(*columns)).alias("row")).orderBy(F.xxhash64("id"), "id").limit(rows)
+    table = np.array([tuple(r) for r in joined.select("row.*").collect()], dtype=float).reshape(-1, len(columns))
     return dict(zip(columns, table.T, strict=True))
