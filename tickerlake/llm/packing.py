@@ -30,7 +30,7 @@ END = 1
 WAITING = 2048
 #: Gaps below this are padded rather than filled with a cut example.
 LEAST_CUT = 16
-#: Words whose ids a worker remembers.
+#: Words whose ids a task remembers.
 REMEMBERED = 1_500_000
 
 
@@ -207,6 +207,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, limits: Sequence[int] = LIMI
                     place(sequence)
                 if len(rows) >= 1000:
                     yield batch_of_rows()
+        words.forget()  # the worker may sit idle for long
         for sequence in packer.sequences(last=True):
             place(sequence)
         if rows:
@@ -220,7 +221,7 @@ _KNOWN: dict[int, WordIds] = {}
 
 
 def _words(tokenizer: str) -> WordIds:
-    """The worker's word table, which later tasks use again."""
+    """The worker's tokenizer, with an empty word table; later tasks use it again."""
     if (key := hash(tokenizer)) not in _KNOWN:
         _KNOWN.clear()
         _KNOWN[key] = WordIds(tokenizer)
