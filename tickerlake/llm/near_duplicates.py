@@ -111,7 +111,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             place = pa.array(place, mask=place < 0)  # documents without shingles get nulls
             yield pa.RecordBatch.from_arrays([batch.column(0), *(c.take(place) for c in columns.values())], ["id", *columns])
 
-    sets = saved(texts.mapInArrow(described, "id long, print binary, n long, home long, tokens array<long>"), "shingle-sets")
+    sets = saved(texts.mapInArrow(described, "id long, print binary, n long, home long, tokens array<long>"), "shingle-sets", "zstd")
     # Documents with equal sets are one class, which its smallest id stands for.
     classes = sets.where("print is not null").groupBy("print").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("copies"))
     classes = saved(classes, "classes")

@@ -229,7 +229,7 @@ def meeting_blocks(sets: DataFrame) -> DataFrame:
     tokens = sets.select("id", F.explode("tokens").alias("token"))
     alike = Window.partitionBy("token")
     shared = tokens.withColumn("df", F.count(F.lit(1)).over(alike)).where("df > 1").select("id", "token")
-    shared = saved(shared, "shared-shingles")
+    shared = saved(shared, "shared-shingles", "zstd")
     least = F.expr(f"1 + ({SIMILARITY} * n + 99) div 100 div {SPARE}").alias("least")
     counts = shared.groupBy("id").agg(F.count(F.lit(1)).alias("shared"))
     homes = saved(sets.select("id", "home", "n", least).join(counts, "id").where("shared >= least"), "sharing-sets")
