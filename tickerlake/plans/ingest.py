@@ -314,15 +314,17 @@ def write_landing_batches(wh: Warehouse, landing: str, prices: DataFrame, stats:
     Each batch folder is written under a staging name and renamed when all
     its part files are complete, so a file stream never sees half a batch.
     """
+    tables = (("stock_prices", prices), ("stats", stats), ("ticker_summary", summary))
+    return [path for table, df in tables for path in land_batches(wh, landing, table, newest_batch(df))]
+
+
+def land_batches(wh: Warehouse, landing: str, table: str, rows: DataFrame) -> list[str]:
+    """Write each batch of ``rows`` as CSV into a landing folder of its own, and return these folders."""
     written = []
-    for table, df in (("stock_prices", prices), ("stats", stats), ("ticker_summary", summary)):
-        rows = newest_batch(df)
-        labels = [r.batch_file for r in rows.select("batch_file").distinct().collect()]
-        for bf in labels:
-            label = bf[: -len(".csv")] if bf.endswith(".csv") else bf
-            target = f"{landing.rstrip('/')}/{DATASET_PREFIX[table]}/{label}"
-            wh.write_text(rows.where(F.col("batch_file") == bf).select(*DATASET_COLUMNS[table]), target, **CSV_WRITE_OPTIONS)
-            written.append(target)
+    for bf in [r.batch_file for r in rows.select("batch_file").distinct().collect()]:
+        target = f"{landing.rstrip('/')}/{DATASET_PREFIX[table]}/{bf.removesuffix('.csv')}"
+        wh.write_text(rows.where(F.col("batch_file") == bf).select(*DATASET_COLUMNS[table]), target, **CSV_WRITE_OPTIONS)
+        written.append(target)
     return written
 
 

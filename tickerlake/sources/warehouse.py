@@ -53,6 +53,10 @@ class Warehouse:
     def _exists(self, p: str) -> bool:
         return self._fs.exists(self._Path(p))
 
+    def holds(self, folder: str) -> bool:
+        """Does this folder, given by its whole path, exist?"""
+        return self._exists(folder)
+
     def _children(self, p: str, prefix: str) -> list[str]:
         if not self._exists(p):
             return []
