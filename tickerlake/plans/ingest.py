@@ -12,7 +12,10 @@ A refresh or rebuild chooses its files by their paths, parses only those, and
 writes the parsed records and its report to the warehouse. The report is the
 run's commitment: only then do tables change, each load under the run's id.
 The next run first completes one that was stopped after its report, so every
-batch, and every rejected record, is loaded exactly once.
+batch is loaded exactly once.
+
+Rejected records of all landed files go to one quarantine, also those of
+batches that are held already or too old to load. A file is looked through once.
 """
 
 from __future__ import annotations
@@ -105,8 +108,24 @@ def _with_counts(files: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def _rejects(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason", "record", "dataset", "batch_file")
+QUARANTINE_SCHEMA = "file_path string, line_no int, reason string, record string, dataset string, batch_file string"
+QUARANTINE_COLUMNS = ["file_path", "line_no", "reason", "record", "dataset", "batch_file"]
+LOOKED_THROUGH = "_quarantined_files"
+
+
+def quarantine(wh: Warehouse, parsed: DataFrame, load_id: str) -> None:
+    """Add the rejected records of ``parsed`` that the quarantine doesn't hold yet."""
+    held = wh.read_history("quarantine", QUARANTINE_SCHEMA).select("file_path", "line_no")
+    rejected = parsed.where(F.col("reason").isNotNull()).select(QUARANTINE_COLUMNS)
+    wh.append("quarantine", rejected.join(held, ["file_path", "line_no"], "left_anti").select(QUARANTINE_COLUMNS), load_id)
+
+
+def read_quarantine(wh: Warehouse) -> DataFrame:
+    """Every rejected landed record once, with its file, line and reason, whichever loads and streams met it.
+
+    Two jobs that run at the same time may both add a record; it counts once.
+    """
+    return wh.read_history("quarantine", QUARANTINE_SCHEMA).dropDuplicates(["file_path", "line_no"])
 
 
 def _accepted(parsed: DataFrame, table: str) -> DataFrame:
@@ -119,9 +138,11 @@ def refresh_incremental(spark: SparkSession, wh: Warehouse, landed: DataFrame |
     run_id = uuid.uuid4().hex[:12]
     source = landing_source(landed)
     plan = _materialize(wh, "plan", refresh_plan(landed_file_list(source.files()), _held_batches(wh), wh.rebuilt_files()), run_id)
+    seen = wh.read_history(LOOKED_THROUGH, "file_path string").distinct().withColumn("seen", F.lit(True))
+    unread = plan.join(seen, "file_path", "left").where("action <> 'skipped' or seen is null").select("file_path")
+    parsed = _materialize(wh, "parsed", parsed_records(source.lines(unread)), run_id)
     live = plan.where("action <> 'skipped'").select("file_path")
-    parsed = _materialize(wh, "parsed", parsed_records(source.lines(live)), run_id)
-    _materialize(wh, "refresh_incremental_report", _with_counts(plan, parsed), run_id)
+    _materialize(wh, "refresh_incremental_report", _with_counts(plan, parsed.join(live, "file_path", "left_semi")), run_id)
     return _load_refresh(wh, run_id)
 
 
@@ -129,14 +150,16 @@ def _load_refresh(wh: Warehouse, run_id: str) -> DataFrame:
     """Change the tables as the report of run ``run_id`` says; steps already done are kept."""
     report = wh.read_load("_jobs/refresh_incremental_report", run_id)
     parsed = wh.read_load("_jobs/parsed", run_id)
+    live = parsed.join(report.where("action <> 'skipped'").select("file_path"), "file_path", "left_semi")
     for table in ("stock_prices", "stats"):
-        wh.append(table, _accepted(parsed, table), run_id)
+        wh.append(table, _accepted(live, table), run_id)
     if report.where("action = 'replaced'").limit(1).count():
-        snapshot = _accepted(parsed, "ticker_summary")
+        snapshot = _accepted(live, "ticker_summary")
         wh.replace("ticker_summary", snapshot)
         log_company_snapshot(wh, snapshot, run_id)
         refresh_company_history(wh, snapshot)
-    wh.append("quarantine", _rejects(parsed), run_id)
+    quarantine(wh, parsed, run_id)
+    wh.append(LOOKED_THROUGH, report.select("file_path"), run_id)
     _materialize(wh, "refresh_incremental_done", report.limit(0), run_id)
     register_warehouse_views(wh)
     return report
@@ -174,7 +197,7 @@ def _load_rebuild(wh: Warehouse, run_id: str) -> DataFrame:
     # the company history starts over from the installed snapshot
     wh.start_generation("company_snapshots", conform(snapshot, "ticker_summary"), run_id)
     refresh_company_history(wh)
-    wh.append("quarantine", _rejects(parsed), run_id)
+    quarantine(wh, parsed, run_id)
     _materialize(wh, "full_rebuild_done", report.limit(0), run_id)
     register_warehouse_views(wh)
     return report
@@ -187,14 +210,6 @@ def finish_stopped_runs(wh: Warehouse) -> None:
             load(wh, run_id)
 
 
-QUARANTINE_SCHEMA = "file_path string, line_no int, reason string, record string, dataset string, batch_file string"
-
-
-def read_quarantine(wh: Warehouse) -> DataFrame:
-    """Every rejected landed record quarantined by refreshes, rebuilds and streams, with file, line and reason."""
-    return wh.read_history("quarantine", QUARANTINE_SCHEMA)
-
-
 def register_warehouse_views(wh: Warehouse) -> None:
     """Serve the three views over the warehouse tables as temporary SQL views."""
     views.register_views(wh.read("stock_prices"), wh.read("stats"), wh.read("ticker_summary"))

@@ -244,3 +244,8 @@ def landing_rejects_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 LANDING_REJECTS_SQL = f"WITH {LANDED_RECORDS_CTE}\nSELECT file_path, line_no, reason, record FROM landed WHERE reason IS NOT NULL"
+
+QUARANTINE_TABLE_SQL = f"""
+WITH {LANDED_RECORDS_CTE}
+SELECT dataset, batch_file, file_path, line_no, reason, record FROM landed WHERE reason IS NOT NULL
+"""

@@ -33,8 +33,6 @@ from tickerlake.schemas import DATASET_PREFIX, PRICE_COLUMNS, STATS_COLUMNS
 from tickerlake.sources.landing import LandingFolder, accepted_rows, numbered_lines, parsed_records, scanned_lines
 from tickerlake.sources.warehouse import REBUILT_FILES, Warehouse, history_columns, table_schema
 
-REJECT_COLUMNS = ["file_path", "line_no", "reason", "record", "dataset", "batch_file"]
-
 
 def landed_file_stream(spark: SparkSession, landing: str, dataset: str, max_files: int | None = None) -> DataFrame:
     """The lines of the landed CSV files of one dataset as a stream, to be numbered in each micro-batch."""
@@ -83,15 +81,18 @@ def start_ingest(
 
     Files that the last full rebuild saw are left out.
     """
+    from tickerlake.plans.ingest import quarantine
+
     name = f"ingest_{dataset}"
     rebuilt = wh.rebuilt_files()
     tag = _tag(wh, follow_rebuilds=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = _parsed(wh, batch, name, tag, batch_id).join(rebuilt, "file_path", "left_anti")
+        parsed = _parsed(wh, batch, name, tag, batch_id)
         load = f"{name}-{tag}-s{batch_id:010d}"
-        wh.append(dataset, accepted_rows(parsed, dataset).select(*history_columns(dataset)), load)
-        wh.append("quarantine", parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), load)
+        loaded = parsed.join(rebuilt, "file_path", "left_anti")
+        wh.append(dataset, accepted_rows(loaded, dataset).select(*history_columns(dataset)), load)
+        quarantine(wh, parsed, load)
 
     return _run(landed_file_stream(spark, landing, dataset, max_files), handle, wh, name, tag, available_now, interval)
 
@@ -110,7 +111,7 @@ def start_company_snapshot(
     When one of its files arrives, the whole folder is read again, so parts
     that land later are added. Rejected records of all batches are quarantined.
     """
-    from tickerlake.plans.ingest import landed_file_list, log_company_snapshot, refresh_company_history
+    from tickerlake.plans.ingest import landed_file_list, log_company_snapshot, quarantine, refresh_company_history
 
     name = "ingest_ticker_summary"
     dataset = "ticker_summary"
@@ -122,8 +123,7 @@ def start_company_snapshot(
         load = f"{name}-{tag}-s{batch_id:010d}"
         lines = numbered_lines(batch).join(rebuilt, "file_path", "left_anti")
         wh.append(f"_jobs/{name}_parsed", parsed_records(lines), load)
-        rejected = wh.read_load(f"_jobs/{name}_parsed", load).where(F.col("reason").isNotNull())
-        wh.append("quarantine", rejected.select(*REJECT_COLUMNS), load)
+        quarantine(wh, wh.read_load(f"_jobs/{name}_parsed", load), load)
 
         landed = landed_file_list(source.files()).where(F.col("dataset") == dataset)
         newest = landed.where("batch_time is not null").orderBy(F.desc("batch_time"), F.desc("batch_file")).first()
