@@ -3,7 +3,7 @@ import pytest
 from tests.compare import assert_same, duckdb_query
 from tickerlake.plans import ingest as I
 from tickerlake.session import job_folder
-from tickerlake.sources.landing import read_landing_lines
+from tickerlake.sources.landing import landing_rejects, read_landing_lines
 from tickerlake.sources.warehouse import Warehouse
 
 
@@ -209,8 +209,9 @@ def test_rebuild_restarts_company_history(spark, odd):
 
 def test_quarantine_holds_the_rejected_records(spark, odd):
     wh = _seeded(spark, odd)
-    report = I.refresh_incremental(spark, wh, spark.read.parquet(f"{odd}/landed_files.parquet"))
-    rejected = report.groupBy().sum("rows_rejected").first()[0]
+    lines = spark.read.parquet(f"{odd}/landed_files.parquet")
+    for _ in range(2):
+        I.refresh_incremental(spark, wh, lines)
     q = I.read_quarantine(wh)
-    assert q.count() == rejected > 0
+    assert q.count() == landing_rejects(lines).count() > 0
     assert q.where("reason is null or file_path is null or line_no is null").count() == 0

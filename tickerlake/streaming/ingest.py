@@ -61,7 +61,7 @@ def _parsed(wh: Warehouse, batch: DataFrame, name: str, tag: str, batch_id: int)
     return wh.read_load(f"_jobs/{name}_parsed", load)
 
 
-def _run(stream: DataFrame, handler, wh: Warehouse, name: str, tag: str, available_now: bool, interval: str | None) -> StreamingQuery:
+def run_stream(stream: DataFrame, handler, wh: Warehouse, name: str, tag: str, available_now: bool, interval: str | None) -> StreamingQuery:
     checkpoint = f"{wh.path('_streams')}/{name}/{tag}"
     w = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval or "1 minute")
@@ -94,7 +94,7 @@ def start_ingest(
         wh.append(dataset, accepted_rows(loaded, dataset).select(*history_columns(dataset)), load)
         quarantine(wh, parsed, load)
 
-    return _run(landed_file_stream(spark, landing, dataset, max_files), handle, wh, name, tag, available_now, interval)
+    return run_stream(landed_file_stream(spark, landing, dataset, max_files), handle, wh, name, tag, available_now, interval)
 
 
 def start_company_snapshot(
@@ -140,7 +140,7 @@ def start_company_snapshot(
         log_company_snapshot(wh, installed, load)
         refresh_company_history(wh, None if newest.batch_time == current else installed)
 
-    return _run(landed_file_stream(spark, landing, dataset, max_files), handle, wh, name, tag, available_now, interval)
+    return run_stream(landed_file_stream(spark, landing, dataset, max_files), handle, wh, name, tag, available_now, interval)
 
 
 def start_keyed_state(
@@ -169,7 +169,7 @@ def start_keyed_state(
 
     # keyed results cover every landed file and number their versions by micro-batch,
     # so they keep one checkpoint across rebuilds
-    return _run(landed_file_stream(spark, landing, dataset, max_files), handle, wh, name, tag, available_now, interval)
+    return run_stream(landed_file_stream(spark, landing, dataset, max_files), handle, wh, name, tag, available_now, interval)
 
 
 # ---------------------------------------------------------------- keyed results
