@@ -228,12 +228,12 @@ def meeting_blocks(sets: DataFrame) -> DataFrame:
     """
     tokens = sets.select("id", F.explode("tokens").alias("token"))
     alike = Window.partitionBy("token")
-    shared = tokens.withColumn("df", F.count(F.lit(1)).over(alike)).where("df > 1").select("id", "token")
-    shared = saved(shared, "shared-shingles", "zstd")
+    shared = tokens.withColumn("df", F.count(F.lit(1)).over(alike)).where("df > 1")
+    # From here on a set's shared shingles stay in one row, which joins by id move as a whole.
+    shared = shared.groupBy("id").agg(F.collect_list("token").alias("shared"))
     least = F.expr(f"1 + ({SIMILARITY} * n + 99) div 100 div {SPARE}").alias("least")
-    counts = shared.groupBy("id").agg(F.count(F.lit(1)).alias("shared"))
-    homes = saved(sets.select("id", "home", "n", least).join(counts, "id").where("shared >= least"), "sharing-sets")
-    shared = shared.join(homes.select("id", "home"), "id")
+    homes = saved(sets.select("id", "home", "n", least).join(shared, "id").where("size(shared) >= least"), "sharing-sets", "zstd")
+    shared = homes.select("id", "home", F.explode("shared").alias("token"))
     # Sets that share a shingle move to the smallest home among them, so that groups of copies lie together.
     near = shared.groupBy("token").agg(F.min("home").alias("home"))
     near = shared.drop("home").join(near, "token").groupBy("id").agg(F.min("home").alias("home"))
@@ -242,7 +242,7 @@ def meeting_blocks(sets: DataFrame) -> DataFrame:
     blocks = int((members.agg(F.sum("n")).first()[0] or 0) // BLOCK) + 1
     block = F.pmod(F.xxhash64("home", F.pmod(F.xxhash64("id"), F.col("parts"))), F.lit(blocks)).cast("int")
     members = saved(members.join(groups, "home").select("id", "least", block.alias("block")).distinct(), "blocks")
-    shared = shared.select("id", "token").join(members, "id")
+    shared = homes.select("id", "shared").join(members, "id").select("id", "least", "block", F.explode("shared").alias("token"))
     found_in = shared.select("token", "block").distinct()
     routes = shared.select("token", "id", "least").join(found_in, "token").groupBy("id", "least", "block").count()
     routes = routes.where("count >= least").select("id", "block")
