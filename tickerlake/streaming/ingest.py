@@ -29,6 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerlake.functions import batch_time, is_whole, parse_decimal
 from tickerlake.functions.text import FRACTION
 from tickerlake.operators.latest import latest_by
+from tickerlake.plans import sqlparts as _S
+from tickerlake.schemas import DATASET_COLUMNS as _COLS
 from tickerlake.schemas import DATASET_PREFIX, PRICE_COLUMNS, STATS_COLUMNS
 from tickerlake.sources.landing import LandingFolder, accepted_rows, numbered_lines, parsed_records, scanned_lines
 from tickerlake.sources.warehouse import REBUILT_FILES, Warehouse, history_columns, table_schema
@@ -246,10 +248,6 @@ def read_state(wh: Warehouse, name: str, schema: T.StructType) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-from tickerlake.plans import sqlparts as _S  # noqa: E402
-from tickerlake.schemas import DATASET_COLUMNS as _COLS  # noqa: E402
-
-
 def _accepted_sql(dataset: str) -> str:
     fields = ", ".join(f"fields[{i + 1}] AS {c}" for i, c in enumerate(_COLS[dataset]))
     return f"SELECT {fields}, batch_file, file_path, line_no FROM landed WHERE dataset = '{dataset}' AND reason IS NULL"
