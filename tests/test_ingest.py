@@ -62,8 +62,11 @@ def test_full_rebuild_keeps_only_newest_batches(spark, sf001):
 def test_upsert_is_idempotent(spark, odd):
     wh = Warehouse(spark, job_folder(spark, "test-keyed"))
     prices = spark.read.parquet(f"{odd}/stock_prices.parquet").select(*I.KEYED_BARS_SCHEMA.fieldNames())
-    first = I.upsert_keyed(wh, "bars", prices, I.merge_bars, I.KEYED_BARS_SCHEMA)
-    second = I.upsert_keyed(wh, "bars", prices, I.merge_bars, I.KEYED_BARS_SCHEMA)
+    bars = I.keyed_bars(wh)
+    bars.upsert(prices)
+    first = bars.read()
+    bars.upsert(prices)
+    second = bars.read()
     assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, second.collect()), key=str)
     assert first.count() == first.select("ticker", "process_date").distinct().count()
 

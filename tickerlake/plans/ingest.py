@@ -4,8 +4,8 @@
   install the newest company snapshot, quarantine rejects, report per file.
 * ``full_rebuild``: start the three tables afresh from the newest batch of each.
 * ``merge_bars_upsert`` / ``merge_latest_stats``: keyed tables (ticker and
-  date, or ticker) that keep the newest delivery; an upsert is a new version
-  computed from the previous version and the new records.
+  date, or ticker) that keep the newest delivery; an upsert rewrites only the
+  buckets of keys that the new records touch.
 * ``export_csv_batch``: the newest batch of each table as header-first CSV.
 
 A refresh or rebuild chooses its files by their paths, parses only those, and
@@ -31,6 +31,7 @@ from tickerlake.plans import sqlparts as S
 from tickerlake.plans import views
 from tickerlake.schemas import DATASET_COLUMNS, DATASET_PREFIX, PRICE_COLUMNS, STATS_COLUMNS, text_schema
 from tickerlake.session import job_folder
+from tickerlake.sources.keyed import KeyedTable
 from tickerlake.sources.landing import LANDED_PATH, TABLE_OF_PREFIX, LandingFolder, accepted_rows, landing_source, parsed_records
 from tickerlake.sources.tables import read_table
 from tickerlake.sources.warehouse import REBUILT_FILES, Warehouse, conform, history_columns, table_schema
@@ -260,16 +261,14 @@ KEYED_BARS_SCHEMA = text_schema([*PRICE_COLUMNS, "batch_file"])
 KEYED_STATS_SCHEMA = text_schema([*STATS_COLUMNS, "batch_file"])
 
 
-def upsert_keyed(wh: Warehouse, table: str, incoming: DataFrame, merge, schema) -> DataFrame:
-    """Merge ``incoming`` into keyed table ``table``: a new version from the current one plus the new rows.
+def keyed_bars(wh: Warehouse) -> KeyedTable:
+    """The newest delivery of every bar."""
+    return KeyedTable(wh, "bars", KEYED_BARS_SCHEMA, ["ticker", "process_date"], merge_bars)
 
-    Merging is an aggregate (newest row per key), so replaying the same input
-    yields the same table.
-    """
-    current = wh.read_snapshot(table, schema)
-    merged = merge(current.unionByName(incoming.select(*schema.fieldNames())))
-    v = wh.replace(table, merged)
-    return wh.spark.read.schema(schema).parquet(f"{wh.path(table)}/version={v:06d}")
+
+def keyed_stats(wh: Warehouse) -> KeyedTable:
+    """The newest valuation of every ticker."""
+    return KeyedTable(wh, "latest_stats", KEYED_STATS_SCHEMA, ["ticker"], merge_stats)
 
 
 # ---------------------------------------------------------------- export
@@ -356,13 +355,17 @@ def landing_rejects_job(spark: SparkSession, root: str) -> DataFrame:
 def merge_bars_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     """Merge held and landed price records into the keyed table ``bars`` of a new warehouse, and return the table."""
     rows = bars_to_merge(read_table(spark, root, "stock_prices"), read_table(spark, root, "landed_files"))
-    return upsert_keyed(Warehouse(spark, job_folder(spark, "keyed")), "bars", rows, merge_bars, KEYED_BARS_SCHEMA)
+    table = keyed_bars(Warehouse(spark, job_folder(spark, "keyed")))
+    table.upsert(rows)
+    return table.read()
 
 
 def merge_latest_stats_job(spark: SparkSession, root: str) -> DataFrame:
     """Merge held and landed valuations into the keyed table ``latest_stats`` of a new warehouse, and return the table."""
     rows = stats_to_merge(read_table(spark, root, "stats"), read_table(spark, root, "landed_files"))
-    return upsert_keyed(Warehouse(spark, job_folder(spark, "keyed")), "latest_stats", rows, merge_stats, KEYED_STATS_SCHEMA)
+    table = keyed_stats(Warehouse(spark, job_folder(spark, "keyed")))
+    table.upsert(rows)
+    return table.read()
 
 
 def export_csv_batch_job(spark: SparkSession, root: str) -> DataFrame:

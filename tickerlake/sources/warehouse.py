@@ -9,9 +9,10 @@ A warehouse is one root folder (on a cluster, under the shared
   load, and a load id already present is not written again (idempotent
   retries); a rebuild starts a new generation and readers see only the
   newest one;
-* snapshot tables (``ticker_summary`` and keyed tables) are folders of
-  versions, ``<root>/<table>/version=<n>/``; a new version is staged, then
-  renamed, and readers take the highest version present.
+* snapshot tables (``ticker_summary``) are folders of versions,
+  ``<root>/<table>/version=<n>/``; a new version is staged, then renamed, and
+  readers take the highest version present. Tables with one row per key have
+  versions of their own kind (``tickerlake.sources.keyed``).
 
 Nothing is deleted or overwritten: folders are only created under the root
 and renamed from their own staging names.
@@ -75,9 +76,17 @@ class Warehouse:
         writer = df.write.mode("errorifexists").options(**options)
         getattr(writer, fmt)(staging)
         self._fs.mkdirs(self._Path(parent))
+        self.install(staging, final)
+        return True
+
+    def staging(self, table: str) -> str:
+        """A new hidden folder beside the loads or versions of ``table``."""
+        return f"{self.path(table)}/_staging-{uuid.uuid4().hex}"
+
+    def install(self, staging: str, final: str) -> None:
+        """Rename a folder that is completely written to the name that readers look for."""
         if not self._fs.rename(self._Path(staging), self._Path(final)):
             raise RuntimeError(f"could not publish {final}")
-        return True
 
     # -- history tables
     def generation(self, table: str) -> int:
@@ -96,13 +105,12 @@ class Warehouse:
         if load_id in self.loads(table):
             return g
         g += 1
-        staging = f"{self.path(table)}/_staging-{uuid.uuid4().hex}"
+        staging = self.staging(table)
         df.write.mode("errorifexists").parquet(f"{staging}/load={load_id}")
         if table in HISTORY_TABLES:
             batches = self.spark.read.parquet(f"{staging}/load={load_id}").select("batch_file").distinct()
             self._publish(batches, f"{self.path('_batches/' + table)}/gen={g}/load={load_id}")
-        if not self._fs.rename(self._Path(staging), self._Path(f"{self.path(table)}/gen={g}")):
-            raise RuntimeError(f"could not publish generation {g} of {table}")
+        self.install(staging, f"{self.path(table)}/gen={g}")
         return g
 
     def loads(self, table: str) -> set[str]:
@@ -157,12 +165,6 @@ class Warehouse:
         """Write version ``version`` unless it exists (idempotent for replayed stream batches)."""
         return self._publish(df, f"{self.path(table)}/version={version:06d}")
 
-    def read_version_before(self, table: str, version: int, schema) -> DataFrame:
-        vs = [v for v in self.versions(table) if v < version]
-        if not vs:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path(table)}/version={vs[-1]:06d}")
-
     def read_snapshot(self, table: str, schema=None) -> DataFrame:
         schema = schema or table_schema(table)
         vs = self.versions(table)

@@ -14,7 +14,8 @@ nothing, so a restart neither loses nor repeats rows.
   complete snapshot batch (older batches never replace a newer one), and
   advance the type-2 company history with each installed snapshot.
 * ``start_keyed_state``: maintain a keyed result (latest row per key, running
-  totals per key) as versions: version n+1 = merge(version n, batch n).
+  totals per key): version n+1 is version n with batch n merged into the
+  buckets that it touches.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from tickerlake.operators.latest import latest_by
 from tickerlake.plans import sqlparts as _S
 from tickerlake.schemas import DATASET_COLUMNS as _COLS
 from tickerlake.schemas import DATASET_PREFIX, PRICE_COLUMNS, STATS_COLUMNS
+from tickerlake.sources.keyed import KeyedTable
 from tickerlake.sources.landing import LandingFolder, accepted_rows, numbered_lines, parsed_records, scanned_lines
 from tickerlake.sources.warehouse import REBUILT_FILES, Warehouse, history_columns, table_schema
 
@@ -150,28 +152,22 @@ def start_keyed_state(
     wh: Warehouse,
     landing: str,
     dataset: str,
-    name: str,
-    schema: T.StructType,
+    table: KeyedTable,
     partial: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame], DataFrame],
     available_now: bool = True,
     interval: str | None = None,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Maintain keyed state table ``name``: version b+1 = merge(version <= b, partial(accepted rows of batch b))."""
-
+    """Keep ``table`` current: version b+1 has ``partial`` of the accepted rows of batch b merged into the one before."""
     tag = _tag(wh, follow_rebuilds=False)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = _parsed(wh, batch, name, tag, batch_id)
-        rows = accepted_rows(parsed, dataset)
-        prev = wh.read_version_before(name, batch_id + 1, schema)
-        merged = merge(prev.unionByName(partial(rows).select(*schema.fieldNames())))
-        wh.write_version(name, merged, batch_id + 1)
+        parsed = _parsed(wh, batch, table.name, tag, batch_id)
+        table.upsert(partial(accepted_rows(parsed, dataset)), batch_id + 1)
 
     # keyed results cover every landed file and number their versions by micro-batch,
     # so they keep one checkpoint across rebuilds
-    return run_stream(landed_file_stream(spark, landing, dataset, max_files), handle, wh, name, tag, available_now, interval)
+    return run_stream(landed_file_stream(spark, landing, dataset, max_files), handle, wh, table.name, tag, available_now, interval)
 
 
 # ---------------------------------------------------------------- keyed results
@@ -222,28 +218,31 @@ def latest_valuation(rows: DataFrame) -> DataFrame:
     )
 
 
-def start_latest_price(spark, wh, landing, **kw) -> StreamingQuery:
-    return start_keyed_state(spark, wh, landing, "stock_prices", "latest_price", LATEST_PRICE_SCHEMA, latest_price, latest_price, **kw)
+LATEST_VALUATION_SCHEMA = T.StructType([f for f in table_schema("stats").fields if f.name in LATEST_STATS_COLUMNS])
 
 
-def start_daily_volume(spark, wh, landing, **kw) -> StreamingQuery:
-    return start_keyed_state(
-        spark, wh, landing, "stock_prices", "daily_volume", DAILY_VOLUME_SCHEMA, daily_volume_partial, daily_volume_merge, **kw
-    )
+def latest_price_table(wh: Warehouse) -> KeyedTable:
+    return KeyedTable(wh, "latest_price", LATEST_PRICE_SCHEMA, ["ticker"], latest_price)
 
 
-LATEST_VALUATION_SCHEMA = T.StructType([f for f in table_schema("stats").fields if f.name in LATEST_STATS_COLUMNS])
+def daily_volume_table(wh: Warehouse) -> KeyedTable:
+    return KeyedTable(wh, "daily_volume", DAILY_VOLUME_SCHEMA, ["process_date"], daily_volume_merge)
 
 
-def start_latest_valuation(spark, wh, landing, **kw) -> StreamingQuery:
-    return start_keyed_state(
-        spark, wh, landing, "stats", "latest_valuation", LATEST_VALUATION_SCHEMA, latest_valuation, latest_valuation, **kw
-    )
+def latest_valuation_table(wh: Warehouse) -> KeyedTable:
+    return KeyedTable(wh, "latest_valuation", LATEST_VALUATION_SCHEMA, ["ticker"], latest_valuation)
+
+
+def start_latest_price(spark, wh, landing, **kw) -> StreamingQuery:
+    return start_keyed_state(spark, wh, landing, "stock_prices", latest_price_table(wh), latest_price, **kw)
 
 
-def read_state(wh: Warehouse, name: str, schema: T.StructType) -> DataFrame:
-    """The newest version of a keyed state table."""
-    return wh.read_snapshot(name, schema)
+def start_daily_volume(spark, wh, landing, **kw) -> StreamingQuery:
+    return start_keyed_state(spark, wh, landing, "stock_prices", daily_volume_table(wh), daily_volume_partial, **kw)
+
+
+def start_latest_valuation(spark, wh, landing, **kw) -> StreamingQuery:
+    return start_keyed_state(spark, wh, landing, "stats", latest_valuation_table(wh), latest_valuation, **kw)
 
 
 # ---------------------------------------------------------------- reference SQL
