@@ -54,14 +54,14 @@ def test_repeated_lines(spark):
             seen.append(words)
         want[i] = None if text is None else "\n".join(left)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert {r.doc_id: r.text for r in without_repeated_lines(docs).collect()} == want
+    assert {r.record.doc_id: r.text for r in without_repeated_lines(docs).collect()} == want
     assert without_repeated_lines(docs.limit(0)).count() == 0
 
 
 def test_repeated_lines_of_rows_that_share_an_id(spark):
     rows = [(1, "a b c\nd e f"), (1, "a b c\nd e f"), (2, "a b c\nonly here"), (2, "g h i"), (2, None), (None, "j k\ng h i"), (None, "j k")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
-    got = [(r.doc_id, r.text, r.removed_lines) for r in without_repeated_lines(docs).collect()]
+    got = [(r.record.doc_id, r.text, r.removed_lines) for r in without_repeated_lines(docs).collect()]
     want = [(1, "a b c\nd e f", []), (1, "", [0, 1]), (2, "only here", [0]), (2, "g h i", []), (2, None, [])]
     want += [(None, "j k", [1]), (None, "", [0])]
     assert sorted(got, key=str) == sorted(want, key=str)

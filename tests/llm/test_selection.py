@@ -2,10 +2,13 @@
 
 import base64
 import hashlib
+import random
+import re
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickerlake.llm import inner_products, mixing, packing, quality_model, quality_rules, sharding, text_stats, url_filter, web_archive
@@ -79,6 +82,36 @@ def test_url_rules(spark):
     assert rows[5].verdict == "block" and rows[6].verdict == "allow" and rows[0].host == "www.example.com"
 
 
+def test_thousands_of_globs_from_a_table(spark):
+    rng = random.Random(11)
+
+    def made_up(pieces, most):  # hosts, paths and globs invented for the test
+        return "".join(rng.choice(pieces) for _ in range(rng.randrange(1, most)))
+
+    globs = {made_up(["a", "b", "c", ".", "/", "*", "**", "é"], 9) for _ in range(3000)} - {"*", "**"}
+    globs = {g for g in globs if g.strip("*/")} | {None, ""}
+    hosts, paths = [f"x{made_up(['a', 'b', 'c', '.', 'é'], 9)}" for _ in range(400)], [made_up(["a", "b", "/", "é"], 12) for _ in range(400)]
+    urls = [f"http://{h}/{p}" for h, p in zip(hosts, paths, strict=True)] + ["http://" + "ab" * 20_000 + "/", "http://", None]
+    table = spark.createDataFrame([(g,) for g in sorted(globs, key=str)], "glob string")
+    blocked = url_filter.blocked_globs(table)
+    few = [g for g in blocked if len(g.replace("*", "")) > 4]
+    assert len(blocked) == len(globs) - 2 and len(few) > 20
+    site_rules = url_filter.site_rules(spark.createDataFrame([("allow", "xc", None), ("block", "b", "/a"), (None, "b", "/")], "verdict string, host string, path string"))
+    assert [r.name for r in site_rules] == ["xc/", "b/a"]
+
+    def fits(glob, url):
+        parts = re.split(r"(\*\*|\*)", glob)
+        return re.fullmatch("".join({"**": "(?s:.*)", "*": "[^/]*"}.get(p, re.escape(p)) for p in parts), url)
+
+    pages = spark.createDataFrame(list(enumerate(urls)), "id long, url string")
+    for chosen in (few, blocked):
+        rows = url_filter.judge_urls(pages, "id", "url", rules=[], blocked=chosen).collect()
+        assert len(rows) == len(urls) and {r.verdict for r in rows} == {"allow", "block"}
+        plain = {r.id: any(fits(g, r.host + r.path) for g in chosen) for r in rows if len(r.host) < 1000}
+        assert plain == {r.id: r.verdict == "block" for r in rows if len(r.host) < 1000}
+    assert url_filter.judge_urls(pages.limit(0), "id", "url").count() == 0
+
+
 def test_top_scores_match_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = np.floor(rng.normal(size=(300, 7)) * 50 * rng.random((300, 1)))
@@ -119,3 +152,26 @@ def test_packing_keeps_every_token(docs):
         row = sorted((p for p in pieces if p.sequence_id == number), key=lambda p: p.offset)
         assert [p.offset for p in row] == [sum(q.length for q in row[:i]) for i in range(len(row))]
         assert sum(p.length for p in row) <= packing.TOKENS
+
+
+def test_packing_minds_tokens_that_bear_loss(spark):
+    # Made-up instructions: long prompts that bear no loss, and short answers that do.
+    rows = [(i, "ask " * (5 + i % 90), None if i % 50 == 0 else "say " * (i % 30)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "id long, prompt string, text string").coalesce(1)
+    asked = {i: len(prompt.split()) for i, prompt, _ in rows}
+    limits = (2048, 256, 100)
+    sequences = {}
+    for p in packing.pack_documents(docs, packing.default_tokenizer(), limits).collect():
+        assert p.doc_tokens == asked[p.id] + len((rows[p.id][2] or "").split()) + 1
+        unscored = min(max(asked[p.id] - p.start, 0), p.length)
+        sequences.setdefault(p.sequence_id, []).append((p.length, 1, p.length - unscored))
+    used = np.array([np.sum(pieces, axis=0) for pieces in sequences.values()])
+    assert (used <= limits).all() and used[:, 0].sum() == sum(asked[i] + len((t or "").split()) + 1 for i, _, t in rows)
+    # The third limit alone closes most sequences, which have room for more tokens and segments.
+    assert np.median(used[:, 2]) >= 95 and np.median(used[:, 0]) < 1000
+
+
+def test_packing_leaves_little_room(docs):
+    pieces = packing.packed_pieces(docs.coalesce(1))
+    tokens, sequences = pieces.agg(F.sum("length"), F.count_distinct("sequence_id")).first()
+    assert tokens > 0.97 * packing.TOKENS * (sequences - 1)

@@ -229,25 +229,27 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with repeated lines taken out of the text, and ``removed_lines``, their places from 0.
+    """Every row of ``docs`` as ``record``, with its ``text`` without repeated lines and ``removed_lines``, their places from 0.
 
-    Every row stays, also one that loses all its lines; null texts stay as they
-    are. Rows may share an id or have none.
+    ``record`` is a struct of all columns as they were, whatever their names.
+    Every row stays, also one that loses all its lines; null texts stay null.
+    Rows may share an id or have none.
     """
-    docs = numbered(docs, "numbered-documents")
-    removed = repeated_lines(docs.select(F.col("_row").alias("row"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")))
-    removed = removed.groupBy(F.col("row").alias("_row")).agg(F.sort_array(F.collect_list("line")).alias("removed_lines"))
-    joined = docs.join(removed, "_row", "left").drop("_row")
-    joined = joined.withColumn("_lines", F.when(F.col("removed_lines").isNotNull(), F.split(text_column, "\n")))
-    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "removed_lines")
-    left = F.array_join(F.transform(places, lambda i: F.get("_lines", i)), "\n")
-    return joined.withColumns({
-        text_column: F.when(F.col("removed_lines").isNull(), F.col(text_column)).otherwise(left),
-        "removed_lines": F.coalesce("removed_lines", F.array().cast("array<int>")),
-    }).drop("_lines")
+    rows = numbered(docs.select(F.struct("*").alias("record")), "numbered-documents")
+    key, text = F.col("record")[id_column].cast("long").alias("id"), F.col("record")[text_column]
+    removed = repeated_lines(rows.select(F.col("_row").alias("row"), key, text.alias("text")))
+    removed = removed.groupBy(F.col("row").alias("_row")).agg(F.sort_array(F.collect_list("line")).alias("removed"))
+    rows = rows.join(removed, "_row", "left").withColumn("lines", F.when(F.col("removed").isNotNull(), F.split(text, "\n")))
+    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
+    left = F.array_join(F.transform(places, lambda i: F.get("lines", i)), "\n")
+    return rows.select(
+        "record",
+        F.when(F.col("removed").isNull(), text).otherwise(left).alias("text"),
+        F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines"),
+    )
 
 
 def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """The places of the lines of every document that an earlier line has said."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return without_repeated_lines(docs).select("doc_id", F.size("removed_lines").alias("n_removed"), "removed_lines")
+    return without_repeated_lines(docs).select("record.doc_id", F.size("removed_lines").alias("n_removed"), "removed_lines")

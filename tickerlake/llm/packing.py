@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -100,18 +101,34 @@ class WordIds(dict):
         return [np.append(part, np.uint32(END)) for part in np.split(ids, cuts)[:-1]]
 
 
+class Example(NamedTuple):
+    """A document to pack; its first ``unscored`` ids bear no loss."""
+
+    doc: int | None
+    ids: np.ndarray
+    unscored: int
+
+
+def needs(example: Example, start: int, length: int) -> tuple[int, int, int]:
+    """What a piece takes of each limit: tokens, segments, tokens that bear loss."""
+    return length, 1, length - min(max(example.unscored - start, 0), length)
+
+
 class Packer:
     """Places examples, vectors of needs, into sequences with the given limits."""
 
-    def __init__(self, limits: Sequence[int], cut: bool, waiting: int = WAITING):
-        self.limits, self.cut, self.most = np.array(limits, float), cut, waiting
+    def __init__(self, limits: Sequence[int], waiting: int = WAITING):
+        self.limits, self.most = np.array(limits, float), waiting
         self.needs = np.zeros((len(limits), 0))  # a row for each limit
-        self.items: list = []
+        self.items: list[tuple[Example, int, int]] = []
+
+    def _shares(self, items: list) -> np.ndarray:
+        return np.array([needs(*item) for item in items], float).reshape(-1, len(self.limits)).T / self.limits[:, None]
 
-    def add(self, items: list, needs: np.ndarray) -> None:
-        """Examples of at most the limits; ``items`` are (reference, start, length)."""
+    def add(self, items: list) -> None:
+        """Pieces of at most the limits, each (example, start, length)."""
         self.items += items
-        self.needs = np.concatenate([self.needs, needs.T / self.limits[:, None]], axis=1)
+        self.needs = np.concatenate([self.needs, self._shares(items)], axis=1)
 
     def sequences(self, last: bool) -> Iterator[list]:
         """Full sequences while more than the wanted number wait; at last, all that are left."""
@@ -134,18 +151,17 @@ class Packer:
             if len(gone) == len(self.items):
                 break
         gap = int(round(room[0] * self.limits[0]))
-        if self.cut and gap >= LEAST_CUT and len(gone) < len(self.items) and room[1] * self.limits[1] >= 1:
+        if gap >= LEAST_CUT and len(gone) < len(self.items) and room[1] * self.limits[1] >= 1:
             # Nothing fits as a whole: the longest example gives its beginning and waits on with the rest.
             length = self.needs[0].copy()
             length[gone] = -1
             longest = int(length.argmax())
-            reference, start, length = self.items[longest]
-            share = gap / length
-            if (self.needs[2:, longest] * share <= room[2:] + 1e-12).all():
-                placed.append((reference, start, gap))
-                self.items[longest] = (reference, start + gap, length - gap)
-                self.needs[0, longest] *= 1 - share
-                self.needs[2:, longest] *= 1 - share
+            example, start, length = self.items[longest]
+            beginning, rest = (example, start, gap), (example, start + gap, length - gap)
+            if length > gap and (self._shares([beginning])[:, 0] <= room + 1e-12).all():
+                placed.append(beginning)
+                self.items[longest] = rest
+                self.needs[:, longest] = self._shares([rest])[:, 0]
         for i in sorted(gone, reverse=True):
             self.items[i] = self.items[-1]
             self.needs[:, i] = self.needs[:, len(self.items) - 1]
@@ -158,8 +174,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, limits: Sequence[int] = LIMI
     """All texts as pieces in sequences, each id in exactly one piece.
 
     ``docs`` has ``id`` (a long) and ``text``; ``tokenizer`` is the path of a
-    tokenizer file, read on Spark's driver. A document is its ids and the id
-    END; a null or empty text is END alone. Every task packs its own documents,
+    tokenizer file, read on Spark's driver. It must be one that never joins text
+    across white space and ignores case. A document is its ids and the id
+    END; a null or empty text is END alone. Instruction data may have ``prompt``,
+    a text that comes first and bears no loss, so that the third limit counts
+    the rest only; a null prompt is empty. Every task packs its own documents,
     so sequence numbers are unique but not gapless. A row has ``id``, ``start``
     (ids of the document before the piece), ``length``, ``ids`` (little-endian
     unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset``. Repeated
@@ -174,15 +193,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, limits: Sequence[int] = LIMI
     longest = int(min(limits[0], limits[2]))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer = _words(sent.value), Packer(limits, cut=True)
+        words, packer = _words(sent.value), Packer(limits)
         number, rows = TaskContext.get().partitionId() << 33, []
 
         def place(sequence: list) -> None:
             nonlocal number
             offset = 0
-            for (doc, ids), start, length in sequence:
-                piece = ids[start : start + length].astype("<u4").tobytes()
-                rows.append((doc, start, length, piece, len(ids), number, offset))
+            for example, start, length in sequence:
+                piece = example.ids[start : start + length].astype("<u4").tobytes()
+                rows.append((example.doc, start, length, piece, len(example.ids), number, offset))
                 offset += length
             number += 1
 
@@ -193,16 +212,17 @@ def pack_documents(docs: DataFrame, tokenizer: str, limits: Sequence[int] = LIMI
 
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                docs, texts = (c.to_pylist() for c in batch.slice(at, 256).columns)
+                docs, texts, *prompts = (c.to_pylist() for c in batch.slice(at, 256).columns)
+                before = [ids[:-1] for p in prompts for ids in words.encode([t or b"" for t in p])]
                 items = []
-                for doc in zip(docs, words.encode([t or b"" for t in texts]), strict=True):
-                    n = len(doc[1])
+                for i, ids in enumerate(words.encode([t or b"" for t in texts])):
+                    example = Example(docs[i], np.concatenate([before[i], ids]) if before else ids, len(before[i]) if before else 0)
+                    n = len(example.ids)
                     for start in range(0, n - longest + 1, longest):
-                        place([(doc, start, longest)])
+                        place([(example, start, longest)])
                     if n % longest:
-                        items.append((doc, n - n % longest, n % longest))
-                needs = np.array([(length, 1, length) for *_, length in items], float).reshape(-1, 3)
-                packer.add(items, needs)
+                        items.append((example, n - n % longest, n % longest))
+                packer.add(items)
                 for sequence in packer.sequences(last=False):
                     place(sequence)
                 if len(rows) >= 1000:
@@ -214,7 +234,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, limits: Sequence[int] = LIMI
             yield batch_of_rows()
 
     columns = "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return docs.select(F.col("id").cast("long"), F.col("text").cast("binary")).mapInArrow(packed, columns)
+    texts = [F.col(c).cast("binary") for c in ("text", "prompt") if c in docs.columns]
+    return docs.select(F.col("id").cast("long"), *texts).mapInArrow(packed, columns)
 
 
 _KNOWN: dict[int, WordIds] = {}

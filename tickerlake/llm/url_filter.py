@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.sources.tables import read_table
@@ -49,6 +49,33 @@ SITE_RULES = (
 BLOCKED_GLOBS = ("*cheap-pills**", "*casino**", "*free-bets**", "*spam-farm**", "*link-farm**")
 
 
+#: Rules that a table may hold; they go to every task.
+MOST_RULES = 100_000
+#: Bytes that the automaton's states may take at once.
+STATE_BYTES = 1 << 26
+
+
+def _listed(table: DataFrame) -> list[Row]:
+    rows = table.distinct().limit(MOST_RULES + 1).collect()
+    if len(rows) > MOST_RULES:
+        raise ValueError(f"over {MOST_RULES} rules")
+    return sorted(rows)
+
+
+def site_rules(table: DataFrame) -> list[Rule]:
+    """The rules of a table with ``verdict`` (allow or block), ``host`` and ``path``, by default ``/``; those that allow come first.
+
+    Rows without a host or with another verdict are left out.
+    """
+    rules = table.where("host is not null and verdict in ('allow', 'block')")
+    return [Rule(*row) for row in _listed(rules.select("verdict", "host", F.coalesce("path", F.lit("/"))))]
+
+
+def blocked_globs(table: DataFrame) -> list[str]:
+    """The column ``glob`` of a table of globs to block, without nulls and empty ones."""
+    return [row.glob for row in _listed(table.select("glob").where("glob <> ''"))]
+
+
 class GlobAutomaton:
     """All globs as one automaton over the bytes of a URL.
 
@@ -141,9 +168,11 @@ def judge_urls(
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([r.name for r in ranked] + [None], object)
         verdicts = np.array([r.verdict for r in ranked] + [None], object)
-        for batch in batches:
+        automaton = _automaton(globs)
+        step = max(1, STATE_BYTES // (88 * automaton.words))  # three masks and up to 64 answers for each word
+        for batch in (batch.slice(at, step) for batch in batches for at in range(0, batch.num_rows, step)):
             hosts, paths = batch.column(1).to_pylist(), batch.column(2).to_pylist()
-            fits = _automaton(globs).match([(h + p).encode() for h, p in zip(hosts, paths, strict=True)])
+            fits = automaton.match([(h + p).encode() for h, p in zip(hosts, paths, strict=True)])
             by_rule = fits[:, : 2 * len(ranked)].reshape(len(hosts), len(ranked), 2).any(axis=2)
             found = np.where(by_rule.any(axis=1), by_rule.argmax(axis=1) if ranked else 0, len(ranked))
             other = np.where(fits[:, 2 * len(ranked) :].any(axis=1), "block", "allow")
