@@ -19,15 +19,15 @@ from tickerlake.llm.text_stats import first_words, word_count
 from tickerlake.sources.tables import read_table
 
 
-def _with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """``docs`` with another text, and its length where the table has one."""
-    changed = docs.withColumn("text", text)
-    return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed
+def _with_text(rows: DataFrame, columns: list[str], text: Column) -> DataFrame:
+    """The documents in ``record`` with another text, and its length where they have one."""
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return rows.select(*[changed.get(c, F.col("record")[c]).alias(c) for c in columns])
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the learned quality rules accept."""
-    judged = judge_documents(docs, read_table(spark, folder, "labels"), docs.columns)
+    judged = judge_documents(docs, read_table(spark, folder, "labels"), ["*"])
     return judged.where("kept").select("record.*")
 
 
@@ -35,7 +35,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """Documents without lines said before; those of which no word is left go."""
     cleaned = without_repeated_lines(docs)
     cleaned = cleaned.where((F.size("removed_lines") == 0) | (word_count(F.col("text")) > 0))
-    return _with_text(cleaned.select(docs.columns), F.col("text"))
+    return _with_text(cleaned, docs.columns, F.col("text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,23 +43,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Rows may share an id or have none; those without one count as the last of their group.
     """
-    rows = numbered(docs, "numbered-documents")
-    groups = near_duplicates(rows.select(F.col("_row").alias("id"), "text")).where("n_links > 0")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row").alias("place")
+    rows = numbered(docs.select(F.struct("*").alias("record")), "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("_row").alias("id"), "record.text")).where("n_links > 0")
+    place = F.struct(F.col("record.doc_id").isNull().alias("no_id"), "record.doc_id", "_row").alias("place")
     members = saved(groups.withColumnRenamed("id", "_row").join(rows.select("_row", place), "_row"), "group-members")
     kept = members.groupBy("component_id").agg(F.min("place").alias("place")).select("place._row")
     gone = members.select("_row").join(kept, "_row", "left_anti")
-    return rows.join(gone, "_row", "left_anti").select(docs.columns)
+    return rows.join(gone, "_row", "left_anti").select("record.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The mixture of sources: a document is there once for each time it is taken, at last perhaps only its beginning."""
-    mixed = mix_documents(docs, docs.columns).where("taken > 0")
+    mixed = mix_documents(docs, ["*"]).where("taken > 0")
     passes = F.sequence(F.lit(0).cast("long"), F.expr("(taken - 1) div size"))
-    rows = mixed.select("record.*", F.explode(passes).alias("_pass"), F.col("taken").alias("_taken"), F.col("size").alias("_size"))
-    left = F.col("_taken") - F.col("_pass") * F.col("_size")
-    text = F.when(left < F.col("_size"), first_words(F.col("text"), left)).otherwise(F.col("text"))
-    return _with_text(rows, text).select(docs.columns)
+    rows = mixed.select("record", "taken", "size", F.explode(passes).alias("pass"))
+    left, whole = F.col("taken") - F.col("pass") * F.col("size"), F.col("record.text")
+    return _with_text(rows, docs.columns, F.when(left < F.col("size"), first_words(whole, left)).otherwise(whole))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
