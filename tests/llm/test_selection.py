@@ -99,15 +99,16 @@ def test_thousands_of_globs_from_a_table(spark):
     site_rules = url_filter.site_rules(spark.createDataFrame([("allow", "xc", None), ("block", "b", "/a"), (None, "b", "/")], "verdict string, host string, path string"))
     assert [r.name for r in site_rules] == ["xc/", "b/a"]
 
-    def fits(glob, url):
+    def plain_matcher(glob):
         parts = re.split(r"(\*\*|\*)", glob)
-        return re.fullmatch("".join({"**": "(?s:.*)", "*": "[^/]*"}.get(p, re.escape(p)) for p in parts), url)
+        return re.compile("".join({"**": "(?s:.*)", "*": "[^/]*"}.get(p, re.escape(p)) for p in parts)).fullmatch
 
     pages = spark.createDataFrame(list(enumerate(urls)), "id long, url string")
     for chosen in (few, blocked):
         rows = url_filter.judge_urls(pages, "id", "url", rules=[], blocked=chosen).collect()
         assert len(rows) == len(urls) and {r.verdict for r in rows} == {"allow", "block"}
-        plain = {r.id: any(fits(g, r.host + r.path) for g in chosen) for r in rows if len(r.host) < 1000}
+        matchers = [plain_matcher(g) for g in chosen]
+        plain = {r.id: any(fits(r.host + r.path) for fits in matchers) for r in rows if len(r.host) < 1000}
         assert plain == {r.id: r.verdict == "block" for r in rows if len(r.host) < 1000}
     assert url_filter.judge_urls(pages.limit(0), "id", "url").count() == 0
 
