@@ -58,6 +58,21 @@ def test_repeated_lines(spark):
     assert without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_every_similar_line_is_found(spark):
+    """Made-up lines with a single partner each, and long ones with many that only look similar."""
+    rng = random.Random(8)
+    first = [[f"p{i}x{j}" for j in range(30)] for i in range(300)]
+    later = [["changed", *words[1:]] for words in first]
+    for i in range(4):
+        words = [f"q{i}x{j}" for j in range(400)]
+        first.append([*words[:365], *(f"r{i}x{j}" for j in range(35))])
+        first += [[*rng.sample(words, 200), *(f"s{i}x{k}x{j}" for j in range(200))] for k in range(30)]
+        later.append(words)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(first + later)], "doc_id long, text string")
+    gone = {r.record.doc_id for r in without_repeated_lines(docs).where("size(removed_lines) > 0").collect()}
+    assert gone == set(range(len(first), len(first) + len(later)))
+
+
 def test_repeated_lines_of_rows_that_share_an_id(spark):
     rows = [(1, "a b c\nd e f"), (1, "a b c\nd e f"), (2, "a b c\nonly here"), (2, "g h i"), (2, None), (None, "j k\ng h i"), (None, "j k")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)

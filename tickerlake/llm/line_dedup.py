@@ -17,18 +17,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm.shingles import (
     SIMILARITY,
+    Rarity,
     chunks,
     count_shingles,
     described_sets,
     first_of_kind,
-    least_overlap,
     likely_members,
-    meeting_blocks,
     record_batch,
     shingle_sets,
     word_hashes,
@@ -38,6 +38,8 @@ from tickerlake.sources.tables import read_table
 
 #: Entries of lines by token that are compared at once, unless one token has more.
 ENTRIES = 1 << 20
+#: Earlier lines that are noted for each token of a line at first.
+PARTNERS = 8
 
 
 def sketches(tokens: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,98 +57,122 @@ def sketches(tokens: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return low, high
 
 
-def may_match(tokens: np.ndarray, sizes: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Which entries have another one with the same token that size and sketch allow to be similar?
+def near_pairs(keys: np.ndarray, order: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray | None) -> Iterator[tuple]:
+    """Pairs of entries with the same token that size and sketch allow to be similar.
 
-    Entries are in the order of token and size.
+    Gives the later, the earlier, how far apart they are, and whether the later one may have more partners than were given.
+
+    Entries are in the order of ``keys``, as ``line_entries`` makes them; ``order`` tells which line comes first.
+    Each entry is paired with some that come before it, ``PARTNERS`` at most, or with all of them if it is ``wanted``.
     """
+    tokens, sizes = keys >> 32, (keys & 0xFFFFFFFF) >> 1
     stop = np.searchsorted(tokens, tokens, "right")
-    found = np.zeros(len(tokens), bool)
-    left, step = np.arange(len(tokens)), 0
+    done = np.zeros(len(keys), bool) if wanted is None else ~wanted
+    given = np.zeros(len(keys), np.int64)
+    left, step = np.flatnonzero(keys & 1 == 0), 0
     while len(left):
         step += 1
         left = left[left + step < stop[left]]
         left = left[SIMILARITY * sizes[left + step] <= 100 * sizes[left]]
-        a = left[~(found[left] & found[left + step])]
+        later = np.where(order[left] > order[left + step], left, left + step)
+        a, later = left[~done[later]], later[~done[later]]
         b = a + step
         both = sizes[a] + sizes[b]
         most = both - 2 * -(-SIMILARITY * both // (100 + SIMILARITY))
-        apart = np.bitwise_count(low[a] ^ low[b]) + np.bitwise_count(high[a] ^ high[b])
+        # Unsigned, as NumPy counts the bits of a negative number's absolute value.
+        apart = sum(np.bitwise_count((half[a] ^ half[b]).view(np.uint64)) for half in (low, high))
         close = apart <= most
-        found[a[close]] = found[b[close]] = True
-    return found
+        if close.any():
+            found = later[close]
+            if wanted is None:
+                np.add.at(given, found, 1)
+                done[found] = given[found] >= PARTNERS
+            yield found, (a + b - later)[close], apart[close], done[found]
+
+
+def line_entries(heads: DataFrame) -> DataFrame:
+    """One row for each of the first tokens of every line: ``key``, the sketch, and the line.
+
+    ``key`` holds the token, the line's size and, in the last bit, 0 if the
+    token is early enough to be the first that the line shares with a larger one.
+    """
+    heads = heads.where(F.expr(f"{SIMILARITY} * (n + 1) <= 100 * n"))  # a smaller set is similar to equal ones only
+    heads = heads.select("*", F.posexplode("tokens").alias("place", "token"))
+    late = f"if(place > n - ({2 * SIMILARITY} * n + {99 + SIMILARITY}) div {100 + SIMILARITY}, 1L, 0L)"
+    key = F.expr(f"shiftleft(cast(token as long), 32) | shiftleft(n, 1) | {late}")
+    return heads.select(key.alias("key"), "low", "high", "doc", "row", "line")
 
 
-def likely_lines(heads: DataFrame) -> DataFrame:
-    """``id``, ``n``, ``home`` and ``tokens`` of the lines that may be similar to another, with the tokens they may share.
+def candidates(entries: DataFrame) -> DataFrame:
+    """``later``, ``earlier`` and ``apart`` of lines that may be similar, and ``more``: are some candidates left out?
 
-    ``heads`` has ``id``, ``n``, ``tokens`` and the sketch, ``low`` and ``high``; no two of its sets are equal.
-    ``home`` is the smallest of the tokens.
+    If ``entries`` has the column ``wanted``, all candidates of these lines; else a few for each token of every line.
     """
-    entries = heads.where(F.expr(f"{SIMILARITY} * (n + 1) <= 100 * n"))  # a smaller set is similar to equal ones only
-    entries = entries.select(F.explode("tokens").alias("token"), "n", "low", "high", "id.*")
-    schema = entries.select("token", "n", *heads.select("id.*").columns).schema
+    schema = "later struct<row:long,line:int>, earlier struct<row:long,line:int>, apart int, more boolean"
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         rows, most = 0, ENTRIES
 
-        def likely(table: pa.Table) -> list[pa.RecordBatch]:
-            token, n, low, high = (table.column(i).to_numpy() for i in range(4))
-            return table.filter(pa.array(may_match(token, n, low, high))).drop_columns(["low", "high"]).to_batches()
+        def paired(table: pa.Table) -> Iterator[pa.RecordBatch]:
+            key, low, high, doc, row, line, *wanted = (c.to_numpy() for c in table.columns)
+            order = np.empty(len(key), np.int64)
+            order[np.lexsort((line, row, doc))] = np.arange(len(key))
+            for later, earlier, apart, more in near_pairs(key, order, low, high, *(wanted or [None])):
+                lines = (pa.StructArray.from_arrays([pa.array(row[i]), pa.array(line[i])], ["row", "line"]) for i in (later, earlier))
+                yield pa.RecordBatch.from_arrays([*lines, pa.array(apart, pa.int32()), pa.array(more)], ["later", "earlier", "apart", "more"])
 
         for batch in batches:
             held.append(batch)
             rows += batch.num_rows
             if rows >= most:  # the last token may go on in the next batch
                 table = pa.Table.from_batches(held)
-                token = table.column(0).to_numpy()
+                token = table.column(0).to_numpy() >> 32
                 cut = int(np.searchsorted(token, token[-1]))
-                yield from likely(table.slice(0, cut))
+                yield from paired(table.slice(0, cut))
                 held, rows = table.slice(cut).to_batches(), rows - cut
                 most = max(ENTRIES, 2 * rows)
         if held:
-            yield from likely(pa.Table.from_batches(held))
-
-    near = entries.repartition("token").sortWithinPartitions("token", "n").mapInArrow(compared, schema)
-    line = F.struct(*heads.select("id.*").columns).alias("id")
-    return near.groupBy(line, "n").agg(F.min("token").alias("home"), F.collect_list("token").alias("tokens"))
-
-
-class PrefixIndex:
-    """The first tokens of a block of lines, each with its line, its place and the line's size."""
-
-    def __init__(self, sets: list[np.ndarray], order: list[tuple]):
-        self.sets, self.order = sets, order
-        self.sizes = np.array([len(s) for s in sets])
-        first = self.sizes - least_overlap(self.sizes) + 1
-        lines = np.repeat(np.arange(len(sets)), first)
-        place = np.arange(len(lines)) - np.repeat(np.cumsum(first) - first, first)
-        tokens = np.concatenate([s[:n] for s, n in zip(sets, first, strict=True)])
-        by_token = np.argsort(tokens, kind="stable")
-        self.tokens, self.lines, self.places = tokens[by_token], lines[by_token], place[by_token]
-
-    def earlier_match(self, line: np.ndarray, at: tuple) -> bool:
-        """Is a line that comes before ``at`` similar to this one?"""
-        size = len(line)
-        first = line[: size - least_overlap(size) + 1]
-        lo, hi = (np.searchsorted(self.tokens, first, side) for side in ("left", "right"))
-        n = hi - lo
-        ends = np.cumsum(n)
-        entries = np.repeat(lo - ends + n, n) + np.arange(ends[-1])
-        others, at_first = np.unique(self.lines[entries], return_index=True)  # entries go by place in this line
-        mine, theirs = np.repeat(np.arange(len(first)), n)[at_first], self.places[entries][at_first]
-        sizes = self.sizes[others]
-        need = -(-SIMILARITY * (size + sizes) // (100 + SIMILARITY))
-        close = (100 * sizes >= SIMILARITY * size) & (100 * size >= SIMILARITY * sizes)
-        close &= np.minimum(size - mine, sizes - theirs) >= need
-        for other in sorted(others[close].tolist(), key=self.order.__getitem__):
-            if self.order[other] >= at:
-                return False
-            shared = len(np.intersect1d(line, self.sets[other], assume_unique=True))
-            if 100 * shared >= SIMILARITY * (size + len(self.sets[other]) - shared):
-                return True
-        return False
+            yield from paired(pa.Table.from_batches(held))
+
+    return entries.repartition(F.shiftright("key", 32)).sortWithinPartitions("key").mapInArrow(compared, schema)
+
+
+def similar_lines(texts: DataFrame, pairs: DataFrame, rarity: Broadcast[Rarity]) -> DataFrame:
+    """``row`` and ``line`` of every ``later`` line of ``pairs`` that is similar to an ``earlier`` one of its own."""
+    ends = pairs.select(F.col("earlier").alias("pair"), F.lit(True).alias("is_later"), F.col("later").alias("at"))
+    ends = ends.unionByName(pairs.select(F.col("earlier").alias("pair"), F.lit(False).alias("is_later"), F.col("earlier").alias("at")).distinct())
+    wanted = ends.groupBy(F.col("at.row").alias("row")).agg(F.collect_list(F.struct("at.line", "pair", "is_later")).alias("parts"))
+    wanted = saved(wanted, "wanted-lines")
+    sent = likely_members(texts, "row", wanted.select("row")).join(wanted, "row").select("row", "text", "parts")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, 1):
+            rows = []
+            for row, text, parts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                lines = text.split(b"\n")
+                rows += [(*p["pair"].values(), p["is_later"], row, p["line"], lines[p["line"]]) for p in parts]
+            kinds = (pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.int32(), pa.binary())
+            names = ("to_row", "to_line", "is_later", "row", "line", "text")
+            yield record_batch(**{n: (c, t) for n, c, t in zip(names, zip(*rows), kinds, strict=True)})
+
+    def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = np.empty(0, np.uint64)
+        for batch in chunks(batches, 5):
+            words, sizes, _ = word_hashes(batch.column(5))
+            flat, ends = shingle_sets(words, sizes, rarity.value, length=1)
+            found = np.zeros(batch.num_rows, bool)
+            for i, (is_later, line) in enumerate(zip(batch.column(2).to_pylist(), np.split(flat, ends[:-1]), strict=True)):
+                if not is_later:
+                    first = line
+                    continue
+                shared = len(np.intersect1d(line, first, assume_unique=True))
+                found[i] = 100 * shared >= SIMILARITY * (len(line) + len(first) - shared)
+            yield batch.select(["row", "line"]).filter(pa.array(found))
+
+    sent = sent.mapInArrow(cut, "to_row long, to_line int, is_later boolean, row long, line int, text binary")
+    sent = sent.repartition("to_row", "to_line").sortWithinPartitions("to_row", "to_line", "is_later")
+    return sent.mapInArrow(matched, "row long, line int").distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -160,7 +186,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     doc = F.coalesce("id", F.lit(2**63 - 1)).alias("doc")
     texts = docs.where("text is not null").select("row", doc, F.col("text").cast("binary").alias("text"))
-    rarity = docs.sparkSession.sparkContext.broadcast(count_shingles(texts, by_line=True, length=1))
+    rarity = docs.sparkSession.sparkContext.broadcast(count_shingles(texts, length=1))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, 2):
@@ -181,47 +207,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = saved(texts.mapInArrow(described, schema), "lines")
     firsts = saved(lines.groupBy("print").agg(F.min(F.struct("doc", "row", "line")).alias("first")), "first-lines")
     heads = first_of_kind(lines, firsts.select("print", "first.row", "first.line"), ["print", "row", "line"])
-    likely = likely_lines(heads.select(F.struct("row", "line").alias("id"), "n", "tokens", "low", "high"))
-    parts = meeting_blocks(saved(likely, "likely-lines"))
-    wanted = parts.groupBy(F.col("id.row").alias("row")).agg(F.collect_list(F.struct("id.line", "block", "is_query")).alias("parts"))
-    wanted = saved(wanted, "wanted-lines")
-    sent = likely_members(texts, "row", wanted.select("row")).join(wanted, "row")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, 2):
-            rows = []
-            for doc, row, text, parts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                lines = text.split(b"\n")
-                rows += [(p["block"], p["is_query"], doc, row, p["line"], lines[p["line"]]) for p in parts]
-            kinds = (pa.int32(), pa.bool_(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
-            names = ("block", "is_query", "doc", "row", "line", "text")
-            yield record_batch(**{n: (c, t) for n, c, t in zip(names, zip(*rows), kinds, strict=True)})
-
-    schema = "block int, is_query boolean, doc long, row long, line int, text binary"
-    sent = sent.select("doc", "row", "text", "parts").mapInArrow(cut, schema)
-
-    def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, order, texts, index = None, [], [], None
-
-        for batch in chunks(batches, 5):
-            found: list[tuple] = []
-            numbers, queries, *places = (c.to_pylist() for c in batch.columns[:5])
-            words, sizes, _ = word_hashes(batch.column(5))
-            flat, ends = shingle_sets(words, sizes, rarity.value, length=1)
-            sets = np.split(flat, ends[:-1])
-            for number, is_query, at, line in zip(numbers, queries, zip(*places), sets, strict=True):
-                if number != block:
-                    block, order, texts, index = number, [], [], None
-                if not is_query:
-                    order.append(at)
-                    texts.append(line)
-                    continue
-                index = index or PrefixIndex(texts, order)
-                if index.earlier_match(line, at):
-                    found.append(at)
-            yield record_batch(row=([r for _, r, _ in found], pa.int64()), line=([x for *_, x in found], pa.int32()))
-
-    near = sent.repartition("block").sortWithinPartitions("block", "is_query").mapInArrow(matched, "row long, line int")
+    # The closest candidate settles nearly all lines; only the others are compared with all of theirs.
+    pairs = saved(candidates(line_entries(heads)), "line-candidates")
+    closest = pairs.groupBy("later").agg(F.min(F.struct("apart", "earlier")).alias("best"), F.max("more").alias("more"))
+    closest = saved(closest.select("later", "best.earlier", "more"), "closest-lines")
+    near = saved(similar_lines(texts, closest, rarity), "near-lines")
+    unsure = saved(closest.join(near.select(F.struct("row", "line").alias("later")), "later", "left_anti"), "unsure-lines")
+    pairs = pairs.join(unsure.where("not more").select("later"), "later", "left_semi").select("later", "earlier")
+    many = unsure.where("more").select("later.*")
+    if not many.isEmpty():
+        tokens = lines.join(many, ["row", "line"], "left_semi").select(F.explode("tokens").alias("token")).distinct()
+        entries = likely_members(line_entries(heads).withColumn("token", F.shiftright("key", 32).cast("int")), "token", tokens)
+        entries = entries.join(many.withColumn("wanted", F.lit(True)), ["row", "line"], "left")
+        entries = entries.select("key", "low", "high", "doc", "row", "line", F.coalesce("wanted", F.lit(False)).alias("wanted"))
+        pairs = pairs.unionByName(candidates(entries).select("later", "earlier"))
+    pairs = saved(pairs.distinct().join(unsure, ["later", "earlier"], "left_anti"), "unsure-pairs")
+    near = near.unionByName(similar_lines(texts, pairs, rarity))
     # Copies go with the first of their kind, which itself stays unless an earlier line is similar.
     copies = lines.select("doc", "row", "line", "print").join(firsts, "print")
     copies = copies.where(F.struct("doc", "row", "line") != F.col("first"))
@@ -252,4 +253,6 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
 def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """The places of the lines of every document that an earlier line has said."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return without_repeated_lines(docs).select("record.doc_id", F.size("removed_lines").alias("n_removed"), "removed_lines")
+    # Counted in a step of its own: else Spark would carry the texts through the last join.
+    removed = without_repeated_lines(docs).select("record.doc_id", "removed_lines")
+    return removed.withColumn("n_removed", F.size("removed_lines")).select("doc_id", "n_removed", "removed_lines")
