@@ -183,3 +183,22 @@ def test_one_batch_time_for_all_tickers(spark, sf001):
     assert p.select("create_date").distinct().count() == 1
     assert p.select("ticker").distinct().count() > 1
     assert p.select(F.first("batch_file")).first()[0] == "stock_prices 2024-12-31  21 30 00.csv"
+
+
+def test_requests_for_the_universe_shuffle_no_pairs_of_request_and_ticker(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    at = dt.datetime(2024, 1, 9, 12)
+    requests = [(i, at, "prices", None, "01/02/2024", "01/03/2024", "1d", 3) for i in (1, 2)]
+    requests = session.createDataFrame(
+        requests,
+        "request_id long, requested_at timestamp, dataset string, tickers array<string>, start_date string, end_date string, interval string, retries int",
+    )
+    summary = session.createDataFrame([("stock_2024-01-01  00 00 00.csv", t) for t in "AB"], "batch_file string, symbol string")
+    bars = session.createDataFrame([(t, dt.date(2024, 1, d)) for t in "ABC" for d in (2, 3, 4)], "ticker string, bar_date date")
+    prices = {c: F.lit(1).cast("decimal(18,4)") for c in ("open", "high", "low", "close", "adjclose")}
+    out = collection.collect_price_history(requests, bars.withColumns(prices | {"volume": F.lit(5).cast("long")}), summary)
+    plan = out._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not [step for step in plan if "hashpartitioning(" in step and "request_id" in step and "ticker" in step]
+    got = sorted((r.request_id, r.ticker, r.bar_date.day) for r in out.collect())
+    assert got == [(i, t, d) for i in (1, 2) for t in "AB" for d in (2, 3)]
